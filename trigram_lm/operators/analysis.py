@@ -128,7 +128,7 @@ def audit_model_export(parsed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("w1").isNull()).alias("unparsable"),
         F.count_if(F.isnan(p)).alias("nan"),
-        F.count_if(p > 1).alias("above_one"),
+        F.count_if((p > 1) & ~F.isnan(p)).alias("above_one"),
     )
     repeated = (
         parsed.where(F.col("w1").isNotNull())

@@ -142,6 +142,22 @@ def attach_counts_asof(
     return _lookup(out, words, {"w3": "a"}, "n", "n1", ())
 
 
+def features_for_windows(windows: DataFrame, trigrams: DataFrame) -> DataFrame:
+    """Prefix-mode counts for arbitrary ``(w1, w2, w3)`` rows, seen in ``trigrams`` or not.
+
+    Adds ``n3, c2, n2, c1, n1, c0``; every lookup that misses gives 0, so the smoothed
+    score of an unseen triple still blends its pair and word evidence.
+    """
+    bigrams = bigram_prefix_counts(trigrams)
+    unigrams = unigram_prefix_counts(trigrams)
+    out = _lookup(windows, trigrams, {"w1": "w1", "w2": "w2", "w3": "w3"}, "n3", "n3", ())
+    out = _lookup(out, bigrams, {"w1": "a", "w2": "b"}, "n", "c2", ())
+    out = attach_last_pair_count(out, bigrams)
+    out = attach_middle_word_count(out, unigrams)
+    out = attach_last_word_count(out, unigrams)
+    return attach_corpus_total(out, corpus_total(trigrams))
+
+
 def _positional(trigrams: DataFrame, by: Sequence[str]) -> DataFrame:
     mid_pairs = trigrams.groupBy(*by, F.col("w2").alias("a"), F.col("w3").alias("b")).agg(F.sum("n3").alias("n"))
     mids = trigrams.groupBy(*by, F.col("w2").alias("a")).agg(F.sum("n3").alias("n"))
