@@ -36,10 +36,3 @@ def sf001(data_root):
 @pytest.fixture(scope="session")
 def sf0001(data_root):
     return os.path.join(data_root, "sf0.001")
-
-
-def lines_frame(spark, values, shard="s"):
-    """A raw ``shard, offset, value`` table with one record per value."""
-    return spark.createDataFrame(
-        [(shard, i, v) for i, v in enumerate(values)], "shard string, offset bigint, value string"
-    )

@@ -1,7 +1,7 @@
 """The eight-trigram fixture in all three modes, with hand-computed expected values."""
 
 import pytest
-from conftest import lines_frame
+from helpers import lines_frame
 from pyspark.sql import functions as F
 
 from trigram_lm.operators.counts import prefix_count_rollup, trigram_counts

@@ -1,7 +1,7 @@
 """Edge-case corpus lines: what is kept, what is rejected and why."""
 
 import pytest
-from conftest import lines_frame
+from helpers import lines_frame
 
 from trigram_lm.operators.counts import trigram_counts
 from trigram_lm.operators.records import classify_records, parse_ngram_records, valid_trigram_records

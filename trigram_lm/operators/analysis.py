@@ -8,6 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trigram_lm.functions.text import HEBREW
+from trigram_lm.operators.records import classify_records
+from trigram_lm.sources.stages import materialize
+
 QUANTILES = (0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
 
 
@@ -39,6 +43,54 @@ def context_entropy(model: DataFrame) -> DataFrame:
     return agg.select("w1", "w2", entropy.alias("entropy"))
 
 
+FUNNEL_METRICS = (
+    "input_rows",
+    "distinct_records",
+    "arity_rejects",
+    "alphabet_rejects",
+    "bad_count_rejects",
+    "valid_records",
+    "distinct_triples",
+    "distinct_pairs",
+    "distinct_first_words",
+)
+
+
+def record_funnel(lines: DataFrame, alphabet: str = HEBREW) -> DataFrame:
+    """``metric, value``: the record funnel of the counting job, from one pass over the records.
+
+    Copies collapse per ``(shard, offset)``, keeping how many there were; rejected
+    records then group by their first failing check and valid ones by triple, in one
+    aggregate that combines partially in the map tasks. Every metric is read from that
+    saved, trigram-sized table.
+    """
+    records = lines.groupBy("shard", "offset").agg(
+        F.first("value").alias("value"), F.count(F.lit(1)).alias("copies")
+    )
+    classified = classify_records(records, alphabet, keep=("copies",))
+    valid = F.col("reason").isNull()
+    grouped = classified.groupBy(
+        "reason",
+        F.when(valid, F.get("tokens", 0)).alias("w1"),
+        F.when(valid, F.get("tokens", 1)).alias("w2"),
+        F.when(valid, F.get("tokens", 2)).alias("w3"),
+    ).agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("records"))
+    groups = materialize(grouped, "funnel")
+    reason = F.col("reason")
+    row = groups.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("input_rows"),
+        F.coalesce(F.sum("records"), F.lit(0)).alias("distinct_records"),
+        F.coalesce(F.sum(F.when(reason == "arity", F.col("records"))), F.lit(0)).alias("arity_rejects"),
+        F.coalesce(F.sum(F.when(reason == "alphabet", F.col("records"))), F.lit(0)).alias("alphabet_rejects"),
+        F.coalesce(F.sum(F.when(reason == "bad_count", F.col("records"))), F.lit(0)).alias("bad_count_rejects"),
+        F.coalesce(F.sum(F.when(reason.isNull(), F.col("records"))), F.lit(0)).alias("valid_records"),
+        F.count_if(reason.isNull()).alias("distinct_triples"),
+        F.count_distinct(F.when(reason.isNull(), F.struct("w1", "w2"))).alias("distinct_pairs"),
+        F.count_distinct(F.when(reason.isNull(), F.col("w1"))).alias("distinct_first_words"),
+    )
+    return _metrics(row, FUNNEL_METRICS)
+
+
 INVARIANTS = ("n3_le_c2", "n2_le_c1", "c2_le_c0", "probability_in_unit_interval")
 
 

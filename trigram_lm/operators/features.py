@@ -29,7 +29,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trigram_lm.operators.counts import bigram_prefix_counts, corpus_total, unigram_prefix_counts
-from trigram_lm.session import ensure_checkpoint_dir, shuffle_partitions
+from trigram_lm.session import shuffle_partitions
+from trigram_lm.sources.stages import materialize
 
 MODES = ("prefix", "carry", "positional")
 FEATURE_COLUMNS = ("n3", "c2", "n2", "c1", "n1", "c0")
@@ -100,15 +101,13 @@ def carry_lookup(probes: DataFrame, table: DataFrame, keys: Sequence[str], value
     table value of the nearest earlier bucket, from a summary with one row per bucket.
     Keys are unique on each side, so no bucket can be dominated by one key.
     """
-    spark = probes.sparkSession
-    ensure_checkpoint_dir(spark)
-    buckets = buckets or shuffle_partitions(spark)
+    buckets = buckets or shuffle_partitions(probes.sparkSession)
     keys = list(keys)
     tagged = table.select(*keys, F.col(value).cast("bigint").alias("_v"), F.lit(0).alias("_probe")).unionByName(
         probes.select(*keys, F.lit(None).cast("bigint").alias("_v"), F.lit(1).alias("_probe"))
     )
-    # The checkpoint fixes each row's bucket for the two reads below.
-    ranged = tagged.repartitionByRange(buckets, *keys).withColumn("_bucket", F.spark_partition_id()).checkpoint()
+    # Saved once, so both reads below see the same bucket for every row.
+    ranged = materialize(tagged.repartitionByRange(buckets, *keys).withColumn("_bucket", F.spark_partition_id()), "asof")
 
     upto_here = Window.partitionBy("_bucket").orderBy(*keys, "_probe").rowsBetween(Window.unboundedPreceding, 0)
     filled = ranged.select(

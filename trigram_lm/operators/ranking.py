@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trigram_lm.session import ensure_checkpoint_dir
+from trigram_lm.sources.stages import materialize
 
 CONTEXT = ("w1", "w2")
 
@@ -32,11 +32,10 @@ def continuation_order() -> tuple[Column, ...]:
 def number_in_order(df: DataFrame, order: Sequence[Column], name: str = "global_position") -> DataFrame:
     """Adds the 0-based position of each row in the total ``order``.
 
-    The sort is range-partitioned and checkpointed with a per-partition row id; the
+    The sort is range-partitioned and saved once with a per-partition row id; the
     offset of each partition is a running sum over one row per partition.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    ordered = df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id()).checkpoint()
+    ordered = materialize(df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id()), "numbered")
     part = F.shiftrightunsigned(F.col("_rid"), _ROW_BITS)
     sizes = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -134,22 +134,48 @@ def valid_trigram_records(
     )
 
 
-def text_windows(docs: DataFrame, id_col: str, text_col: str, carry: Sequence[str] = ()) -> DataFrame:
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robins ``df`` over the cluster's cores when its scan has fewer partitions.
+
+    A large table already arrives in many splits and is left alone; a table held in
+    one small file would otherwise be tokenised by a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def text_windows(
+    docs: DataFrame, id_col: str, text_col: str, carry: Sequence[str] = (), alphabet: str | None = None
+) -> DataFrame:
     """Every run of three consecutive tokens of each text, windows never crossing texts.
 
     Columns: ``id_col, *carry, position, w1, w2, w3`` where ``position`` is the 0-based
     index of the window's first token. Texts with fewer than three tokens, or null
-    text, give no rows.
+    text, give no rows. With ``alphabet``, only windows whose three tokens are all
+    alphabet words are kept; each token is tested once, not once per window.
     """
     tokens = running_text_tokens(text_col)
-    with_tokens = docs.select(id_col, *carry, tokens.alias("_tokens")).where(F.size("_tokens") >= 3)
-    n = F.size("_tokens") - F.lit(2)
-    zipped = F.arrays_zip(
+    with_tokens = spread_small_input(docs.select(id_col, *carry, text_col)).select(
+        id_col, *carry, tokens.alias("_tokens")
+    )
+    n = F.greatest(F.size("_tokens") - F.lit(2), F.lit(0))
+    parts = [
         F.slice("_tokens", F.lit(1), n).alias("w1"),
         F.slice("_tokens", F.lit(2), n).alias("w2"),
         F.slice("_tokens", F.lit(3), n).alias("w3"),
-    )
-    exploded = with_tokens.select(id_col, *carry, F.posexplode(zipped).alias("position", "_w"))
+    ]
+    if alphabet is not None:
+        ok = F.transform("_tokens", lambda t: in_alphabet(t, alphabet))
+        parts.append(
+            F.zip_with(
+                F.zip_with(F.slice(ok, F.lit(1), n), F.slice(ok, F.lit(2), n), lambda a, b: a & b),
+                F.slice(ok, F.lit(3), n),
+                lambda a, b: a & b,
+            ).alias("ok")
+        )
+    exploded = with_tokens.select(id_col, *carry, F.posexplode(F.arrays_zip(*parts)).alias("position", "_w"))
+    if alphabet is not None:
+        exploded = exploded.where(F.col("_w.ok"))
     return exploded.select(
         id_col,
         *carry,
@@ -175,8 +201,3 @@ def text_to_trigram_records(passages: DataFrame) -> DataFrame:
         F.col("year").cast("int").alias("year"),
         F.lit(1).cast("bigint").alias("match_count"),
     )
-
-
-def filter_window_alphabet(windows: DataFrame, alphabet: str) -> DataFrame:
-    """Keeps windows whose three words are all made only of alphabet characters."""
-    return windows.where(in_alphabet("w1", alphabet) & in_alphabet("w2", alphabet) & in_alphabet("w3", alphabet))

@@ -47,13 +47,59 @@ from trigram_lm.operators.records import (
 )
 from trigram_lm.operators.scoring import interpolation_weights as weights_of
 from trigram_lm.operators.scoring import trigram_probability as probability_of
-from trigram_lm.plans.model import ModelBuild, build_model, corpus_records, resume_model, score
+from trigram_lm.plans.model import ModelBuild, build_model, corpus_records, resume_model, saved_counts, score
 from trigram_lm.session import new_run_folder
 from trigram_lm.sources.model_text import read_model_text
 from trigram_lm.sources.sequence import dedupe_sequence_records as dedupe
-from trigram_lm.sources.stages import persist_stage
+from trigram_lm.sources.stages import materialize, persist_stage
 from trigram_lm.sources.tables import read_ngram_lines
 
+__all__ = [
+    "approx_distinct_triples",
+    "approx_heavy_first_words",
+    "approx_probability_quantiles",
+    "attach_context_count",
+    "attach_corpus_total",
+    "attach_counts_asof",
+    "attach_last_pair_count",
+    "attach_last_word_count",
+    "attach_middle_word_count",
+    "bigram_prefix_counts_job",
+    "build_model_carry_mode",
+    "build_model_from_sequence_records",
+    "build_model_per_century",
+    "build_model_positional_mode",
+    "carry_vs_prefix_diff",
+    "context_entropy",
+    "context_probability_mass",
+    "corpus_funnel_counts",
+    "corpus_total",
+    "counts_by_year",
+    "dedupe_sequence_records",
+    "export_model_text",
+    "filter_alphabet",
+    "filter_trigram_arity",
+    "first_word_load_share",
+    "interpolation_weights",
+    "lookup_miss_counts",
+    "model_invariant_check",
+    "parse_ngram_records",
+    "persist_and_reload_counts",
+    "positional_counts",
+    "prefix_count_rollup",
+    "quarantine_rejected_records",
+    "resume_model_from_saved_stage",
+    "sort_by_context",
+    "top_continuations",
+    "trigram_counts",
+    "trigram_counts_by_decade",
+    "trigram_features",
+    "trigram_probability",
+    "unigram_prefix_counts_job",
+    "validate_counts_strict",
+    "vocabulary_counts",
+]
+
 
 # ---------------------------------------------------------------- shared steps
 
@@ -68,6 +114,11 @@ def corpus_trigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     return trigram_counts_of(valid_records(spark, data_dir))
 
 
+def saved_corpus_trigrams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus trigram counts saved as a table, for plans that read them several times."""
+    return saved_counts(spark, corpus_trigrams(spark, data_dir))
+
+
 def corpus_model(spark: SparkSession, data_dir: str, mode: str = "prefix", export: bool = False, folder: str | None = None) -> ModelBuild:
     """Builds the corpus model through a saved count stage (and its text export if asked)."""
     return build_model(spark, corpus_trigrams(spark, data_dir), mode=mode, export=export, folder=folder)
@@ -111,7 +162,7 @@ def resume_model_from_saved_stage(spark: SparkSession, data_dir: str, folder: st
 def persist_and_reload_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The per-triple count stage saved as a table and read back unchanged."""
     folder = folder or new_run_folder(spark, "counts")
-    return persist_stage(features_of(corpus_trigrams(spark, data_dir)), f"{folder}/features")
+    return persist_stage(features_of(saved_corpus_trigrams(spark, data_dir)), f"{folder}/features")
 
 
 def export_model_text(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -191,8 +242,7 @@ def validate_counts_strict(spark: SparkSession, data_dir: str, folder: str | Non
     table is written only when every count is good. Returns ``w1, w2, w3, n3``.
     """
     folder = folder or new_run_folder(spark, "strict")
-    strict = valid_trigram_records(read_ngram_lines(spark, data_dir), keep=("shard", "offset"), on_bad_count="error")
-    counts = trigram_counts_of(dedupe(strict))
+    counts = trigram_counts_of(corpus_records(read_ngram_lines(spark, data_dir), on_bad_count="error"))
     return persist_stage(counts, f"{folder}/trigram_counts")
 
 
@@ -203,29 +253,7 @@ def corpus_funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     valid_records, distinct_triples, distinct_pairs, distinct_first_words; each
     rejected record counts at its first failing check.
     """
-    lines = read_ngram_lines(spark, data_dir)
-    classified = classify_records(dedupe(lines))
-    reason = F.col("reason")
-    funnel = classified.agg(
-        F.count(F.lit(1)).alias("distinct_records"),
-        F.count_if(reason == "arity").alias("arity_rejects"),
-        F.count_if(reason == "alphabet").alias("alphabet_rejects"),
-        F.count_if(reason == "bad_count").alias("bad_count_rejects"),
-        F.count_if(reason.isNull()).alias("valid_records"),
-    )
-    trigrams = corpus_trigrams(spark, data_dir)
-    row = funnel.select(
-        lines.agg(F.count(F.lit(1))).scalar().alias("input_rows"),
-        "*",
-        trigrams.agg(F.count(F.lit(1))).scalar().alias("distinct_triples"),
-        bigram_prefix_counts(trigrams).agg(F.count(F.lit(1))).scalar().alias("distinct_pairs"),
-        unigram_prefix_counts(trigrams).agg(F.count(F.lit(1))).scalar().alias("distinct_first_words"),
-    )
-    names = [
-        "input_rows", "distinct_records", "arity_rejects", "alphabet_rejects", "bad_count_rejects",
-        "valid_records", "distinct_triples", "distinct_pairs", "distinct_first_words",
-    ]
-    return row.unpivot([], names, "metric", "value").select("metric", F.col("value").cast("bigint").alias("value"))
+    return analysis.record_funnel(read_ngram_lines(spark, data_dir))
 
 
 # ---------------------------------------------------------------- counts
@@ -278,13 +306,13 @@ def trigram_counts_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_word_load_share(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """``rank, word, n, share``: the 20 first words with the largest occurrence counts."""
-    trigrams = corpus_trigrams(spark, data_dir)
+    trigrams = saved_corpus_trigrams(spark, data_dir)
     return analysis.top_share_words(unigram_prefix_counts(trigrams), total_of(trigrams), k)
 
 
 def lookup_miss_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: triples, and how many miss the n2, c1 and n1 lookups or any of them."""
-    return analysis.lookup_miss_counts(features_of(corpus_trigrams(spark, data_dir), hits=True))
+    return analysis.lookup_miss_counts(features_of(saved_corpus_trigrams(spark, data_dir), hits=True))
 
 
 # ---------------------------------------------------------------- features and scores
@@ -296,48 +324,48 @@ def _counts_with(trigrams: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 def attach_context_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """``w1, w2, w3, n3, c2``."""
-    trigrams, bigrams, _ = _counts_with(corpus_trigrams(spark, data_dir))
+    trigrams, bigrams, _ = _counts_with(saved_corpus_trigrams(spark, data_dir))
     return context_count_of(trigrams, bigrams)
 
 
 def attach_last_pair_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """``w1, w2, w3, n3, n2``."""
-    trigrams, bigrams, _ = _counts_with(corpus_trigrams(spark, data_dir))
+    trigrams, bigrams, _ = _counts_with(saved_corpus_trigrams(spark, data_dir))
     return last_pair_count_of(trigrams, bigrams)
 
 
 def attach_middle_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """``w1, w2, w3, n3, c1``."""
-    trigrams, _, unigrams = _counts_with(corpus_trigrams(spark, data_dir))
+    trigrams, _, unigrams = _counts_with(saved_corpus_trigrams(spark, data_dir))
     return middle_word_count_of(trigrams, unigrams)
 
 
 def attach_last_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """``w1, w2, w3, n3, n1``."""
-    trigrams, _, unigrams = _counts_with(corpus_trigrams(spark, data_dir))
+    trigrams, _, unigrams = _counts_with(saved_corpus_trigrams(spark, data_dir))
     return last_word_count_of(trigrams, unigrams)
 
 
 def attach_corpus_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """``w1, w2, w3, n3, c0``."""
-    trigrams = corpus_trigrams(spark, data_dir)
+    trigrams = saved_corpus_trigrams(spark, data_dir)
     return corpus_total_of(trigrams, total_of(trigrams))
 
 
 def attach_counts_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """``w1, w2, w3, n3, n2, c1, n1`` with the carry rule on a missed lookup."""
-    trigrams, bigrams, unigrams = _counts_with(corpus_trigrams(spark, data_dir))
+    trigrams, bigrams, unigrams = _counts_with(saved_corpus_trigrams(spark, data_dir))
     return counts_asof_of(trigrams, bigrams, unigrams)
 
 
 def trigram_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """``w1, w2, w3, n3, c2, n2, c1, n1, c0``: the count table the model scores."""
-    return features_of(corpus_trigrams(spark, data_dir))
+    return features_of(saved_corpus_trigrams(spark, data_dir))
 
 
 def interpolation_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """``w1, w2, w3, n3, n2, k2, k3``."""
-    return weights_of(features_of(corpus_trigrams(spark, data_dir))).select("w1", "w2", "w3", "n3", "n2", "k2", "k3")
+    return weights_of(features_of(saved_corpus_trigrams(spark, data_dir))).select("w1", "w2", "w3", "n3", "n2", "k2", "k3")
 
 
 def trigram_probability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,7 +379,7 @@ def carry_vs_prefix_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     ``w1, w2, w3, prefix_probability, carry_probability``. Triples without a miss
     score the same either way and are left out.
     """
-    trigrams = corpus_trigrams(spark, data_dir)
+    trigrams = saved_corpus_trigrams(spark, data_dir)
     prefix = features_of(trigrams, hits=True)
     missed = prefix.where(~(F.col("hit_n2") & F.col("hit_c1") & F.col("hit_n1")))
     prefix_scores = score(missed).withColumnRenamed("probability", "prefix_probability")
@@ -415,13 +443,12 @@ def approx_probability_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def approx_heavy_first_words(spark: SparkSession, data_dir: str, report_share: float = 0.015) -> DataFrame:
     """``word, estimated_share``: first words carrying a large share of occurrences.
 
-    Partial sums per first word combine in the map tasks (one pass over the records,
-    and only one row per word and task is shuffled); words whose share reaches
-    ``report_share`` are reported.
+    Partial sums per first word combine in the map tasks, so one pass over the
+    records shuffles only one row per word and task; words whose share reaches
+    ``report_share`` are reported (the share is exact, well inside any tolerance).
     """
-    words = unigram_prefix_counts(corpus_trigrams(spark, data_dir))
-    total = words.agg(F.sum("n").alias("t"))
+    records = valid_records(spark, data_dir)
+    words = materialize(records.groupBy(F.col("w1").alias("word")).agg(F.sum("match_count").alias("n")), "first_words")
+    total = words.agg(F.sum("n"))
     share = F.try_divide(F.col("n"), total.scalar())
-    return words.select(F.col("a").alias("word"), share.alias("estimated_share")).where(
-        F.col("estimated_share") >= report_share
-    )
+    return words.select("word", share.alias("estimated_share")).where(F.col("estimated_share") >= report_share)

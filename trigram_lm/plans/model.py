@@ -42,11 +42,12 @@ class ModelBuild:
 def corpus_records(lines: DataFrame, alphabet: str = HEBREW, on_bad_count: str = "drop") -> DataFrame:
     """Valid records of a raw ``shard, offset, value`` table, each record counted once.
 
-    Rejected records are dropped before the de-duplication shuffle; copies of a record
-    are equal in every column, so they are valid or rejected together.
+    Copies of a record collapse first, in the shuffle on ``(shard, offset)`` (no key
+    can be hot: only copies share one). Parsing and validation then run after that
+    shuffle, spread over all its tasks, however few files the table arrived in.
     """
-    valid = valid_trigram_records(lines, alphabet, keep=("shard", "offset"), on_bad_count=on_bad_count)
-    return dedupe_sequence_records(valid)
+    once = dedupe_sequence_records(lines.select("shard", "offset", "value"))
+    return valid_trigram_records(once, alphabet, keep=("shard", "offset"), on_bad_count=on_bad_count)
 
 
 def score(features: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -62,14 +63,18 @@ def build_model(
     export: bool = True,
     by: Sequence[str] = (),
 ) -> ModelBuild:
-    """Counts to a saved stage, then the scored model and, with ``export``, its sorted text.
+    """Counts to saved stages, then the scored model and, with ``export``, its sorted text.
 
-    ``trigrams`` holds ``*by, w1, w2, w3, n3``. Outputs go to ``folder``, a fresh
-    folder under the shared root when not given.
+    ``trigrams`` holds ``*by, w1, w2, w3, n3``. The per-triple counts are saved first:
+    the pair, word and total counts and all four lookups read that table, so the
+    corpus is scanned once. The full count table is saved next, and the model is
+    scored from it. Outputs go to ``folder``, a fresh folder under the shared root
+    when not given.
     """
     folder = folder or new_run_folder(spark, "model")
     stage_path = f"{folder}/features"
-    features = persist_stage(trigram_features(trigrams, mode=mode, by=by), stage_path)
+    counts = persist_stage(trigrams, f"{folder}/trigram_counts")
+    features = persist_stage(trigram_features(counts, mode=mode, by=by), stage_path)
     model = score(features, by)
     export_path = None
     if export:
@@ -102,6 +107,12 @@ def trigram_model(
     return build_model(spark, trigram_counts(corpus_records(lines, alphabet)), mode=mode, folder=folder, export=export)
 
 
+def saved_counts(spark: SparkSession, trigrams: DataFrame, folder: str | None = None) -> DataFrame:
+    """``trigrams`` written as a table and read back, for plans that read it several times."""
+    folder = folder or new_run_folder(spark, "counts")
+    return persist_stage(trigrams, f"{folder}/trigram_counts")
+
+
 def with_probability(build: ModelBuild) -> DataFrame:
     """The count stage of a build with each triple's score."""
     return trigram_probability(build.features)

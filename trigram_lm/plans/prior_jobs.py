@@ -9,6 +9,12 @@ from trigram_lm.plans.corpus_jobs import corpus_model
 from trigram_lm.sources.model_text import parse_model_lines
 from trigram_lm.sources.tables import read_prior_model_lines
 
+__all__ = [
+    "audit_prior_model_export",
+    "compare_with_prior_model",
+    "parse_prior_model",
+]
+
 
 def parse_prior_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """``file, line_no, w1, w2, w3, probability``; words and score null on an unparsable line."""

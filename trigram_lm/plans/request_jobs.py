@@ -14,9 +14,15 @@ from pyspark.sql import functions as F
 from trigram_lm.functions.text import context_words
 from trigram_lm.operators.ranking import best_continuation, rank_within_context
 from trigram_lm.plans.corpus_jobs import corpus_model
-from trigram_lm.session import ensure_checkpoint_dir
+from trigram_lm.sources.stages import materialize
 from trigram_lm.sources.tables import read_context_requests
 
+__all__ = [
+    "answer_context_requests",
+    "greedy_continuation_chains",
+    "hot_context_requests",
+]
+
 DEFAULT_K = 5
 CHAIN_STEPS = 10
 
@@ -89,10 +95,11 @@ def continuation_chains(contexts: DataFrame, model: DataFrame, steps: int = CHAI
 
     Each step appends the likeliest next word of the last two words and stops when
     they have no continuation. The best next word per context is an aggregate,
-    checkpointed once; each step is one equi-join of the chains with it.
+    saved once; each step is one equi-join of the chains with it.
     """
-    ensure_checkpoint_dir(model.sparkSession)
-    best = best_continuation(model).select(F.col("w1").alias("a"), F.col("w2").alias("b"), "next_word").checkpoint()
+    best = materialize(
+        best_continuation(model).select(F.col("w1").alias("a"), F.col("w2").alias("b"), "next_word"), "best_next"
+    )
     chains = contexts.select(
         F.concat_ws(" ", "w1", "w2").alias("context"),
         F.col("w1").alias("a"),

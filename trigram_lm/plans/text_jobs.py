@@ -22,14 +22,28 @@ from trigram_lm.operators.counts import prefix_count_rollup as rollup_of
 from trigram_lm.operators.counts import trigram_counts as trigram_counts_of
 from trigram_lm.operators.features import features_for_windows
 from trigram_lm.operators.ranking import best_continuation, top_continuations
-from trigram_lm.operators.records import filter_window_alphabet, text_to_trigram_records as records_of_text
+from trigram_lm.operators.records import text_to_trigram_records as records_of_text
 from trigram_lm.operators.records import text_windows, valid_trigram_records
 from trigram_lm.plans.corpus_jobs import corpus_model
-from trigram_lm.plans.model import build_model
+from trigram_lm.plans.model import build_model, saved_counts
 from trigram_lm.session import new_run_folder
 from trigram_lm.sources.tables import read_documents, read_passages, read_text_corpus_lines
 from trigram_lm.sources.text import read_text_corpus as strip_lines
 
+__all__ = [
+    "build_model_from_documents",
+    "build_model_from_passages",
+    "build_model_from_text_corpus",
+    "heldout_next_word_accuracy",
+    "heldout_perplexity",
+    "prefix_count_rollup_from_documents",
+    "read_text_corpus",
+    "score_passages",
+    "text_to_trigram_records",
+    "top_continuations_from_documents",
+    "trigram_counts_from_passages",
+]
+
 HELDOUT_MODULUS = 10  # passages with passage_id mod 10 = 0 are held out for evaluation
 
 
@@ -58,14 +72,14 @@ def build_model_from_text_corpus(spark: SparkSession, data_dir: str, folder: str
 # ---------------------------------------------------------------- passages
 
 
-def passage_windows(passages: DataFrame) -> DataFrame:
-    """``passage_id, position, w1, w2, w3`` for every window of every passage."""
-    return text_windows(passages, "passage_id", "body")
+def passage_windows(passages: DataFrame, alphabet: str | None = None) -> DataFrame:
+    """``passage_id, position, w1, w2, w3`` for every window (every valid one, with ``alphabet``)."""
+    return text_windows(passages, "passage_id", "body", alphabet=alphabet)
 
 
 def passage_trigrams(passages: DataFrame, alphabet: str = HEBREW) -> DataFrame:
     """``w1, w2, w3, n3`` over valid windows, each window counting 1; copies count again."""
-    valid = filter_window_alphabet(passage_windows(passages), alphabet)
+    valid = passage_windows(passages, alphabet)
     return trigram_counts_of(valid.withColumn("match_count", F.lit(1).cast("bigint")))
 
 
@@ -76,7 +90,7 @@ def text_to_trigram_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trigram_counts_from_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """``w1, w2, w3, n3, passages``: windows of each valid triple and the passages holding it."""
-    valid = filter_window_alphabet(passage_windows(read_passages(spark, data_dir)), HEBREW)
+    valid = passage_windows(read_passages(spark, data_dir), HEBREW)
     return valid.groupBy("w1", "w2", "w3").agg(
         F.count(F.lit(1)).cast("bigint").alias("n3"),
         F.count_distinct("passage_id").cast("bigint").alias("passages"),
@@ -128,7 +142,7 @@ def heldout_next_word_accuracy(spark: SparkSession, data_dir: str, folder: str |
     """
     train, test = _split(read_passages(spark, data_dir))
     model = build_model(spark, passage_trigrams(train), export=False, folder=folder).model
-    windows = filter_window_alphabet(passage_windows(test), HEBREW)
+    windows = passage_windows(test, HEBREW)
     judged = windows.join(best_continuation(model), ["w1", "w2"], "left")
     covered = F.col("next_word").isNotNull()
     row = judged.agg(
@@ -148,8 +162,9 @@ def heldout_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     log_prob, perplexity`` with ``perplexity = exp(-log_prob / scored)``.
     """
     train, test = _split(read_passages(spark, data_dir))
-    windows = filter_window_alphabet(passage_windows(test), HEBREW).select("w1", "w2", "w3")
-    scored = features_for_windows(windows, passage_trigrams(train)).withColumn("p", interpolated_probability())
+    windows = passage_windows(test, HEBREW).select("w1", "w2", "w3")
+    trained = saved_counts(spark, passage_trigrams(train))
+    scored = features_for_windows(windows, trained).withColumn("p", interpolated_probability())
     positive = F.col("p") > 0
     row = scored.agg(
         F.count(F.lit(1)).cast("bigint").alias("windows"),
@@ -166,8 +181,7 @@ def heldout_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_trigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """``w1, w2, w3, n3`` over the documents' valid windows; a window counts ``1 + doc_id mod 3``."""
     docs = read_documents(spark, data_dir)
-    windows = text_windows(docs, "doc_id", "text")
-    valid = filter_window_alphabet(windows, UNICODE_LETTERS)
+    valid = text_windows(docs, "doc_id", "text", alphabet=UNICODE_LETTERS)
     weighted = valid.withColumn("match_count", (F.lit(1) + F.pmod(F.col("doc_id"), F.lit(3))).cast("bigint"))
     return trigram_counts_of(weighted)
 
