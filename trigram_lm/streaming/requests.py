@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trigram_lm.functions.text import context_words
 from trigram_lm.plans.request_jobs import DEFAULT_K
-from trigram_lm.streaming.upsert import UpsertTable
+from trigram_lm.streaming.upsert import UpsertTable, start_with_state_partitions
 
 REQUEST_SCHEMA = "request_id bigint, requested_at timestamp, context string, k int"
 LATENESS = "3 days"  # longer than the two days a request may arrive late
@@ -75,6 +75,7 @@ def start_serving(
     answers_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Starts answering requests into a Parquet table, exactly once per request.
 
@@ -89,7 +90,7 @@ def start_serving(
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return start_with_state_partitions(writer, spark, state_partitions)
 
 
 def hourly_volume_stream(requests: DataFrame) -> DataFrame:
@@ -103,7 +104,12 @@ def hourly_volume_stream(requests: DataFrame) -> DataFrame:
 
 
 def start_hourly_volume(
-    spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, available_now: bool = True
+    spark: SparkSession,
+    source_dir: str,
+    table_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Starts the hourly count stream; each micro-batch upserts the hours it changed."""
     table = UpsertTable(table_dir, ["window_start"])
@@ -114,7 +120,7 @@ def start_hourly_volume(
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return start_with_state_partitions(writer, spark, state_partitions)
 
 
 def read_hourly_volume(spark: SparkSession, table_dir: str) -> DataFrame:
