@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trigram_lm.functions.text import HEBREW
 from trigram_lm.operators.counts import trigram_counts
@@ -111,12 +110,3 @@ def saved_counts(spark: SparkSession, trigrams: DataFrame, folder: str | None =
     """``trigrams`` written as a table and read back, for plans that read it several times."""
     folder = folder or new_run_folder(spark, "counts")
     return persist_stage(trigrams, f"{folder}/trigram_counts")
-
-
-def with_probability(build: ModelBuild) -> DataFrame:
-    """The count stage of a build with each triple's score."""
-    return trigram_probability(build.features)
-
-
-def model_columns(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(c) for c in MODEL_COLUMNS])

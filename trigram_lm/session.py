@@ -55,11 +55,6 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable, reading the folder from the session."""
-    shared_root(spark)
-
-
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh, never-used folder path under the shared root for one job run."""
     return f"{shared_root(spark)}/trigram_lm/{label}-{uuid.uuid4().hex}"

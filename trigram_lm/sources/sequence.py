@@ -14,10 +14,11 @@ def read_ngram_sequencefile(spark: SparkSession, path: str) -> DataFrame:
     """Record values of the SequenceFiles at ``path`` (file, folder or glob); the key is dropped.
 
     SequenceFiles are only reachable through the RDD API, so this is the one RDD step:
-    the key/value pairs become a DataFrame at once and only the value is kept.
+    the key/value pairs become a DataFrame at once and only the value is kept. Any
+    Writable key class is accepted.
     """
-    pairs = spark.sparkContext.sequenceFile(path)
-    return pairs.map(lambda kv: (kv[1],)).toDF("value string")
+    pairs = spark.sparkContext.sequenceFile(path, valueClass="org.apache.hadoop.io.Text")
+    return pairs.toDF("key bigint, value string").select(F.col("value"))
 
 
 def dedupe_sequence_records(lines: DataFrame) -> DataFrame:
@@ -27,8 +28,3 @@ def dedupe_sequence_records(lines: DataFrame) -> DataFrame:
     values are kept byte for byte.
     """
     return lines.dropDuplicates(["shard", "offset"])
-
-
-def with_shard_of_file(df: DataFrame, column: str = "shard") -> DataFrame:
-    """Adds the name of the file each row was read from."""
-    return df.withColumn(column, F.col("_metadata.file_name"))
