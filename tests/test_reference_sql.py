@@ -12,6 +12,7 @@ CASES = [
     (corpus_jobs.build_model_positional_mode, reference_sql.POSITIONAL_MODEL_SQL),
     (corpus_jobs.resume_model_from_saved_stage, reference_sql.CORPUS_MODEL_SQL),
     (corpus_jobs.persist_and_reload_counts, reference_sql.PERSISTED_COUNTS_SQL),
+    (corpus_jobs.merge_shards_into_trigram_counts, reference_sql.SHARD_MERGED_COUNTS_SQL),
     (corpus_jobs.trigram_probability, reference_sql.TRIGRAM_PROBABILITY_SQL),
     (corpus_jobs.attach_counts_asof, reference_sql.COUNTS_ASOF_SQL),
     (corpus_jobs.carry_vs_prefix_diff, reference_sql.CARRY_VS_PREFIX_DIFF_SQL),

@@ -47,6 +47,7 @@ from trigram_lm.operators.records import (
 )
 from trigram_lm.operators.scoring import interpolation_weights as weights_of
 from trigram_lm.operators.scoring import trigram_probability as probability_of
+from trigram_lm.plans.incremental import ShardMergedCounts, shard_names
 from trigram_lm.plans.model import ModelBuild, build_model, corpus_records, resume_model, saved_counts, score
 from trigram_lm.session import new_run_folder
 from trigram_lm.sources.model_text import read_model_text
@@ -82,6 +83,7 @@ __all__ = [
     "first_word_load_share",
     "interpolation_weights",
     "lookup_miss_counts",
+    "merge_shards_into_trigram_counts",
     "model_invariant_check",
     "parse_ngram_records",
     "persist_and_reload_counts",
@@ -185,6 +187,23 @@ def build_model_per_century(spark: SparkSession, data_dir: str, folder: str | No
     return build.model
 
 
+def merge_shards_into_trigram_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """A count table kept current by merging the corpus shards one at a time, in name order.
+
+    Each merge adds one shard's counts to the triples it touches and logs the shard.
+    The shards are offered a second time, as a re-run after a partial failure would
+    offer them; every one is skipped. Returns ``w1, w2, w3, n3, shards``, equal to a
+    single pass over all shards.
+    """
+    folder = folder or new_run_folder(spark, "merged")
+    lines = read_ngram_lines(spark, data_dir)
+    counts = ShardMergedCounts(spark, folder)
+    names = shard_names(lines)
+    counts.merge_all(lines, names)
+    counts.merge_all(lines, names)
+    return counts.current()
+
+
 # ---------------------------------------------------------------- records
 
 

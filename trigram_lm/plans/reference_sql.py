@@ -305,3 +305,9 @@ EXPORTED_MODEL_LINES_SQL = _with(
        w1 || ' ' || w2 || ' ' || w3 || chr(9) || CAST(probability AS VARCHAR) AS line
 FROM model""",
 )
+
+SHARD_MERGED_COUNTS_SQL = _with(
+    CORPUS_COUNTS_CTE,
+    """SELECT w1, w2, w3, CAST(sum(match_count) AS BIGINT) AS n3, CAST(count(DISTINCT shard) AS BIGINT) AS shards
+FROM records GROUP BY w1, w2, w3""",
+)
