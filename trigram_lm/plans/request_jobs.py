@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trigram_lm.functions.text import context_words
-from trigram_lm.operators.ranking import best_continuation, rank_within_context
+from trigram_lm.operators.ranking import best_continuation, rank_within_context, top_continuations
 from trigram_lm.plans.corpus_jobs import corpus_model
 from trigram_lm.sources.stages import materialize
 from trigram_lm.sources.tables import read_context_requests
@@ -44,9 +44,21 @@ def normalised_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def ranked_continuations(model: DataFrame, contexts: DataFrame) -> DataFrame:
-    """Continuations of the given contexts with their 1-based rank: ``w1, w2, rank, w3, probability``."""
-    wanted = model.join(contexts.select("w1", "w2").distinct(), ["w1", "w2"], "left_semi")
+def ranked_continuations(model: DataFrame, requests: DataFrame) -> DataFrame:
+    """Continuations of the requested contexts with their 1-based rank: ``w1, w2, rank, w3, probability``.
+
+    Only ranks up to the largest ``k`` asked for are needed. When that is at most
+    Spark's per-group limit threshold, ``row_number() <= k`` keeps at most k rows per
+    context in each map task before the shuffle. Larger asks take the full ranks,
+    which never gather a context in one task.
+    """
+    wanted = model.join(requests.select("w1", "w2").distinct(), ["w1", "w2"], "left_semi")
+    largest = requests.agg(F.max("k")).first()[0]
+    if largest is None or largest < 1:
+        return top_continuations(wanted, 1).limit(0)
+    threshold = int(model.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
+    if largest <= threshold:
+        return top_continuations(wanted, int(largest))
     return rank_within_context(wanted.select("w1", "w2", "w3", "probability"), "rank")
 
 
