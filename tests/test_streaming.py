@@ -61,3 +61,19 @@ def test_model_refresh_ends_equal_to_batch_model(spark):
     assert streamed.keys() == batch.keys()
     for k in batch:
         assert abs(streamed[k] - batch[k]) < 1e-12
+
+
+def test_upsert_table_reads_the_same_after_compaction(spark):
+    from trigram_lm.streaming.upsert import UpsertTable
+
+    table = UpsertTable(new_run_folder(spark, "test-upsert"), ["k"])
+    schema = "k string, n bigint"
+    table.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    table.write_batch(spark.createDataFrame([("a", 2)], schema), 1)
+    table.write_batch(spark.createDataFrame([("a", 2)], schema), 1)  # a replayed batch
+    before = sorted(tuple(r) for r in table.read(spark).collect())
+    table.compact(spark, 1)
+    assert table.latest_snapshot(spark) == 1
+    assert sorted(tuple(r) for r in table.read(spark).collect()) == before == [("a", 2), ("b", 1)]
+    table.write_batch(spark.createDataFrame([("b", 5), ("c", 1)], schema), 2)
+    assert sorted(tuple(r) for r in table.read(spark).collect()) == [("a", 2), ("b", 5), ("c", 1)]

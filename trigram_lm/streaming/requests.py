@@ -16,10 +16,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trigram_lm.functions.text import context_words
 from trigram_lm.plans.request_jobs import DEFAULT_K
-from trigram_lm.streaming.upsert import UpsertTable, start_with_state_partitions
+from trigram_lm.streaming.upsert import UpsertTable, start_stream
 
 REQUEST_SCHEMA = "request_id bigint, requested_at timestamp, context string, k int"
 LATENESS = "3 days"  # longer than the two days a request may arrive late
+COMPACT_EVERY = 20  # batches between snapshots of the hourly table
 
 
 def request_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -90,7 +91,7 @@ def start_serving(
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return start_with_state_partitions(writer, spark, state_partitions)
+    return start_stream(writer, spark, state_partitions)
 
 
 def hourly_volume_stream(requests: DataFrame) -> DataFrame:
@@ -116,11 +117,11 @@ def start_hourly_volume(
     writer = (
         hourly_volume_stream(request_stream(spark, source_dir))
         .writeStream.outputMode("update")
-        .foreachBatch(table.sink())
+        .foreachBatch(table.sink(COMPACT_EVERY))
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return start_with_state_partitions(writer, spark, state_partitions)
+    return start_stream(writer, spark, state_partitions)
 
 
 def read_hourly_volume(spark: SparkSession, table_dir: str) -> DataFrame:
