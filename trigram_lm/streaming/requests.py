@@ -5,7 +5,8 @@ arrival order; some arrive up to two days after ``requested_at`` and some are
 retried (exact copies, same ``request_id``). A watermark on ``requested_at``, longer
 than the lateness, keeps late requests and bounds the state that remembers which
 requests were already seen: a retry older than the watermark is late by definition
-and was answered when it first arrived.
+and was answered when it first arrived. A request later than the watermark allows is
+dropped, so ``lateness`` must cover the longest delay the source can have.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ def _usable(context: str = "context"):
     return words, F.coalesce(ok, F.lit(False))
 
 
-def answers_stream(requests: DataFrame, ranked: DataFrame) -> DataFrame:
+def answers_stream(requests: DataFrame, ranked: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Streaming answers ``request_id, rank, w3, probability`` to unique requests.
 
     ``ranked`` is the static table of ranked continuations (``w1, w2, rank, w3,
@@ -51,7 +52,7 @@ def answers_stream(requests: DataFrame, ranked: DataFrame) -> DataFrame:
     the slots join the ranked rows on ``(w1, w2, rank)``.
     """
     words, usable = _usable()
-    asked = unique_requests(requests).where(usable).select(
+    asked = unique_requests(requests, lateness).where(usable).select(
         "request_id",
         F.get(words, 0).alias("w1"),
         F.get(words, 1).alias("w2"),
@@ -77,13 +78,14 @@ def start_serving(
     checkpoint_dir: str,
     available_now: bool = True,
     state_partitions: int | None = None,
+    lateness: str = LATENESS,
 ) -> StreamingQuery:
     """Starts answering requests into a Parquet table, exactly once per request.
 
     The file sink commits each micro-batch's files in its own log, so a restarted
     query neither loses nor repeats an answer.
     """
-    answers = answers_stream(request_stream(spark, source_dir), ranked)
+    answers = answers_stream(request_stream(spark, source_dir), ranked, lateness)
     writer = (
         answers.writeStream.format("parquet")
         .outputMode("append")
@@ -94,10 +96,10 @@ def start_serving(
     return start_stream(writer, spark, state_partitions)
 
 
-def hourly_volume_stream(requests: DataFrame) -> DataFrame:
+def hourly_volume_stream(requests: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Streaming ``window_start, requests, usable`` per hour of ``requested_at``."""
     _, usable = _usable()
-    once = unique_requests(requests)
+    once = unique_requests(requests, lateness)
     return once.groupBy(F.window("requested_at", "1 hour")).agg(
         F.count(F.lit(1)).cast("bigint").alias("requests"),
         F.count_if(usable).cast("bigint").alias("usable"),
@@ -111,11 +113,12 @@ def start_hourly_volume(
     checkpoint_dir: str,
     available_now: bool = True,
     state_partitions: int | None = None,
+    lateness: str = LATENESS,
 ) -> StreamingQuery:
     """Starts the hourly count stream; each micro-batch upserts the hours it changed."""
     table = UpsertTable(table_dir, ["window_start"])
     writer = (
-        hourly_volume_stream(request_stream(spark, source_dir))
+        hourly_volume_stream(request_stream(spark, source_dir), lateness)
         .writeStream.outputMode("update")
         .foreachBatch(table.sink(COMPACT_EVERY))
         .option("checkpointLocation", checkpoint_dir)
