@@ -42,3 +42,10 @@ def test_code_point_order_not_locale_order(spark):
     probe_df = spark.createDataFrame([("b",), ("é",), ("[",)], "a string")
     got = {r.a: r.n for r in carry_lookup(probe_df, table_df, ["a"], "n", 2).collect()}
     assert got == {"b": 2, "é": 3, "[": 1}
+
+
+def test_groups_never_carry_into_each_other(spark):
+    table_df = spark.createDataFrame([(0, "b", 7), (1, "x", 3)], "g int, a string, n long")
+    probe_df = spark.createDataFrame([(0, "a"), (0, "c"), (1, "c"), (1, "y"), (2, "z")], "g int, a string")
+    got = {(r.g, r.a): r.n for r in carry_lookup(probe_df, table_df, ["a"], "n", 3, by=["g"]).collect()}
+    assert got == {(0, "a"): 0, (0, "c"): 7, (1, "c"): 0, (1, "y"): 3, (2, "z"): 0}

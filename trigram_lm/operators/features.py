@@ -89,53 +89,80 @@ def attach_corpus_total(df: DataFrame, total: DataFrame, by: Sequence[str] = ())
     return df.withColumn("c0", total.select(F.col("c0").cast("bigint")).scalar())
 
 
-def carry_lookup(probes: DataFrame, table: DataFrame, keys: Sequence[str], value: str, buckets: int | None = None) -> DataFrame:
+def carry_lookup(
+    probes: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    buckets: int | None = None,
+    by: Sequence[str] = (),
+) -> DataFrame:
     """Backward as-of lookup: for each probe key, ``value`` of the greatest table key <= it.
 
-    ``probes`` holds distinct ``keys``; ``table`` holds unique ``keys`` and ``value``.
-    Returns ``*keys, value`` per probe, 0 when no table key is at or below the probe.
+    ``probes`` holds distinct ``*by, *keys``; ``table`` holds unique ``*by, *keys`` and
+    ``value``. Returns ``*by, *keys, value`` per probe, 0 when no table key of the same
+    ``by`` group is at or below the probe; keys compare in the order given, each by
+    code points.
 
-    Both sides are range-partitioned together on the keys, so each bucket holds a
+    Both sides are range-partitioned together on ``*by, *keys``, so each bucket holds a
     contiguous, balanced key range; a window forward-fills the last table value inside
-    each bucket. A probe with no table key before it in its bucket takes the last
-    table value of the nearest earlier bucket, from a summary with one row per bucket.
-    Keys are unique on each side, so no bucket can be dominated by one key.
+    each bucket and group. A probe with no table key before it there takes the last
+    table value of the nearest earlier bucket of its group, from a summary with one row
+    per bucket and group. Keys are unique on each side, so no bucket can be dominated
+    by one key.
     """
     buckets = buckets or shuffle_partitions(probes.sparkSession)
-    keys = list(keys)
-    tagged = table.select(*keys, F.col(value).cast("bigint").alias("_v"), F.lit(0).alias("_probe")).unionByName(
-        probes.select(*keys, F.lit(None).cast("bigint").alias("_v"), F.lit(1).alias("_probe"))
+    by, keys = list(by), list(keys)
+    ordered = [*by, *keys]
+    tagged = table.select(*ordered, F.col(value).cast("bigint").alias("_v"), F.lit(0).alias("_probe")).unionByName(
+        probes.select(*ordered, F.lit(None).cast("bigint").alias("_v"), F.lit(1).alias("_probe"))
     )
     # Saved once, so both reads below see the same bucket for every row.
-    ranged = materialize(tagged.repartitionByRange(buckets, *keys).withColumn("_bucket", F.spark_partition_id()), "asof")
+    ranged = materialize(tagged.repartitionByRange(buckets, *ordered).withColumn("_bucket", F.spark_partition_id()), "asof")
 
-    upto_here = Window.partitionBy("_bucket").orderBy(*keys, "_probe").rowsBetween(Window.unboundedPreceding, 0)
+    upto_here = Window.partitionBy("_bucket", *by).orderBy(*keys, "_probe").rowsBetween(Window.unboundedPreceding, 0)
     filled = ranged.select(
-        *keys, "_bucket", "_probe", F.last("_v", ignorenulls=True).over(upto_here).alias("_fill")
+        *ordered, "_bucket", "_probe", F.last("_v", ignorenulls=True).over(upto_here).alias("_fill")
     ).where(F.col("_probe") == 1)
 
-    last_of_bucket = ranged.groupBy("_bucket").agg(
+    last_of_bucket = ranged.groupBy("_bucket", *by).agg(
         F.max(F.when(F.col("_probe") == 0, F.struct(*keys, "_v"))).alias("_last")
     )
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry_in = last_of_bucket.select("_bucket", F.last(F.col("_last._v"), ignorenulls=True).over(earlier).alias("_carry"))
+    earlier = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry_in = last_of_bucket.select(
+        "_bucket", *by, F.last(F.col("_last._v"), ignorenulls=True).over(earlier).alias("_carry")
+    )
 
-    return filled.join(F.broadcast(carry_in), "_bucket", "left").select(
-        *keys, F.coalesce(F.col("_fill"), F.col("_carry"), F.lit(0)).cast("bigint").alias(value)
+    return filled.join(F.broadcast(carry_in), ["_bucket", *by], "left").select(
+        *ordered, F.coalesce(F.col("_fill"), F.col("_carry"), F.lit(0)).cast("bigint").alias(value)
     )
 
 
+PAIR, WORD = 0, 1  # kinds of key in the combined as-of lookup
+
+
 def attach_counts_asof(
     trigrams: DataFrame, bigrams: DataFrame, unigrams: DataFrame, buckets: int | None = None
 ) -> DataFrame:
     """Adds ``n2, c1, n1`` with the carry rule: a missing key takes the nearest preceding key's count.
 
-    Pairs order by first word, then second word; words by code points.
+    Pairs order by first word, then second word; words by code points. Pairs and
+    words go through one as-of lookup, grouped by kind (a word is the pair
+    ``(word, "")``, which orders exactly as the word does).
     """
-    pair_probes = trigrams.select(F.col("w2").alias("a"), F.col("w3").alias("b")).distinct()
-    pairs = carry_lookup(pair_probes, bigrams, ["a", "b"], "n", buckets)
-    word_probes = trigrams.select(F.col("w2").alias("a")).union(trigrams.select(F.col("w3").alias("a"))).distinct()
-    words = carry_lookup(word_probes, unigrams, ["a"], "n", buckets)
+    kind = F.lit(PAIR).alias("kind")
+    word_kind = F.lit(WORD).alias("kind")
+    empty = F.lit("").alias("b")
+    probes = (
+        trigrams.select(kind, F.col("w2").alias("a"), F.col("w3").alias("b"))
+        .unionByName(trigrams.select(word_kind, F.col("w2").alias("a"), empty))
+        .unionByName(trigrams.select(word_kind, F.col("w3").alias("a"), empty))
+        .distinct()
+    )
+    table = bigrams.select(kind, "a", "b", "n").unionByName(unigrams.select(word_kind, "a", empty, "n"))
+    filled = carry_lookup(probes, table, ["a", "b"], "n", buckets, by=["kind"])
+    pairs = filled.where(F.col("kind") == PAIR)
+    words = filled.where(F.col("kind") == WORD)
     out = _lookup(trigrams, pairs, {"w2": "a", "w3": "b"}, "n", "n2", ())
     out = _lookup(out, words, {"w2": "a"}, "n", "c1", ())
     return _lookup(out, words, {"w3": "a"}, "n", "n1", ())
