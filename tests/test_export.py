@@ -36,3 +36,22 @@ def test_parse_model_lines(spark):
     assert got[2] == ("a", 9.5e-4)
     assert got[3:7] == [(None, None)] * 4
     assert got[7] == ("a", 1.5)
+
+
+def test_positions_survive_files_read_in_several_splits(spark):
+    rows = [("a", f"b{i % 5}", f"c{i:04d}", 1.0 / (i + 2)) for i in range(3000)]
+    model = spark.createDataFrame(rows, "w1 string, w2 string, w3 string, probability double")
+    path = new_run_folder(spark, "test-export-splits")
+    write_model_text(model.coalesce(1), path)
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "4096")
+    try:
+        lines = read_model_text(spark, path)
+        assert spark.read.text(path).rdd.getNumPartitions() > 3
+        got = [(r.position, r.line) for r in lines.orderBy("position").collect()]
+    finally:
+        spark.conf.set(key, before)
+    assert [p for p, _ in got] == list(range(len(rows)))
+    expected = sorted(rows, key=lambda r: (r[0], r[1], -r[3], r[2]))
+    assert [line.split("\t")[0] for _, line in got] == [f"{a} {b} {c}" for a, b, c, _ in expected]
