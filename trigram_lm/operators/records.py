@@ -152,7 +152,8 @@ def text_windows(
     Columns: ``id_col, *carry, position, w1, w2, w3`` where ``position`` is the 0-based
     index of the window's first token. Texts with fewer than three tokens, or null
     text, give no rows. With ``alphabet``, only windows whose three tokens are all
-    alphabet words are kept; each token is tested once, not once per window.
+    alphabet words are kept. (Testing the three words of each window with generated
+    code is faster than testing each token once with an interpreted array lambda.)
     """
     tokens = running_text_tokens(text_col)
     with_tokens = spread_small_input(docs.select(id_col, *carry, text_col)).select(
@@ -164,19 +165,8 @@ def text_windows(
         F.slice("_tokens", F.lit(2), n).alias("w2"),
         F.slice("_tokens", F.lit(3), n).alias("w3"),
     ]
-    if alphabet is not None:
-        ok = F.transform("_tokens", lambda t: in_alphabet(t, alphabet))
-        parts.append(
-            F.zip_with(
-                F.zip_with(F.slice(ok, F.lit(1), n), F.slice(ok, F.lit(2), n), lambda a, b: a & b),
-                F.slice(ok, F.lit(3), n),
-                lambda a, b: a & b,
-            ).alias("ok")
-        )
     exploded = with_tokens.select(id_col, *carry, F.posexplode(F.arrays_zip(*parts)).alias("position", "_w"))
-    if alphabet is not None:
-        exploded = exploded.where(F.col("_w.ok"))
-    return exploded.select(
+    windows = exploded.select(
         id_col,
         *carry,
         F.col("position").cast("bigint").alias("position"),
@@ -184,6 +174,9 @@ def text_windows(
         F.col("_w.w2").alias("w2"),
         F.col("_w.w3").alias("w3"),
     )
+    if alphabet is None:
+        return windows
+    return windows.where(in_alphabet("w1", alphabet) & in_alphabet("w2", alphabet) & in_alphabet("w3", alphabet))
 
 
 def text_to_trigram_records(passages: DataFrame) -> DataFrame:
