@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Word alphabets, written as the inside of a Java regex character class.
+# Word alphabets, written as the inside of a Java regex character class (never
+# including the space, which separates words).
 HEBREW = "א-ת"  # Hebrew letters alef (U+05D0) to tav (U+05EA), final forms included
 LATIN = "A-Za-z"  # ASCII letters only
 UNICODE_LETTERS = "\\p{L}"  # any Unicode letter, general category L

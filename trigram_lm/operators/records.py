@@ -49,7 +49,12 @@ def parse_ngram_records(lines: DataFrame, keep: Sequence[str] = ("shard", "offse
 
 
 def _tokens_in_alphabet(tokens: Column, alphabet: str) -> Column:
-    return F.forall(tokens, lambda t: in_alphabet(t, alphabet))
+    """True when the array has tokens and each is one or more alphabet characters.
+
+    Alphabets never include the space, so this is one generated regex over the tokens
+    joined by single spaces rather than an interpreted lambda per token.
+    """
+    return F.array_join(tokens, " ").rlike(f"\\A[{alphabet}]+( [{alphabet}]+)*\\z")
 
 
 def filter_trigram_arity(records: DataFrame, tokens: str = "tokens") -> DataFrame:

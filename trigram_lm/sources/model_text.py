@@ -68,7 +68,7 @@ def parse_model_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     ok = (
         (F.size(parts) == 2)
         & (F.size(words) == 3)
-        & F.forall(words, lambda w: F.length(w) > 0)
+        & ~F.array_contains(words, "")
         & probability.isNotNull()
     )
     return lines.select(
