@@ -121,9 +121,17 @@ def saved_corpus_trigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_counts(spark, corpus_trigrams(spark, data_dir))
 
 
-def corpus_model(spark: SparkSession, data_dir: str, mode: str = "prefix", export: bool = False, folder: str | None = None) -> ModelBuild:
-    """Builds the corpus model through a saved count stage (and its text export if asked)."""
-    return build_model(spark, corpus_trigrams(spark, data_dir), mode=mode, export=export, folder=folder)
+def corpus_model(
+    spark: SparkSession,
+    data_dir: str,
+    mode: str = "prefix",
+    export: bool = False,
+    folder: str | None = None,
+    save_features: bool = True,
+) -> ModelBuild:
+    """Builds the corpus model through saved count stages (and its text export if asked)."""
+    trigrams = corpus_trigrams(spark, data_dir)
+    return build_model(spark, trigrams, mode=mode, export=export, folder=folder, save_features=save_features)
 
 
 # ---------------------------------------------------------------- whole builds
@@ -432,17 +440,17 @@ def sort_by_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_continuations(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """``w1, w2, rank, w3, probability``: the five likeliest next words of every context."""
-    return top_of(corpus_model(spark, data_dir).model, k)
+    return top_of(corpus_model(spark, data_dir, save_features=False).model, k)
 
 
 def context_probability_mass(spark: SparkSession, data_dir: str) -> DataFrame:
     """``w1, w2, continuations, mass, top`` per context."""
-    return analysis.context_probability_mass(corpus_model(spark, data_dir).model)
+    return analysis.context_probability_mass(corpus_model(spark, data_dir, save_features=False).model)
 
 
 def context_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """``w1, w2, entropy`` of each context's normalised scores."""
-    return analysis.context_entropy(corpus_model(spark, data_dir).model)
+    return analysis.context_entropy(corpus_model(spark, data_dir, save_features=False).model)
 
 
 def approx_distinct_triples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -456,7 +464,7 @@ def approx_distinct_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_probability_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """``q, value``: approximate quantiles of the model's scores."""
-    return analysis.approx_probability_quantiles(corpus_model(spark, data_dir).model)
+    return analysis.approx_probability_quantiles(corpus_model(spark, data_dir, save_features=False).model)
 
 
 def approx_heavy_first_words(spark: SparkSession, data_dir: str, report_share: float = 0.015) -> DataFrame:

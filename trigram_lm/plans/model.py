@@ -32,7 +32,7 @@ class ModelBuild:
     """Where a build put its outputs, and the DataFrames read back from them."""
 
     folder: str
-    stage_path: str
+    stage_path: str | None
     features: DataFrame
     model: DataFrame
     export_path: str | None = None
@@ -61,19 +61,25 @@ def build_model(
     folder: str | None = None,
     export: bool = True,
     by: Sequence[str] = (),
+    save_features: bool = True,
 ) -> ModelBuild:
     """Counts to saved stages, then the scored model and, with ``export``, its sorted text.
 
     ``trigrams`` holds ``*by, w1, w2, w3, n3``. The per-triple counts are saved first:
     the pair, word and total counts and all four lookups read that table, so the
-    corpus is scanned once. The full count table is saved next, and the model is
-    scored from it. Outputs go to ``folder``, a fresh folder under the shared root
-    when not given.
+    corpus is scanned once. The full count table is saved next (the stage a build
+    resumes from), and the model is scored from it. A caller that reads the model
+    only once may pass ``save_features=False`` to score straight from the lookups;
+    an export always saves it, since sorting reads its input twice. Outputs go to
+    ``folder``, a fresh folder under the shared root when not given.
     """
     folder = folder or new_run_folder(spark, "model")
-    stage_path = f"{folder}/features"
     counts = persist_stage(trigrams, f"{folder}/trigram_counts")
-    features = persist_stage(trigram_features(counts, mode=mode, by=by), stage_path)
+    features = trigram_features(counts, mode=mode, by=by)
+    stage_path = None
+    if save_features or export:
+        stage_path = f"{folder}/features"
+        features = persist_stage(features, stage_path)
     model = score(features, by)
     export_path = None
     if export:

@@ -24,7 +24,7 @@ def parse_prior_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_with_prior_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus model compared triple by triple with the earlier export."""
-    model = corpus_model(spark, data_dir).model
+    model = corpus_model(spark, data_dir, save_features=False).model
     return model_comparison(model, parse_prior_model(spark, data_dir))
 
 

@@ -133,6 +133,6 @@ def continuation_chains(contexts: DataFrame, model: DataFrame, steps: int = CHAI
 
 def greedy_continuation_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """A ten-word greedy continuation of every requested context."""
-    model = corpus_model(spark, data_dir).model
+    model = corpus_model(spark, data_dir, save_features=False).model
     requests = normalised_requests(read_context_requests(spark, data_dir))
     return continuation_chains(requests.select("w1", "w2").distinct(), model)

@@ -100,7 +100,7 @@ def trigram_counts_from_passages(spark: SparkSession, data_dir: str) -> DataFram
 def build_model_from_passages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The model of running text, from a three-word window slid over every passage."""
     trigrams = passage_trigrams(read_passages(spark, data_dir))
-    return build_model(spark, trigrams, export=False, folder=folder).model
+    return build_model(spark, trigrams, export=False, folder=folder, save_features=False).model
 
 
 def score_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def score_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     ``covered`` counts windows whose exact triple the model scores above 0, and
     ``log_prob`` sums their natural-log scores (0 when none is covered).
     """
-    model = corpus_model(spark, data_dir).model
+    model = corpus_model(spark, data_dir, save_features=False).model
     passages = read_passages(spark, data_dir)
     windows = passage_windows(passages).join(
         model.select("w1", "w2", "w3", "probability"), ["w1", "w2", "w3"], "left"
@@ -141,7 +141,7 @@ def heldout_next_word_accuracy(spark: SparkSession, data_dir: str, folder: str |
     model, and correct when the context's likeliest next word is its third word.
     """
     train, test = _split(read_passages(spark, data_dir))
-    model = build_model(spark, passage_trigrams(train), export=False, folder=folder).model
+    model = build_model(spark, passage_trigrams(train), export=False, folder=folder, save_features=False).model
     windows = passage_windows(test, HEBREW)
     judged = windows.join(best_continuation(model), ["w1", "w2"], "left")
     covered = F.col("next_word").isNotNull()
@@ -188,13 +188,13 @@ def document_trigrams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_model_from_documents(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The model of the shared documents, any-script letters."""
-    return build_model(spark, document_trigrams(spark, data_dir), export=False, folder=folder).model
+    return build_model(spark, document_trigrams(spark, data_dir), export=False, folder=folder, save_features=False).model
 
 
 def top_continuations_from_documents(spark: SparkSession, data_dir: str, k: int = 5, folder: str | None = None) -> DataFrame:
     """``w1, w2, rank, w3, probability``: the five likeliest next words of every document pair."""
     folder = folder or new_run_folder(spark, "documents")
-    model = build_model(spark, document_trigrams(spark, data_dir), export=False, folder=folder).model
+    model = build_model(spark, document_trigrams(spark, data_dir), export=False, folder=folder, save_features=False).model
     return top_continuations(model, k)
 
 
