@@ -17,6 +17,7 @@ CASES = [
     (corpus_jobs.attach_counts_asof, reference_sql.COUNTS_ASOF_SQL),
     (corpus_jobs.carry_vs_prefix_diff, reference_sql.CARRY_VS_PREFIX_DIFF_SQL),
     (corpus_jobs.build_model_per_century, reference_sql.CENTURY_MODEL_SQL),
+    (corpus_jobs.century_word_shift, reference_sql.CENTURY_WORD_SHIFT_SQL),
     (corpus_jobs.corpus_funnel_counts, reference_sql.CORPUS_FUNNEL_COUNTS_SQL),
     (corpus_jobs.quarantine_rejected_records, reference_sql.QUARANTINE_REJECTED_RECORDS_SQL),
     (corpus_jobs.parse_ngram_records, reference_sql.PARSE_NGRAM_RECORDS_SQL),

@@ -69,6 +69,7 @@ __all__ = [
     "build_model_carry_mode",
     "build_model_from_sequence_records",
     "build_model_per_century",
+    "century_word_shift",
     "build_model_positional_mode",
     "carry_vs_prefix_diff",
     "context_entropy",
@@ -195,6 +196,36 @@ def build_model_per_century(spark: SparkSession, data_dir: str, folder: str | No
     return build.model
 
 
+def century_word_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How first-word use shifts between centuries: ``century, word, n, share, change``.
+
+    ``n`` sums the counts of valid records with a year that start with ``word`` in that
+    century (year rounded down to 100), ``share`` is ``n`` over the century's total, and
+    ``change`` is ``share`` minus the word's share in the century before (0 when the
+    word did not occur there), null when the corpus has no records from that century.
+    Only words occurring in a century get a row for it.
+    """
+    dated = valid_records(spark, data_dir).where(F.col("year").isNotNull())
+    dated = dated.withColumn("century", (F.floor(F.col("year") / 100) * 100).cast("int"))
+    words = materialize(
+        dated.groupBy("century", F.col("w1").alias("word")).agg(F.sum("match_count").cast("bigint").alias("n")),
+        "century_words",
+    )
+    totals = words.groupBy("century").agg(F.sum("n").alias("total"))
+    shares = words.join(totals, "century").select(
+        "century", "word", "n", F.try_divide(F.col("n"), F.col("total")).alias("share")
+    )
+    before = shares.select(
+        (F.col("century") + 100).alias("century"), "word", F.col("share").alias("share_before")
+    )
+    had_century = totals.select((F.col("century") + 100).alias("century"), F.lit(True).alias("_earlier"))
+    joined = shares.join(before, ["century", "word"], "left").join(had_century, "century", "left")
+    change = F.when(
+        F.col("_earlier"), F.col("share") - F.coalesce(F.col("share_before"), F.lit(0.0))
+    )
+    return joined.select("century", "word", "n", "share", change.alias("change"))
+
+
 def merge_shards_into_trigram_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """A count table kept current by merging the corpus shards one at a time, in name order.
 

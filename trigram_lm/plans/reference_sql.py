@@ -311,3 +311,16 @@ SHARD_MERGED_COUNTS_SQL = _with(
     """SELECT w1, w2, w3, CAST(sum(match_count) AS BIGINT) AS n3, CAST(count(DISTINCT shard) AS BIGINT) AS shards
 FROM records GROUP BY w1, w2, w3""",
 )
+
+CENTURY_WORD_SHIFT_SQL = _with(
+    CORPUS_COUNTS_CTE,
+    """, w AS (
+  SELECT CAST(floor(year / 100) * 100 AS INTEGER) AS century, w1 AS word, CAST(sum(match_count) AS BIGINT) AS n
+  FROM records WHERE year IS NOT NULL GROUP BY ALL),
+t AS (SELECT century, sum(n) AS total FROM w GROUP BY century),
+s AS (SELECT w.century, w.word, w.n, w.n / t.total AS share FROM w JOIN t USING (century))
+SELECT s.century, s.word, s.n, s.share,
+       CASE WHEN EXISTS (SELECT 1 FROM t WHERE t.century = s.century - 100)
+            THEN s.share - coalesce(p.share, 0) END AS change
+FROM s LEFT JOIN s p ON p.century = s.century - 100 AND p.word = s.word""",
+)
