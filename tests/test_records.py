@@ -97,3 +97,24 @@ def test_text_windows_never_cross_texts(spark):
         (1, 0, "w1", "w2", "w3", 1900, 1),
         (1, 1, "w2", "w3", "w4", 1900, 1),
     ]
+
+
+def test_record_funnel_counts_each_record_at_its_first_failure(spark):
+    from trigram_lm.operators.analysis import record_funnel
+
+    values = [line for line, _ in EDGE_LINES]
+    rows = [("s", i, v) for i, v in enumerate(values)] + [("s", 0, values[0])]  # one re-delivered copy
+    lines = spark.createDataFrame(rows, "shard string, offset bigint, value string")
+    got = {r.metric: r.value for r in record_funnel(lines).collect()}
+    reasons = [reason for _, reason in EDGE_LINES]
+    assert got == {
+        "input_rows": len(values) + 1,
+        "distinct_records": len(values),
+        "arity_rejects": reasons.count("arity"),
+        "alphabet_rejects": reasons.count("alphabet"),
+        "bad_count_rejects": reasons.count("bad_count"),
+        "valid_records": reasons.count(None),
+        "distinct_triples": 2,
+        "distinct_pairs": 2,
+        "distinct_first_words": 2,
+    }
