@@ -1,0 +1,60 @@
+"""Heavy hitters with a bounded summary per task (weighted Misra–Gries).
+
+Each task keeps at most ``k`` counters. Counters are merged the mergeable-summaries
+way (Agarwal et al., PODS 2012): add them, subtract the (k+1)-th largest value from
+every counter and keep the positive ones. A kept estimate undercounts its item by at
+most W/(k+1), W being the total weight the task saw. Summing the task summaries in
+one shuffle keeps that bound for the whole input, and each task ships at most ``k``
+rows plus its exact total, however many distinct items it saw.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from trigram_lm.sources.stages import materialize
+
+SUMMARY_SCHEMA = "item string, weight long, total long"
+
+
+def _shrink(counters: pd.Series, k: int) -> pd.Series:
+    """Keeps at most ``k`` counters, lowering all by the (k+1)-th largest value."""
+    if len(counters) <= k:
+        return counters
+    cut = counters.nlargest(k + 1).iloc[-1]
+    lowered = counters - cut
+    return lowered[lowered > 0]
+
+
+def _summaries(k: int):
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = pd.Series(dtype="int64")
+        total = 0
+        for batch in batches:
+            total += int(batch["weight"].sum())
+            counts = batch.groupby("item", sort=False)["weight"].sum()
+            counters = _shrink(counters.add(counts, fill_value=0).astype("int64"), k)
+        rows = pd.DataFrame({"item": counters.index.astype(object), "weight": counters.values, "total": 0})
+        rows = pd.concat([rows, pd.DataFrame({"item": [None], "weight": [0], "total": [total]})])
+        yield rows.astype({"weight": "int64", "total": "int64"})
+
+    return summarise
+
+
+def heavy_hitters(items: DataFrame, item: str, weight: str, min_share: float, k: int = 1000) -> DataFrame:
+    """``item, estimated_share`` for items whose estimated share of the total weight
+    reaches ``min_share``; estimates are low by at most 1/(k+1) of the total."""
+    prepared = items.select(F.col(item).alias("item"), F.col(weight).cast("bigint").alias("weight"))
+    summaries = prepared.mapInPandas(_summaries(k), SUMMARY_SCHEMA)
+    merged = materialize(
+        summaries.groupBy("item").agg(F.sum("weight").alias("weight"), F.sum("total").alias("total")), "heavy_hitters"
+    )
+    total = merged.where(F.col("item").isNull()).select("total")
+    share = F.try_divide(F.col("weight"), total.scalar())
+    return merged.where(F.col("item").isNotNull()).select(
+        F.col("item").alias(item), share.alias("estimated_share")
+    ).where(F.col("estimated_share") >= min_share)

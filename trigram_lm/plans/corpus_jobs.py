@@ -46,6 +46,7 @@ from trigram_lm.operators.records import (
     valid_trigram_records,
 )
 from trigram_lm.operators.scoring import interpolation_weights as weights_of
+from trigram_lm.operators.sketches import heavy_hitters
 from trigram_lm.operators.scoring import trigram_probability as probability_of
 from trigram_lm.plans.incremental import ShardMergedCounts, shard_names
 from trigram_lm.plans.model import ModelBuild, build_model, corpus_records, resume_model, saved_counts, score
@@ -501,12 +502,10 @@ def approx_probability_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def approx_heavy_first_words(spark: SparkSession, data_dir: str, report_share: float = 0.015) -> DataFrame:
     """``word, estimated_share``: first words carrying a large share of occurrences.
 
-    Partial sums per first word combine in the map tasks, so one pass over the
-    records shuffles only one row per word and task; words whose share reaches
-    ``report_share`` are reported (the share is exact, well inside any tolerance).
+    One pass over the valid records keeps a bounded heavy-hitter summary per task
+    (at most 1000 counters, estimates low by at most 0.1% of the total) and merges the
+    summaries in one small shuffle; words whose estimated share reaches
+    ``report_share`` are reported.
     """
     records = valid_records(spark, data_dir)
-    words = materialize(records.groupBy(F.col("w1").alias("word")).agg(F.sum("match_count").alias("n")), "first_words")
-    total = words.agg(F.sum("n"))
-    share = F.try_divide(F.col("n"), total.scalar())
-    return words.select("word", share.alias("estimated_share")).where(F.col("estimated_share") >= report_share)
+    return heavy_hitters(records, "w1", "match_count", report_share).withColumnRenamed("w1", "word")
