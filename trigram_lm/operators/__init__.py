@@ -1,5 +1,17 @@
 """DataFrame-to-DataFrame operators of the trigram model pipeline."""
 
+from trigram_lm.operators.analysis import (
+    approx_distinct_triples,
+    approx_probability_quantiles,
+    audit_model_export,
+    context_entropy,
+    context_probability_mass,
+    invariant_violations,
+    lookup_miss_counts,
+    model_comparison,
+    record_funnel,
+    top_share_words,
+)
 from trigram_lm.operators.counts import (
     bigram_prefix_counts,
     corpus_total,
@@ -38,8 +50,20 @@ from trigram_lm.operators.records import (
     valid_trigram_records,
 )
 from trigram_lm.operators.scoring import interpolation_weights, trigram_probability
+from trigram_lm.operators.sketches import heavy_hitters
 
 __all__ = [
+    "approx_distinct_triples",
+    "approx_probability_quantiles",
+    "audit_model_export",
+    "context_entropy",
+    "context_probability_mass",
+    "heavy_hitters",
+    "invariant_violations",
+    "lookup_miss_counts",
+    "model_comparison",
+    "record_funnel",
+    "top_share_words",
     "attach_context_count",
     "attach_corpus_total",
     "attach_counts_asof",
