@@ -55,3 +55,16 @@ def test_positions_survive_files_read_in_several_splits(spark):
     assert [p for p, _ in got] == list(range(len(rows)))
     expected = sorted(rows, key=lambda r: (r[0], r[1], -r[3], r[2]))
     assert [line.split("\t")[0] for _, line in got] == [f"{a} {b} {c}" for a, b, c, _ in expected]
+
+
+def test_audit_finds_predecessors_across_gaps_in_line_numbers(spark):
+    from trigram_lm.operators.analysis import audit_model_export
+
+    # Made-up export lines with gaps in the numbering and one order break per file.
+    lines = spark.createDataFrame(
+        [("f1", 1, "a b c\t0.5"), ("f1", 5, "a b d\t0.7"), ("f1", 9, "a a c\t0.1"),
+         ("f2", 2, "b b c\t0.2"), ("f2", 3, "b b d\tNaN"), ("f2", 10, "b b e\t0.9"), ("f2", 11, "bad")],
+        "file string, line_no bigint, line string",
+    )
+    got = {r.metric: r.value for r in audit_model_export(parse_model_lines(lines)).collect()}
+    assert got == {"lines": 7, "unparsable": 1, "nan": 1, "above_one": 0, "repeated_triples": 0, "order_breaks": 2}

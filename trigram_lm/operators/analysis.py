@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trigram_lm.functions.text import HEBREW
+from trigram_lm.operators.ranking import number_in_order
 from trigram_lm.operators.records import classify_records
 from trigram_lm.sources.stages import materialize
 
@@ -171,9 +172,11 @@ def audit_model_export(parsed: DataFrame) -> DataFrame:
 
     ``parsed`` holds ``file, line_no, w1, w2, w3, probability`` (null words when the
     line did not parse). A line breaks the order when its predecessor in the same file
-    has a larger context ``(w1, w2)``, or the same context and a smaller probability
-    (NaN ignored). The predecessor is found with an equi-join on ``line_no - 1``,
-    so no file is ever gathered into one task.
+    (the line with the next smaller ``line_no``) has a larger context ``(w1, w2)``, or
+    the same context and a smaller probability (NaN ignored). Lines are numbered in
+    one global ``(file, line_no)`` order, a range-partitioned sort, and each finds its
+    predecessor by an equi-join on the number before it; no file is ever gathered
+    into one task, and gaps in ``line_no`` do not matter.
     """
     p = F.col("probability")
     line_stats = parsed.agg(
@@ -188,14 +191,17 @@ def audit_model_export(parsed: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
         .agg(F.count_if(F.col("n") > 1).alias("repeated_triples"))
     )
-    prev = parsed.select(
+    numbered = number_in_order(
+        parsed.select("file", "line_no", "w1", "w2", "probability"), (F.col("file"), F.col("line_no")), "_seq"
+    )
+    prev = numbered.select(
         "file",
-        (F.col("line_no") + 1).alias("line_no"),
+        (F.col("_seq") + 1).alias("_seq"),
         F.col("w1").alias("p_w1"),
         F.col("w2").alias("p_w2"),
         F.col("probability").alias("p_prob"),
     )
-    pairs = parsed.join(prev, ["file", "line_no"])
+    pairs = numbered.join(prev, ["file", "_seq"])
     context_break = (F.col("p_w1") > F.col("w1")) | ((F.col("p_w1") == F.col("w1")) & (F.col("p_w2") > F.col("w2")))
     same_context = (F.col("p_w1") == F.col("w1")) & (F.col("p_w2") == F.col("w2"))
     falling_break = same_context & ~F.isnan(F.col("p_prob")) & ~F.isnan(p) & (F.col("p_prob") < p)

@@ -36,7 +36,8 @@ SELECT coalesce(n.w1, o.w1) AS w1, coalesce(n.w2, o.w2) AS w2, coalesce(n.w3, o.
             THEN n.probability - o.old_probability END AS diff
 FROM model n FULL OUTER JOIN old2 o ON o.w1 = n.w1 AND o.w2 = n.w2 AND o.w3 = n.w3"""
 
-PRIOR_AUDIT_SQL = f"""WITH {PARSED_PRIOR_CTE}
+PRIOR_AUDIT_SQL = f"""WITH {PARSED_PRIOR_CTE},
+prior_seq AS (SELECT *, row_number() OVER (PARTITION BY file ORDER BY line_no) AS seq FROM prior)
 SELECT 'lines' AS metric, CAST(count(*) AS BIGINT) AS value FROM prior
 UNION ALL SELECT 'unparsable', CAST(count(*) FILTER (WHERE w1 IS NULL) AS BIGINT) FROM prior
 UNION ALL SELECT 'nan', CAST(count(*) FILTER (WHERE isnan(probability)) AS BIGINT) FROM prior
@@ -44,8 +45,8 @@ UNION ALL SELECT 'above_one', CAST(count(*) FILTER (WHERE probability > 1 AND NO
   FROM prior
 UNION ALL SELECT 'repeated_triples', CAST(count(*) AS BIGINT) FROM (
   SELECT w1, w2, w3 FROM prior WHERE w1 IS NOT NULL GROUP BY ALL HAVING count(*) > 1)
-UNION ALL SELECT 'order_breaks', CAST(count(*) AS BIGINT) FROM prior c
-  JOIN prior p ON p.file = c.file AND p.line_no = c.line_no - 1
+UNION ALL SELECT 'order_breaks', CAST(count(*) AS BIGINT) FROM prior_seq c
+  JOIN prior_seq p ON p.file = c.file AND p.seq = c.seq - 1
   WHERE p.w1 > c.w1 OR (p.w1 = c.w1 AND p.w2 > c.w2)
      OR (p.w1 = c.w1 AND p.w2 = c.w2 AND NOT isnan(p.probability) AND NOT isnan(c.probability)
          AND p.probability < c.probability)"""
