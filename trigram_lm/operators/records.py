@@ -140,13 +140,16 @@ def valid_trigram_records(
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robins ``df`` over the cluster's cores when its scan has fewer partitions.
+    """Round-robins ``df`` over the cluster's cores when its scan would use at most a
+    quarter of them.
 
-    A large table already arrives in many splits and is left alone; a table held in
-    one small file would otherwise be tokenised by a single task.
+    A table held in a few small files would otherwise be tokenised by a few tasks.
+    A large table arrives in many splits and is left alone: the shuffle is paid only
+    where it buys at least a fourfold gain in parallelism, on a table too small to
+    fill the cluster.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(cores) if df.rdd.getNumPartitions() * 4 <= cores else df
 
 
 def text_windows(
