@@ -139,17 +139,32 @@ def valid_trigram_records(
     )
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robins ``df`` over the cluster's cores when its scan would use at most a
-    quarter of them.
+SPREAD_LIMIT_BYTES = 8 << 30  # never shuffle more than this only to spread a small scan
+
+_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+
 
-    A table held in a few small files would otherwise be tokenised by a few tasks.
-    A large table arrives in many splits and is left alone: the shuffle is paid only
-    where it buys at least a fourfold gain in parallelism, on a table too small to
-    fill the cluster.
+def _bytes(setting: str) -> int:
+    number = setting.strip().lower().rstrip("ib")
+    digits = number.rstrip("kmg")
+    return int(digits) * _UNITS[number[len(digits):]]
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robins ``df`` over the cluster's cores when its scan has fewer partitions
+    than cores and is bounded small.
+
+    A table held in one or a few files (a Parquet file with one row group is read by
+    one task however it is split) would otherwise be tokenised by a few tasks. The
+    scan's partitions times ``spark.sql.files.maxPartitionBytes`` bounds its size; a
+    table that may be larger than 8 GiB is left alone, so this shuffle never grows
+    with the data.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() * 4 <= cores else df
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    parts = df.rdd.getNumPartitions()
+    bound = parts * _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
+    return df.repartition(cores) if parts < cores and bound <= SPREAD_LIMIT_BYTES else df
 
 
 def text_windows(
