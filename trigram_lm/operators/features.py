@@ -7,8 +7,9 @@ Three ways to fill the counts, chosen by ``mode``:
     triples that *start* with the looked-up words. A key that starts no triple gives 0.
 ``carry``
     The same counts, but a key that starts no triple takes the count of the greatest
-    existing key below it in code-point order (0 if there is none), the behaviour of
-    the original one-reducer jobs. Scores can then exceed 1.
+    existing key below it in code-point order (0 if there is none), as a sorted
+    single-pass lookup that keeps its last value does; use it to reconcile with
+    outputs made that way. Scores can then exceed 1.
 ``positional``
     ``n2 = c(*, w2, w3)``, ``c1 = c(*, w2, *)`` and ``n1 = c(*, *, w3)``: counts by
     middle and last position. No lookup can miss.

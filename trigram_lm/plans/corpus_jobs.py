@@ -150,8 +150,8 @@ def build_model_from_sequence_records(spark: SparkSession, data_dir: str, folder
 
 
 def build_model_carry_mode(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """The model with the original one-reducer fallback: a missing lookup takes the
-    count of the nearest preceding key. Scores may exceed 1."""
+    """The model with the carry rule: a missing lookup takes the count of the nearest
+    preceding key, for reconciling with outputs made that way. Scores may exceed 1."""
     return corpus_model(spark, data_dir, mode="carry", export=True, folder=folder).model
 
 

@@ -1,6 +1,6 @@
 """Key/value container (Hadoop SequenceFile) corpus input.
 
-The original corpus ships as ``SequenceFile<LongWritable, Text>`` files whose key is
+N-gram corpora often ship as ``SequenceFile<LongWritable, Text>`` files whose key is
 a record position and whose value is one tab-separated n-gram record.
 """
 
