@@ -87,11 +87,18 @@ def vocabulary_counts(trigrams: DataFrame) -> DataFrame:
 
 
 def counts_by_year(records: DataFrame) -> DataFrame:
-    """``year, records, total, triples`` over valid records; a null year is its own row."""
-    return records.groupBy("year").agg(
-        F.count(F.lit(1)).cast("bigint").alias("records"),
-        F.sum("match_count").cast("bigint").alias("total"),
-        F.count_distinct("w1", "w2", "w3").cast("bigint").alias("triples"),
+    """``year, records, total, triples`` over valid records; a null year is its own row.
+
+    Two levels of grouping (per year and triple, then per year) count the distinct
+    triples; both combine partially in the map tasks.
+    """
+    per_triple = records.groupBy("year", "w1", "w2", "w3").agg(
+        F.count(F.lit(1)).alias("records"), F.sum("match_count").alias("total")
+    )
+    return per_triple.groupBy("year").agg(
+        F.sum("records").cast("bigint").alias("records"),
+        F.sum("total").cast("bigint").alias("total"),
+        F.count(F.lit(1)).cast("bigint").alias("triples"),
     )
 
 

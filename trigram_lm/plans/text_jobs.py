@@ -91,9 +91,10 @@ def text_to_trigram_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def trigram_counts_from_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """``w1, w2, w3, n3, passages``: windows of each valid triple and the passages holding it."""
     valid = passage_windows(read_passages(spark, data_dir), HEBREW)
-    return valid.groupBy("w1", "w2", "w3").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n3"),
-        F.count_distinct("passage_id").cast("bigint").alias("passages"),
+    per_passage = valid.groupBy("w1", "w2", "w3", "passage_id").agg(F.count(F.lit(1)).alias("windows"))
+    return per_passage.groupBy("w1", "w2", "w3").agg(
+        F.sum("windows").cast("bigint").alias("n3"),
+        F.count(F.lit(1)).cast("bigint").alias("passages"),
     )
 
 
