@@ -38,6 +38,7 @@ CASES = [
     (corpus_jobs.model_invariant_check, reference_sql.MODEL_INVARIANT_CHECK_SQL),
     (request_jobs.answer_context_requests, request_sql.ANSWERED_REQUESTS_SQL),
     (request_jobs.hot_context_requests, request_sql.HOT_CONTEXTS_SQL),
+    (request_jobs.request_coverage_by_day, request_sql.REQUEST_COVERAGE_BY_DAY_SQL),
     (request_jobs.greedy_continuation_chains, request_sql.GREEDY_CHAINS_SQL),
     (prior_jobs.parse_prior_model, prior_sql.PARSED_PRIOR_MODEL_SQL),
     (prior_jobs.compare_with_prior_model, prior_sql.PRIOR_COMPARISON_SQL),

@@ -19,6 +19,7 @@ from trigram_lm.sources.tables import read_context_requests
 
 __all__ = [
     "answer_context_requests",
+    "request_coverage_by_day",
     "greedy_continuation_chains",
     "hot_context_requests",
 ]
@@ -89,6 +90,33 @@ def answer_context_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_requests(requests, ranked_continuations(model, requests))
 
 
+def request_coverage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of ``requested_at``: ``day, requests, usable, known``.
+
+    ``requests`` counts distinct requests, ``usable`` those whose context is two words,
+    and ``known`` those whose context the model has, so lookups that find nothing show
+    up day by day.
+    """
+    requests = read_context_requests(spark, data_dir).dropDuplicates(["request_id"])
+    words = context_words("context")
+    usable = F.coalesce(
+        (F.size(words) == 2) & (F.length(F.get(words, 0)) > 0) & (F.length(F.get(words, 1)) > 0), F.lit(False)
+    )
+    tagged = requests.select(
+        F.to_date(F.col("requested_at")).alias("day"),
+        usable.alias("usable"),
+        F.when(usable, F.get(words, 0)).alias("w1"),
+        F.when(usable, F.get(words, 1)).alias("w2"),
+    )
+    contexts = corpus_model(spark, data_dir, save_features=False).model.select("w1", "w2").distinct()
+    known = tagged.join(contexts.withColumn("known", F.lit(True)), ["w1", "w2"], "left")
+    return known.groupBy("day").agg(
+        F.count(F.lit(1)).cast("bigint").alias("requests"),
+        F.count_if(F.col("usable")).cast("bigint").alias("usable"),
+        F.count_if(F.coalesce(F.col("known"), F.lit(False))).cast("bigint").alias("known"),
+    )
+
+
 def hot_context_requests(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """``rank, context, requests``: the most requested contexts, ties by context."""
     requests = normalised_requests(read_context_requests(spark, data_dir))

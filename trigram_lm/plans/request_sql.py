@@ -35,3 +35,17 @@ chain AS (
   UNION ALL
   SELECT c.context, c.b, t.w3, c.step + 1 FROM chain c JOIN best t ON t.w1 = c.a AND t.w2 = c.b WHERE c.step < 10)
 SELECT context, CAST(step AS BIGINT) AS step, b AS word FROM chain WHERE step >= 1"""
+
+REQUEST_COVERAGE_BY_DAY_SQL = f"""WITH {MODEL_OF_CORPUS_CTE},
+req AS (SELECT DISTINCT request_id, requested_at, context FROM context_requests),
+norm AS (
+  SELECT request_id, CAST(requested_at AT TIME ZONE 'UTC' AS DATE) AS day,
+         regexp_split_to_array(regexp_replace(context, '^\\s+|\\s+$', '', 'g'), '\\s+') AS ws
+  FROM req),
+tagged AS (
+  SELECT day, coalesce(len(ws) = 2 AND ws[1] <> '' AND ws[2] <> '', false) AS usable, ws FROM norm),
+contexts AS (SELECT DISTINCT w1, w2 FROM model)
+SELECT t.day, CAST(count(*) AS BIGINT) AS requests, CAST(count(*) FILTER (WHERE usable) AS BIGINT) AS usable,
+       CAST(count(*) FILTER (WHERE usable AND c.w1 IS NOT NULL) AS BIGINT) AS known
+FROM tagged t LEFT JOIN contexts c ON t.usable AND c.w1 = t.ws[1] AND c.w2 = t.ws[2]
+GROUP BY t.day"""
