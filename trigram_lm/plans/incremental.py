@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,8 +36,8 @@ class ShardMergedCounts:
         """Merged shard names with their merge numbers (one small row per shard)."""
         try:
             rows = self.spark.read.parquet(self.log_path).collect()
-        except Exception:
-            return {}
+        except AnalysisException:
+            return {}  # no shard merged yet: the log does not exist
         return {r["shard"]: r["merge"] for r in rows}
 
     def current(self) -> DataFrame:
