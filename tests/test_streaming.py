@@ -77,3 +77,23 @@ def test_upsert_table_reads_the_same_after_compaction(spark):
     assert sorted(tuple(r) for r in table.read(spark).collect()) == before == [("a", 2), ("b", 1)]
     table.write_batch(spark.createDataFrame([("b", 5), ("c", 1)], schema), 2)
     assert sorted(tuple(r) for r in table.read(spark).collect()) == [("a", 2), ("b", 5), ("c", 1)]
+
+
+def test_requests_without_watermark_keep_very_late_rows(spark):
+    import datetime as dt
+
+    from trigram_lm.streaming.requests import read_hourly_volume, start_hourly_volume
+
+    folder = new_run_folder(spark, "test-volume")
+    schema = "request_id bigint, requested_at timestamp, context string, k int"
+    t0 = dt.datetime(2026, 1, 10, 12, 30)
+    # Made-up requests: the second file holds a request 30 days older than the first.
+    spark.createDataFrame([(1, t0, "א ב", 5), (1, t0, "א ב", 5), (2, t0, "x", None)], schema).coalesce(1).write.parquet(
+        f"{folder}/stage/one"
+    )
+    start_hourly_volume(spark, f"{folder}/stage/*", f"{folder}/hourly", f"{folder}/ck", lateness=None).awaitTermination()
+    late = t0 - dt.timedelta(days=30)
+    spark.createDataFrame([(3, late, "א ב", 1)], schema).coalesce(1).write.parquet(f"{folder}/stage/two")
+    start_hourly_volume(spark, f"{folder}/stage/*", f"{folder}/hourly", f"{folder}/ck", lateness=None).awaitTermination()
+    got = sorted((r.window_start, r.requests, r.usable) for r in read_hourly_volume(spark, f"{folder}/hourly").collect())
+    assert got == [(late.replace(minute=0), 1, 1), (t0.replace(minute=0), 2, 1)]

@@ -6,7 +6,8 @@ retried (exact copies, same ``request_id``). A watermark on ``requested_at``, lo
 than the lateness, keeps late requests and bounds the state that remembers which
 requests were already seen: a retry older than the watermark is late by definition
 and was answered when it first arrived. A request later than the watermark allows is
-dropped, so ``lateness`` must cover the longest delay the source can have.
+dropped, so ``lateness`` must cover the longest delay the source can have; with
+``lateness=None`` nothing is dropped and the state is unbounded.
 """
 
 from __future__ import annotations
@@ -33,8 +34,14 @@ def request_stream(spark: SparkSession, source_dir: str, files_per_batch: int =
     )
 
 
-def unique_requests(requests: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Each request once, retries dropped; state is kept only within the watermark."""
+def unique_requests(requests: DataFrame, lateness: str | None = LATENESS) -> DataFrame:
+    """Each request once, retries dropped; state is kept only within the watermark.
+
+    ``lateness=None`` sets no watermark: no request is ever dropped as late, and the
+    state of seen requests grows with their number (RocksDB keeps it on disk).
+    """
+    if lateness is None:
+        return requests.dropDuplicates(["request_id"])
     return requests.withWatermark("requested_at", lateness).dropDuplicates(["request_id", "requested_at"])
 
 
@@ -44,7 +51,7 @@ def _usable(context: str = "context"):
     return words, F.coalesce(ok, F.lit(False))
 
 
-def answers_stream(requests: DataFrame, ranked: DataFrame, lateness: str = LATENESS) -> DataFrame:
+def answers_stream(requests: DataFrame, ranked: DataFrame, lateness: str | None = LATENESS) -> DataFrame:
     """Streaming answers ``request_id, rank, w3, probability`` to unique requests.
 
     ``ranked`` is the static table of ranked continuations (``w1, w2, rank, w3,
@@ -78,7 +85,7 @@ def start_serving(
     checkpoint_dir: str,
     available_now: bool = True,
     state_partitions: int | None = None,
-    lateness: str = LATENESS,
+    lateness: str | None = LATENESS,
 ) -> StreamingQuery:
     """Starts answering requests into a Parquet table, exactly once per request.
 
@@ -96,7 +103,7 @@ def start_serving(
     return start_stream(writer, spark, state_partitions)
 
 
-def hourly_volume_stream(requests: DataFrame, lateness: str = LATENESS) -> DataFrame:
+def hourly_volume_stream(requests: DataFrame, lateness: str | None = LATENESS) -> DataFrame:
     """Streaming ``window_start, requests, usable`` per hour of ``requested_at``."""
     _, usable = _usable()
     once = unique_requests(requests, lateness)
@@ -113,7 +120,7 @@ def start_hourly_volume(
     checkpoint_dir: str,
     available_now: bool = True,
     state_partitions: int | None = None,
-    lateness: str = LATENESS,
+    lateness: str | None = LATENESS,
 ) -> StreamingQuery:
     """Starts the hourly count stream; each micro-batch upserts the hours it changed."""
     table = UpsertTable(table_dir, ["window_start"])
