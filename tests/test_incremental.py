@@ -24,3 +24,16 @@ def test_merges_add_up_and_repeats_are_skipped(spark):
     got = {(r.w1, r.w2, r.w3): (r.n3, r.shards) for r in counts.current().collect()}
     assert got == {(A, B, C): (3, 2), (B, C, A): (5, 1)}
     assert counts.merged() == {"s1": 0, "s2": 1, "s3": 2}
+
+
+def test_many_merges_compact_and_still_add_up(spark, monkeypatch):
+    from trigram_lm.plans import incremental
+
+    monkeypatch.setattr(incremental, "COMPACT_EVERY", 2)
+    rows = [(f"s{i}", 0, f"{A} {B} {C}\t1900\t{i + 1}") for i in range(5)]
+    lines = spark.createDataFrame(rows, "shard string, offset bigint, value string")
+    counts = ShardMergedCounts(spark, new_run_folder(spark, "test-merge-compact"))
+    assert len(counts.merge_all(lines, [r[0] for r in rows])) == 5
+    assert counts.table.latest_snapshot(spark) == 4
+    got = {(r.w1, r.w2, r.w3): (r.n3, r.shards) for r in counts.current().collect()}
+    assert got == {(A, B, C): (15, 5)}

@@ -5,6 +5,8 @@ only the triples the shard touches, with their new totals. A merge log records e
 merged shard with its merge number. A shard already in the log is skipped, so
 offering it again changes nothing; a merge that fails before its log entry is
 retried under the same number and writes the same rows, so it is idempotent too.
+Every ``COMPACT_EVERY`` merges the table is snapshotted, so reading it stays
+proportional to its size however many shards were merged.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from trigram_lm.plans.model import corpus_records
 from trigram_lm.streaming.upsert import UpsertTable
 
 TRIPLE = ("w1", "w2", "w3")
+COMPACT_EVERY = 20  # merges between snapshots of the count table
 
 
 class ShardMergedCounts:
@@ -64,6 +67,8 @@ class ShardMergedCounts:
         self.table.write_batch(touched, number)
         entry = self.spark.createDataFrame([(shard, number)], "shard string, merge bigint")
         entry.write.mode("append").parquet(self.log_path)
+        if number > 0 and number % COMPACT_EVERY == 0:
+            self.table.compact(self.spark, number)
         return True
 
     def merge_all(self, lines: DataFrame, shards: Iterable[str]) -> list[str]:
