@@ -59,7 +59,7 @@ def stratified_shards(
     """
     buckets = 4 * shuffle_partitions(rows.sparkSession)
     keyed = rows.withColumn("_key", F.xxhash64(F.lit(seed), source, *tie_break).bitwiseAND(F.lit(_POSITIVE)))
-    in_bucket = lambda step: F.floor(step * buckets / _STEPS).cast("int")
+    in_bucket = lambda step: F.floor(step * buckets / _STEPS).cast("int")
     ranked = _rank(keyed, [source], in_bucket(F.shiftright("_key", 43)), ["_key", *tie_break], "rank")
     # The key goes on breaking ties, so sources of equal size don't keep one order throughout.
     ranked = ranked.withColumn("_fraction", (F.col("rank") + 0.5) / F.col("rank_total"))

@@ -24,6 +24,11 @@ _SPLIT = {
     True: re.compile(f"[{_SPACE}]*[{_LETTER}]+(?=[{_SPACE}.,]|\\Z)|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+"),
     False: re.compile(f"[{_LETTER}]+(?=[{_SPACE}.,]|\\Z)|[^{_SPACE}]+"),
 }
+# A word that is one unit to the tokenizers: letters after one space at most.
+_PLAIN = re.compile(f" ?[{_LETTER}]+").fullmatch
+# Byte-level vocabularies write the bytes that aren't printable Latin-1 as the characters from U+0100 on.
+_HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SHOWN = {byte: 0x100 + i for i, byte in enumerate(_HIDDEN)}
 # Words remembered per worker before the memory is cleared: about 150 MB.
 MAX_WORDS = 600_000
 MAX_IDS = 20_000_000
@@ -50,39 +55,64 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.keeps_space = keeps_space
         self.words = _SPLIT[keeps_space].findall
         self._forget()
 
     def _forget(self) -> None:
-        self.code: dict[str, int] = {}
+        self.code = _Codes()
         self.pool = np.zeros(0, np.uint32)
         self.starts = np.zeros(0, np.int64)
         self.sizes = np.zeros(0, np.int64)
 
-    def _learn(self, words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        """The ids of each word; the merging alone will do for plain ones."""
+        found: list = [None] * len(words)
+        rest = []
+        for i, word in enumerate(words):
+            if _PLAIN(word):
+                shown = (word if self.keeps_space else word.lower()).encode().decode("latin-1").translate(_SHOWN)
+                found[i] = [token.id for token in self.tokenizer.model.tokenize(shown)]
+            else:
+                rest.append(i)
+        for i, e in zip(rest, self.tokenizer.encode_batch_fast([words[i] for i in rest], add_special_tokens=False)):
+            found[i] = e.ids
+        return found
+
+    def _learn(self) -> None:
+        found = self._encode_words(self.code.new)
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(sizes) - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
         self.pool = np.concatenate([self.pool, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))])
-        self.code.update(zip(words, range(len(self.code), len(self.code) + len(words))))
+        self.code.new = []
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in one array, and the number of ids of each text."""
-        words = [self.words(t) for t in texts]
-        flat = list(chain.from_iterable(words))
-        new = [w for w in dict.fromkeys(flat) if w not in self.code]
-        if len(self.code) + len(new) > MAX_WORDS or len(self.pool) > MAX_IDS:
+        if len(self.code) > MAX_WORDS or len(self.pool) > MAX_IDS:
             self._forget()
-            new = list(dict.fromkeys(flat))
-        if new:
-            self._learn(new)
-        codes = np.fromiter(map(self.code.__getitem__, flat), np.int64, len(flat))
+        words = [self.words(t) for t in texts]
+        counts = np.fromiter(map(len, words), np.int64, len(words))
+        codes = np.fromiter(map(self.code.__getitem__, chain.from_iterable(words)), np.int64, int(counts.sum()))
+        if self.code.new:
+            self._learn()
         sizes = self.sizes[codes]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.pool[np.arange(ends[-1]) + np.repeat(self.starts[codes] - ends[:-1], sizes)]
-        last = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
-        return ids, np.diff(ends[last], prepend=0)
+        return ids, np.diff(ends[np.cumsum(counts)], prepend=0)
+
+
+class _Codes(dict):
+    """Numbers words as they are first asked for and lists the new ones."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        code = self[word] = len(self)
+        self.new.append(word)
+        return code
 
 
 @lru_cache(maxsize=2)
