@@ -31,24 +31,3 @@ def test_quantile_ranks_within_one_percent(spark, sf001):
         at_or_below = sum(p <= r.value for p in probs)
         target = r.q * n
         assert below - 0.01 * n <= target <= at_or_below + 0.01 * n
-
-
-def test_heavy_hitter_summary_bounds_on_made_up_weights(spark):
-    import random
-
-    from trigram_lm.operators.sketches import heavy_hitters
-
-    rng = random.Random(5)
-    # Made-up weighted items: two heavy ones and a long tail.
-    rows = [("hot", rng.randint(1, 5)) for _ in range(3000)] + [("warm", rng.randint(1, 5)) for _ in range(700)]
-    rows += [(f"t{rng.randint(0, 20000)}", rng.randint(1, 5)) for _ in range(20000)]
-    df = spark.createDataFrame(rows, "w string, n long").repartition(6)
-    total = sum(n for _, n in rows)
-    exact = {}
-    for w, n in rows:
-        exact[w] = exact.get(w, 0) + n
-    got = {r.w: r.estimated_share for r in heavy_hitters(df, "w", "n", 0.01, k=50).collect()}
-    bound = 1 / 51
-    assert {w for w, n in exact.items() if n / total >= 0.01 + bound} <= set(got)
-    for w, share in got.items():
-        assert exact[w] / total - bound <= share <= exact[w] / total

@@ -1,9 +1,12 @@
 """Streams give the batch answer, across a stop and restart, with re-delivered records."""
 
+import datetime as dt
+
 from trigram_lm.operators.counts import trigram_counts
 from trigram_lm.plans.model import corpus_records, trigram_model
 from trigram_lm.session import new_run_folder
 from trigram_lm.streaming.counts import read_current_model, read_trigram_counts, start_model_refresh, start_trigram_counts
+from trigram_lm.streaming.requests import read_answers, read_hourly_volume, start_hourly_volume, start_serving
 
 A, B, C, D = "א", "ב", "ג", "ד"
 
@@ -79,21 +82,39 @@ def test_upsert_table_reads_the_same_after_compaction(spark):
     assert sorted(tuple(r) for r in table.read(spark).collect()) == [("a", 2), ("b", 5), ("c", 1)]
 
 
-def test_requests_without_watermark_keep_very_late_rows(spark):
-    import datetime as dt
+REQUESTS = "request_id bigint, requested_at timestamp, context string, k int"
+NOON = dt.datetime(2026, 1, 10, 12, 30)
 
-    from trigram_lm.streaming.requests import read_hourly_volume, start_hourly_volume
 
+def test_hourly_volume_counts_late_and_retried_requests_once(spark):
     folder = new_run_folder(spark, "test-volume")
-    schema = "request_id bigint, requested_at timestamp, context string, k int"
-    t0 = dt.datetime(2026, 1, 10, 12, 30)
-    # Made-up requests: the second file holds a request 30 days older than the first.
-    spark.createDataFrame([(1, t0, "א ב", 5), (1, t0, "א ב", 5), (2, t0, "x", None)], schema).coalesce(1).write.parquet(
-        f"{folder}/stage/one"
-    )
-    start_hourly_volume(spark, f"{folder}/stage/*", f"{folder}/hourly", f"{folder}/ck", lateness=None).awaitTermination()
-    late = t0 - dt.timedelta(days=30)
-    spark.createDataFrame([(3, late, "א ב", 1)], schema).coalesce(1).write.parquet(f"{folder}/stage/two")
-    start_hourly_volume(spark, f"{folder}/stage/*", f"{folder}/hourly", f"{folder}/ck", lateness=None).awaitTermination()
+    late = NOON - dt.timedelta(days=90)
+    # Made-up requests: the second file repeats one of the first and holds one 90 days older.
+    waves = [[(1, NOON, "א ב", 5), (1, NOON, "א ב", 5), (2, NOON, "x", None)], [(1, NOON, "א ב", 5), (3, late, "א ב", 1)]]
+    for i, rows in enumerate(waves):
+        spark.createDataFrame(rows, REQUESTS).coalesce(1).write.parquet(f"{folder}/stage/{i}")
+        start_hourly_volume(spark, f"{folder}/stage/*", f"{folder}/hourly", f"{folder}/ck").awaitTermination()
     got = sorted((r.window_start, r.requests, r.usable) for r in read_hourly_volume(spark, f"{folder}/hourly").collect())
-    assert got == [(late.replace(minute=0), 1, 1), (t0.replace(minute=0), 2, 1)]
+    assert got == [(late.replace(minute=0), 1, 1), (NOON.replace(minute=0), 2, 1)]
+
+
+def test_late_and_retried_requests_are_answered_once(spark):
+    folder = new_run_folder(spark, "test-serve")
+    ranked = spark.createDataFrame([(A, B, 1, C, 0.5), (A, B, 2, D, 0.25)], "w1 string, w2 string, rank bigint, w3 string, probability double")
+    late = NOON - dt.timedelta(days=90)
+    waves = [[(1, NOON, f"{A} {B}", None), (2, NOON, f" {A}\t{B}", 1)], [(1, NOON, f"{A} {B}", None), (3, late, f"{A} {B}", 1), (4, late, "x y", 1)]]
+    for i, rows in enumerate(waves):
+        spark.createDataFrame(rows, REQUESTS).coalesce(1).write.parquet(f"{folder}/stage/{i}")
+        start_serving(spark, f"{folder}/stage/*", ranked, f"{folder}/answers", f"{folder}/ck").awaitTermination()
+    got = sorted(tuple(r) for r in read_answers(spark, f"{folder}/answers").collect())
+    assert got == [(1, 1, C, 0.5), (1, 2, D, 0.25), (2, 1, C, 0.5), (3, 1, C, 0.5)]
+
+
+def test_a_backlog_of_files_takes_few_batches(spark):
+    folder = new_run_folder(spark, "test-backlog")
+    rows = [("s", i, f"{A} {B} {C}\t1900\t1") for i in range(30)]
+    spark.createDataFrame(rows, SCHEMA).repartition(30, "offset").write.option("maxRecordsPerFile", 1).parquet(f"{folder}/stage")
+    query = start_trigram_counts(spark, f"{folder}/stage", f"{folder}/counts", f"{folder}/ck")
+    query.awaitTermination()
+    assert len([p for p in query.recentProgress if p.numInputRows]) == 1
+    assert [r.n3 for r in read_trigram_counts(spark, f"{folder}/counts").collect()] == [30]

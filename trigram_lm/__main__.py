@@ -1,7 +1,8 @@
-"""Command line: run one job over a data folder and write its result as Parquet.
+"""Command line: run one job over a data folder, or build a model straight from corpus files.
 
     python -m trigram_lm list
     python -m trigram_lm run build_model_from_sequence_records /data/corpus /data/out/model
+    python -m trigram_lm model sequence "/data/3gram/*.seq" /data/out/model
 """
 
 from __future__ import annotations
@@ -9,8 +10,19 @@ from __future__ import annotations
 import argparse
 import sys
 
+from trigram_lm.functions.text import HEBREW
+from trigram_lm.operators.features import MODES
 from trigram_lm.plans.catalog import jobs
+from trigram_lm.plans.model import trigram_model
 from trigram_lm.session import build_session
+from trigram_lm.sources.sequence import read_ngram_sequencefile
+from trigram_lm.sources.text import read_ngram_text
+
+READERS = {
+    "sequence": read_ngram_sequencefile,
+    "text": read_ngram_text,
+    "parquet": lambda spark, path: spark.read.parquet(path),
+}
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -21,9 +33,21 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("data_dir", help="folder holding the tables as <name>.parquet")
     run.add_argument("output", help="where to write the result (Parquet)")
-    run.add_argument("--master", default=None, help="Spark master, when not set by spark-submit")
+    model = sub.add_parser("model", help="build a model from corpus files")
+    model.add_argument("format", choices=sorted(READERS))
+    model.add_argument("input", help="file, folder or glob of n-gram records")
+    model.add_argument("output", help="where to write the count stages and the sorted text export (model_text)")
+    model.add_argument("--alphabet", default=HEBREW, help="characters a word may have, as in a regex character class")
+    model.add_argument("--mode", default="prefix", choices=MODES)
+    for command in (run, model):
+        command.add_argument("--master", default=None, help="Spark master, when not set by spark-submit")
     args = parser.parse_args(argv)
 
+    if args.command == "model":
+        spark = build_session(args.master)
+        trigram_model(spark, READERS[args.format](spark, args.input), args.alphabet, args.mode, folder=args.output)
+        return 0
+
     catalog = jobs()
     if args.command == "list":
         print("\n".join(sorted(catalog)))

@@ -1,39 +1 @@
 """Column expressions shared by the operators."""
-
-from trigram_lm.functions.scoring import interpolated_probability, safe_ratio, smoothing_weight
-from trigram_lm.functions.text import (
-    HEBREW,
-    LATIN,
-    UNICODE_LETTERS,
-    context_words,
-    in_alphabet,
-    ngram_field,
-    ngram_tokens,
-    parse_count,
-    parse_year,
-    record_field,
-    running_text_tokens,
-    strip_carriage_return,
-    trigram_pattern,
-    word_pattern,
-)
-
-__all__ = [
-    "HEBREW",
-    "LATIN",
-    "UNICODE_LETTERS",
-    "context_words",
-    "in_alphabet",
-    "interpolated_probability",
-    "ngram_field",
-    "ngram_tokens",
-    "parse_count",
-    "parse_year",
-    "record_field",
-    "running_text_tokens",
-    "safe_ratio",
-    "smoothing_weight",
-    "strip_carriage_return",
-    "trigram_pattern",
-    "word_pattern",
-]

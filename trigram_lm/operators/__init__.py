@@ -1,98 +1 @@
 """DataFrame-to-DataFrame operators of the trigram model pipeline."""
-
-from trigram_lm.operators.analysis import (
-    approx_distinct_triples,
-    approx_probability_quantiles,
-    audit_model_export,
-    context_entropy,
-    context_probability_mass,
-    invariant_violations,
-    lookup_miss_counts,
-    model_comparison,
-    record_funnel,
-    top_share_words,
-)
-from trigram_lm.operators.counts import (
-    bigram_prefix_counts,
-    corpus_total,
-    counts_by_year,
-    positional_counts,
-    prefix_count_rollup,
-    trigram_counts,
-    trigram_counts_by_decade,
-    unigram_prefix_counts,
-    vocabulary_counts,
-)
-from trigram_lm.operators.features import (
-    attach_context_count,
-    attach_corpus_total,
-    attach_counts_asof,
-    attach_last_pair_count,
-    attach_last_word_count,
-    attach_middle_word_count,
-    carry_lookup,
-    trigram_features,
-)
-from trigram_lm.operators.ranking import (
-    best_continuation,
-    number_in_order,
-    rank_within_context,
-    sort_by_context,
-    top_continuations,
-)
-from trigram_lm.operators.records import (
-    classify_records,
-    filter_alphabet,
-    filter_trigram_arity,
-    parse_ngram_records,
-    text_to_trigram_records,
-    text_windows,
-    valid_trigram_records,
-)
-from trigram_lm.operators.scoring import interpolation_weights, trigram_probability
-from trigram_lm.operators.sketches import heavy_hitters
-
-__all__ = [
-    "approx_distinct_triples",
-    "approx_probability_quantiles",
-    "audit_model_export",
-    "context_entropy",
-    "context_probability_mass",
-    "heavy_hitters",
-    "invariant_violations",
-    "lookup_miss_counts",
-    "model_comparison",
-    "record_funnel",
-    "top_share_words",
-    "attach_context_count",
-    "attach_corpus_total",
-    "attach_counts_asof",
-    "attach_last_pair_count",
-    "attach_last_word_count",
-    "attach_middle_word_count",
-    "best_continuation",
-    "bigram_prefix_counts",
-    "carry_lookup",
-    "classify_records",
-    "corpus_total",
-    "counts_by_year",
-    "filter_alphabet",
-    "filter_trigram_arity",
-    "interpolation_weights",
-    "number_in_order",
-    "parse_ngram_records",
-    "positional_counts",
-    "prefix_count_rollup",
-    "rank_within_context",
-    "sort_by_context",
-    "text_to_trigram_records",
-    "text_windows",
-    "top_continuations",
-    "trigram_counts",
-    "trigram_counts_by_decade",
-    "trigram_features",
-    "trigram_probability",
-    "unigram_prefix_counts",
-    "valid_trigram_records",
-    "vocabulary_counts",
-]

@@ -83,10 +83,11 @@ def attach_corpus_total(df: DataFrame, total: DataFrame, by: Sequence[str] = ())
     """Adds ``c0``, the corpus total (per ``by`` group when given).
 
     Without groups the one-row total is a scalar subquery: Spark computes it once and
-    inlines the value, with no join.
+    inlines the value, with no join. Group totals go to every task, so groups must be
+    few (centuries, languages), and no row is shuffled by its group.
     """
     if by:
-        return _lookup(df, total, {}, "c0", "c0", by)
+        return _lookup(df, F.broadcast(total), {}, "c0", "c0", by)
     return df.withColumn("c0", total.select(F.col("c0").cast("bigint")).scalar())
 
 
@@ -147,42 +148,48 @@ def attach_counts_asof(
 ) -> DataFrame:
     """Adds ``n2, c1, n1`` with the carry rule: a missing key takes the nearest preceding key's count.
 
-    Pairs order by first word, then second word; words by code points. Pairs and
-    words go through one as-of lookup, grouped by kind (a word is the pair
-    ``(word, "")``, which orders exactly as the word does).
+    Pairs order by first word, then second word; words by code points. Only keys that a
+    plain lookup misses go on to the as-of lookup, pairs and words together, grouped by
+    kind (a word is the pair ``(word, "")``, which orders exactly as the word does).
     """
+    plain = attach_last_pair_count(trigrams, bigrams, hit="_pair")
+    plain = attach_middle_word_count(plain, unigrams, hit="_middle")
+    plain = materialize(attach_last_word_count(plain, unigrams, hit="_last"), "plain-lookups")
     kind = F.lit(PAIR).alias("kind")
     word_kind = F.lit(WORD).alias("kind")
     empty = F.lit("").alias("b")
     probes = (
-        trigrams.select(kind, F.col("w2").alias("a"), F.col("w3").alias("b"))
-        .unionByName(trigrams.select(word_kind, F.col("w2").alias("a"), empty))
-        .unionByName(trigrams.select(word_kind, F.col("w3").alias("a"), empty))
+        plain.where(~F.col("_pair")).select(kind, F.col("w2").alias("a"), F.col("w3").alias("b"))
+        .unionByName(plain.where(~F.col("_middle")).select(word_kind, F.col("w2").alias("a"), empty))
+        .unionByName(plain.where(~F.col("_last")).select(word_kind, F.col("w3").alias("a"), empty))
         .distinct()
     )
     table = bigrams.select(kind, "a", "b", "n").unionByName(unigrams.select(word_kind, "a", empty, "n"))
-    filled = carry_lookup(probes, table, ["a", "b"], "n", buckets, by=["kind"])
+    filled = materialize(carry_lookup(probes, table, ["a", "b"], "n", buckets, by=["kind"]), "carried-counts")
     pairs = filled.where(F.col("kind") == PAIR)
     words = filled.where(F.col("kind") == WORD)
-    out = _lookup(trigrams, pairs, {"w2": "a", "w3": "b"}, "n", "n2", ())
-    out = _lookup(out, words, {"w2": "a"}, "n", "c1", ())
-    return _lookup(out, words, {"w3": "a"}, "n", "n1", ())
+    # A key is either found or carried; the other count is 0.
+    out = _lookup(plain, pairs, {"w2": "a", "w3": "b"}, "n", "_n2", ())
+    out = _lookup(out, words, {"w2": "a"}, "n", "_c1", ())
+    out = _lookup(out, words, {"w3": "a"}, "n", "_n1", ())
+    sums = [(F.col(c) + F.col(f"_{c}")).alias(c) for c in ("n2", "c1", "n1")]
+    return out.select(*trigrams.columns, *sums)
 
 
-def features_for_windows(windows: DataFrame, trigrams: DataFrame) -> DataFrame:
-    """Prefix-mode counts for arbitrary ``(w1, w2, w3)`` rows, seen in ``trigrams`` or not.
+def features_for_windows(windows: DataFrame, trigrams: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Prefix-mode counts for arbitrary ``(*by, w1, w2, w3)`` rows, seen in ``trigrams`` or not.
 
     Adds ``n3, c2, n2, c1, n1, c0``; every lookup that misses gives 0, so the smoothed
     score of an unseen triple still blends its pair and word evidence.
     """
-    bigrams = bigram_prefix_counts(trigrams)
-    unigrams = unigram_prefix_counts(trigrams)
-    out = _lookup(windows, trigrams, {"w1": "w1", "w2": "w2", "w3": "w3"}, "n3", "n3", ())
-    out = _lookup(out, bigrams, {"w1": "a", "w2": "b"}, "n", "c2", ())
-    out = attach_last_pair_count(out, bigrams)
-    out = attach_middle_word_count(out, unigrams)
-    out = attach_last_word_count(out, unigrams)
-    return attach_corpus_total(out, corpus_total(trigrams))
+    bigrams = bigram_prefix_counts(trigrams, by)
+    unigrams = unigram_prefix_counts(trigrams, by)
+    out = _lookup(windows, trigrams, {"w1": "w1", "w2": "w2", "w3": "w3"}, "n3", "n3", by)
+    out = _lookup(out, bigrams, {"w1": "a", "w2": "b"}, "n", "c2", by)
+    out = attach_last_pair_count(out, bigrams, by)
+    out = attach_middle_word_count(out, unigrams, by)
+    out = attach_last_word_count(out, unigrams, by)
+    return attach_corpus_total(out, corpus_total(trigrams, by), by)
 
 
 def _positional(trigrams: DataFrame, by: Sequence[str]) -> DataFrame:

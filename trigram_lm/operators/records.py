@@ -139,34 +139,6 @@ def valid_trigram_records(
     )
 
 
-SPREAD_LIMIT_BYTES = 8 << 30  # never shuffle more than this only to spread a small scan
-
-_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
-
-
-def _bytes(setting: str) -> int:
-    number = setting.strip().lower().rstrip("ib")
-    digits = number.rstrip("kmg")
-    return int(digits) * _UNITS[number[len(digits):]]
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robins ``df`` over the cluster's cores when its scan has fewer partitions
-    than cores and is bounded small.
-
-    A table held in one or a few files (a Parquet file with one row group is read by
-    one task however it is split) would otherwise be tokenised by a few tasks. The
-    scan's partitions times ``spark.sql.files.maxPartitionBytes`` bounds its size; a
-    table that may be larger than 8 GiB is left alone, so this shuffle never grows
-    with the data.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    parts = df.rdd.getNumPartitions()
-    bound = parts * _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
-    return df.repartition(cores) if parts < cores and bound <= SPREAD_LIMIT_BYTES else df
-
-
 def text_windows(
     docs: DataFrame, id_col: str, text_col: str, carry: Sequence[str] = (), alphabet: str | None = None
 ) -> DataFrame:
@@ -179,9 +151,7 @@ def text_windows(
     code is faster than testing each token once with an interpreted array lambda.)
     """
     tokens = running_text_tokens(text_col)
-    with_tokens = spread_small_input(docs.select(id_col, *carry, text_col)).select(
-        id_col, *carry, tokens.alias("_tokens")
-    )
+    with_tokens = docs.select(id_col, *carry, tokens.alias("_tokens"))
     n = F.greatest(F.size("_tokens") - F.lit(2), F.lit(0))
     parts = [
         F.slice("_tokens", F.lit(1), n).alias("w1"),

@@ -37,7 +37,7 @@ from trigram_lm.operators.features import (
     attach_middle_word_count as middle_word_count_of,
     trigram_features as features_of,
 )
-from trigram_lm.operators.ranking import rank_within_context, top_continuations as top_of
+from trigram_lm.operators.ranking import sort_by_context as sorted_by_context, top_continuations as top_of
 from trigram_lm.operators.records import (
     classify_records,
     filter_alphabet as alphabet_filter,
@@ -46,10 +46,9 @@ from trigram_lm.operators.records import (
     valid_trigram_records,
 )
 from trigram_lm.operators.scoring import interpolation_weights as weights_of
-from trigram_lm.operators.sketches import heavy_hitters
 from trigram_lm.operators.scoring import trigram_probability as probability_of
 from trigram_lm.plans.incremental import ShardMergedCounts, shard_names
-from trigram_lm.plans.model import ModelBuild, build_model, corpus_records, resume_model, saved_counts, score
+from trigram_lm.plans.model import ModelBuild, build_model, corpus_records, resume_from_pair_counts, resume_model, saved_counts, score
 from trigram_lm.session import new_run_folder
 from trigram_lm.sources.model_text import read_model_text
 from trigram_lm.sources.sequence import dedupe_sequence_records as dedupe
@@ -70,6 +69,7 @@ __all__ = [
     "build_model_carry_mode",
     "build_model_from_sequence_records",
     "build_model_per_century",
+    "century_trigrams",
     "century_word_shift",
     "build_model_positional_mode",
     "carry_vs_prefix_diff",
@@ -92,6 +92,7 @@ __all__ = [
     "positional_counts",
     "prefix_count_rollup",
     "quarantine_rejected_records",
+    "resume_model_from_intermediate_stage",
     "resume_model_from_saved_stage",
     "sort_by_context",
     "top_continuations",
@@ -171,6 +172,20 @@ def resume_model_from_saved_stage(spark: SparkSession, data_dir: str, folder: st
     return resume_model(spark, stopped.stage_path, folder=f"{folder}/second_run").model
 
 
+def resume_model_from_intermediate_stage(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """A build stopped after its second counting step, then resumed from that step's output.
+
+    The first run saves each triple's own, context, last-pair and middle-word counts. The
+    second reads only that stage, adds what is missing, scores it and writes the sorted export.
+    """
+    folder = folder or new_run_folder(spark, "resume")
+    trigrams, bigrams, unigrams = _counts_with(saved_corpus_trigrams(spark, data_dir))
+    counted = last_pair_count_of(context_count_of(trigrams, bigrams), bigrams)
+    stage = f"{folder}/first_run/pair_counts"
+    persist_stage(middle_word_count_of(counted, unigrams), stage)
+    return resume_from_pair_counts(spark, stage, folder=f"{folder}/second_run").model
+
+
 def persist_and_reload_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The per-triple count stage saved as a table and read back unchanged."""
     folder = folder or new_run_folder(spark, "counts")
@@ -184,16 +199,19 @@ def export_model_text(spark: SparkSession, data_dir: str, folder: str | None = N
     return read_model_text(spark, build.export_path).select("position", "line")
 
 
+def century_trigrams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``century, w1, w2, w3, n3`` over the valid records with a year."""
+    dated = valid_records(spark, data_dir).where(F.col("year").isNotNull())
+    return trigram_counts_of(dated.withColumn("century", (F.floor(F.col("year") / 100) * 100).cast("int")), by=("century",))
+
+
 def build_model_per_century(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Separate models per century of publication: ``century, w1, w2, w3, probability``.
 
     Records without a year are left out. One plan builds all centuries: every count
     is grouped by century as well.
     """
-    dated = valid_records(spark, data_dir).where(F.col("year").isNotNull())
-    dated = dated.withColumn("century", (F.floor(F.col("year") / 100) * 100).cast("int"))
-    trigrams = trigram_counts_of(dated, by=("century",))
-    build = build_model(spark, trigrams, by=("century",), export=False, folder=folder)
+    build = build_model(spark, century_trigrams(spark, data_dir), by=("century",), export=False, folder=folder)
     return build.model
 
 
@@ -212,14 +230,14 @@ def century_word_shift(spark: SparkSession, data_dir: str) -> DataFrame:
         dated.groupBy("century", F.col("w1").alias("word")).agg(F.sum("match_count").cast("bigint").alias("n")),
         "century_words",
     )
-    totals = words.groupBy("century").agg(F.sum("n").alias("total"))
+    totals = F.broadcast(words.groupBy("century").agg(F.sum("n").alias("total")))  # a row per century
     shares = words.join(totals, "century").select(
         "century", "word", "n", F.try_divide(F.col("n"), F.col("total")).alias("share")
     )
     before = shares.select(
         (F.col("century") + 100).alias("century"), "word", F.col("share").alias("share_before")
     )
-    had_century = totals.select((F.col("century") + 100).alias("century"), F.lit(True).alias("_earlier"))
+    had_century = F.broadcast(totals).select((F.col("century") + 100).alias("century"), F.lit(True).alias("_earlier"))
     joined = shares.join(before, ["century", "word"], "left").join(had_century, "century", "left")
     change = F.when(
         F.col("_earlier"), F.col("share") - F.coalesce(F.col("share_before"), F.lit(0.0))
@@ -318,6 +336,11 @@ def corpus_funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- counts
 
 
+def _as_counts(records: DataFrame) -> DataFrame:
+    """Single records in the shape of a count table, for sums that need no triple totals first."""
+    return records.select("w1", "w2", "w3", F.col("match_count").alias("n3"))
+
+
 def trigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``w1, w2, w3, n3``: each valid triple's counts summed across years, shards and records."""
     return corpus_trigrams(spark, data_dir)
@@ -325,17 +348,17 @@ def trigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bigram_prefix_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``a, b, n``: how often each pair starts a valid triple."""
-    return bigram_prefix_counts(corpus_trigrams(spark, data_dir))
+    return bigram_prefix_counts(_as_counts(valid_records(spark, data_dir)))
 
 
 def unigram_prefix_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``a, n``: how often each word starts a valid triple."""
-    return unigram_prefix_counts(corpus_trigrams(spark, data_dir))
+    return unigram_prefix_counts(_as_counts(valid_records(spark, data_dir)))
 
 
 def corpus_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """``c0``: the total count of valid triple occurrences, one row."""
-    return total_of(corpus_trigrams(spark, data_dir))
+    return total_of(_as_counts(valid_records(spark, data_dir)))
 
 
 def prefix_count_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -465,9 +488,9 @@ def model_invariant_check(spark: SparkSession, data_dir: str, folder: str | None
 
 
 def sort_by_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``w1, w2, w3, probability, position``: each triple's 1-based place in its context."""
-    model = corpus_model(spark, data_dir).model
-    return rank_within_context(model)
+    """``w1, w2, w3, probability, position``: the model in context order, each triple with its
+    1-based place in its context."""
+    return sorted_by_context(corpus_model(spark, data_dir).model)
 
 
 def top_continuations(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -500,12 +523,11 @@ def approx_probability_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_heavy_first_words(spark: SparkSession, data_dir: str, report_share: float = 0.015) -> DataFrame:
-    """``word, estimated_share``: first words carrying a large share of occurrences.
+    """``word, estimated_share``: first words with at least ``report_share`` of all occurrences.
 
-    One pass over the valid records keeps a bounded heavy-hitter summary per task
-    (at most 1000 counters, estimates low by at most 0.1% of the total) and merges the
-    summaries in one small shuffle; words whose estimated share reaches
-    ``report_share`` are reported.
+    The sums are exact. They combine in the map tasks, so a heavy word costs one row per task.
     """
-    records = valid_records(spark, data_dir)
-    return heavy_hitters(records, "w1", "match_count", report_share).withColumnRenamed("w1", "word")
+    words = materialize(unigram_prefix_counts(_as_counts(valid_records(spark, data_dir))), "first-words")
+    total = words.agg(F.sum("n").alias("n"))
+    share = F.try_divide(F.col("n"), total.scalar())
+    return words.select(F.col("a").alias("word"), share.alias("estimated_share")).where(F.col("estimated_share") >= report_share)

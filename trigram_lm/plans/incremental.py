@@ -1,16 +1,14 @@
 """Keeping a trigram count table current as corpus shards arrive, one shard at a time.
 
-The table (``w1, w2, w3, n3, shards``) is an upsert table: merging a shard writes
-only the triples the shard touches, with their new totals. A merge log records each
-merged shard with its merge number. A shard already in the log is skipped, so
-offering it again changes nothing; a merge that fails before its log entry is
-retried under the same number and writes the same rows, so it is idempotent too.
-Every ``COMPACT_EVERY`` merges the table is snapshotted, so reading it stays
-proportional to its size however many shards were merged.
+A merge saves the shard's own counts in a new folder and then logs the shard with that
+folder. Only logged folders are ever read, so a merge that stops before its log entry
+leaves nothing behind in the counts and can simply be run again. A shard already in the
+log is skipped. Nothing is overwritten, and no merge reads what others wrote.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
@@ -20,10 +18,8 @@ from pyspark.sql import functions as F
 from trigram_lm.functions.text import HEBREW
 from trigram_lm.operators.counts import trigram_counts
 from trigram_lm.plans.model import corpus_records
-from trigram_lm.streaming.upsert import UpsertTable
 
 TRIPLE = ("w1", "w2", "w3")
-COMPACT_EVERY = 20  # merges between snapshots of the count table
 
 
 class ShardMergedCounts:
@@ -31,49 +27,55 @@ class ShardMergedCounts:
 
     def __init__(self, spark: SparkSession, folder: str, alphabet: str = HEBREW):
         self.spark = spark
-        self.table = UpsertTable(f"{folder.rstrip('/')}/counts", TRIPLE)
-        self.log_path = f"{folder.rstrip('/')}/merged_shards"
+        self.folder = folder.rstrip("/")
+        self.log_path = f"{self.folder}/merged_shards"
         self.alphabet = alphabet
 
-    def merged(self) -> dict[str, int]:
-        """Merged shard names with their merge numbers (one small row per shard)."""
+    def merged(self) -> dict[str, str]:
+        """Merged shard names with the folders of their counts (one small row per shard)."""
         try:
             rows = self.spark.read.parquet(self.log_path).collect()
         except AnalysisException:
             return {}  # no shard merged yet: the log does not exist
-        return {r["shard"]: r["merge"] for r in rows}
+        return {r["shard"]: r["counts"] for r in rows}
 
     def current(self) -> DataFrame:
         """The current counts ``w1, w2, w3, n3, shards``."""
-        if not self.merged():
-            schema = "w1 string, w2 string, w3 string, n3 bigint, shards bigint"
-            return self.spark.createDataFrame([], schema)
-        return self.table.read(self.spark)
-
-    def merge(self, lines: DataFrame, shard: str) -> bool:
-        """Merges one shard's records of ``lines``; returns False when it was merged before."""
-        done = self.merged()
-        if shard in done:
-            return False
-        number = max(done.values(), default=-1) + 1
-        records = corpus_records(lines.where(F.col("shard") == shard), self.alphabet)
-        arrived = trigram_counts(records).withColumnRenamed("n3", "added")
-        before = self.current().select(*TRIPLE, F.col("n3").alias("had"), F.col("shards").alias("had_shards"))
-        touched = arrived.join(before, list(TRIPLE), "left").select(
-            *TRIPLE,
-            (F.coalesce(F.col("had"), F.lit(0)) + F.col("added")).cast("bigint").alias("n3"),
-            (F.coalesce(F.col("had_shards"), F.lit(0)) + F.lit(1)).cast("bigint").alias("shards"),
+        folders = [f"{self.folder}/{counts}" for counts in self.merged().values()]
+        schema = "w1 string, w2 string, w3 string, n3 bigint"
+        rows = self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+        return rows.groupBy(*TRIPLE).agg(
+            F.sum("n3").cast("bigint").alias("n3"), F.count(F.lit(1)).cast("bigint").alias("shards")
         )
-        self.table.write_batch(touched, number)
-        entry = self.spark.createDataFrame([(shard, number)], "shard string, merge bigint")
-        entry.write.mode("append").parquet(self.log_path)
-        if number > 0 and number % COMPACT_EVERY == 0:
-            self.table.compact(self.spark, number)
-        return True
+
+    def save_counts(self, counts: DataFrame) -> str:
+        """Writes one shard's ``w1, w2, w3, n3`` to a new folder; they count once :meth:`log` names it."""
+        name = f"counts/{uuid.uuid4().hex}"
+        counts.select(*TRIPLE, "n3").write.mode("errorifexists").parquet(f"{self.folder}/{name}")
+        return name
+
+    def log(self, shard: str, counts: str) -> None:
+        """Makes the saved counts of a shard part of the table."""
+        entry = self.spark.createDataFrame([(shard, counts)], "shard string, counts string")
+        entry.coalesce(1).write.mode("append").parquet(self.log_path)
 
     def merge_all(self, lines: DataFrame, shards: Iterable[str]) -> list[str]:
-        """Merges the given shards in name order; returns those merged now."""
-        return [s for s in sorted(shards) if self.merge(lines, s)]
+        """Merges the given shards of ``lines`` in name order; returns those merged now.
+
+        The lines are read once, however many shards they hold.
+        """
+        done = self.merged()
+        new = [s for s in sorted(shards) if s not in done]
+        if not new:
+            return []
+        records = corpus_records(lines.where(F.col("shard").isin(new)), self.alphabet)
+        staged = f"{self.folder}/staged/{uuid.uuid4().hex}"
+        counts = trigram_counts(records, by=("shard",)).withColumn("part", F.col("shard"))
+        counts.write.partitionBy("part").parquet(staged)
+        for shard in new:
+            rows = self.spark.read.schema("w1 string, w2 string, w3 string, n3 bigint, shard string, part string").parquet(staged)
+            self.log(shard, self.save_counts(rows.where(F.col("part") == shard)))
+        return new
 
 
 def shard_names(lines: DataFrame) -> list[str]:

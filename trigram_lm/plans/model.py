@@ -15,13 +15,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from trigram_lm.functions.text import HEBREW
-from trigram_lm.operators.counts import trigram_counts
-from trigram_lm.operators.features import trigram_features
+from trigram_lm.operators.counts import corpus_total, trigram_counts, unigram_prefix_counts
+from trigram_lm.operators.features import attach_corpus_total, attach_last_word_count, trigram_features
 from trigram_lm.operators.records import valid_trigram_records
 from trigram_lm.operators.scoring import trigram_probability
 from trigram_lm.session import new_run_folder
 from trigram_lm.sources.model_text import write_model_text
-from trigram_lm.sources.sequence import dedupe_sequence_records
 from trigram_lm.sources.stages import load_stage, persist_stage
 
 MODEL_COLUMNS = ("w1", "w2", "w3", "probability")
@@ -39,14 +38,16 @@ class ModelBuild:
 
 
 def corpus_records(lines: DataFrame, alphabet: str = HEBREW, on_bad_count: str = "drop") -> DataFrame:
-    """Valid records of a raw ``shard, offset, value`` table, each record counted once.
+    """Valid records of a raw corpus, each record counted once.
 
-    Copies of a record collapse first, in the shuffle on ``(shard, offset)`` (no key
-    can be hot: only copies share one). Parsing and validation then run after that
-    shuffle, spread over all its tasks, however few files the table arrived in.
+    ``lines`` holds ``value`` and, where records may be delivered twice, their ``shard`` and
+    ``offset``; records read from files without such a key all count. Records are parsed
+    and rejected in the scan, and only the typed columns of valid ones are shuffled for
+    the copies to collapse.
     """
-    once = dedupe_sequence_records(lines.select("shard", "offset", "value"))
-    return valid_trigram_records(once, alphabet, keep=("shard", "offset"), on_bad_count=on_bad_count)
+    key = tuple(c for c in ("shard", "offset") if c in lines.columns)
+    valid = valid_trigram_records(lines, alphabet, keep=key, on_bad_count=on_bad_count)
+    return valid.distinct() if len(key) == 2 else valid
 
 
 def score(features: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -88,6 +89,24 @@ def build_model(
     return ModelBuild(folder, stage_path, features, model, export_path)
 
 
+def resume_from_pair_counts(spark: SparkSession, stage_path: str, folder: str | None = None, export: bool = True) -> ModelBuild:
+    """Finishes a build stopped after the pair and middle-word counts, reading nothing else.
+
+    The stage holds ``w1, w2, w3, n3, c2, n2, c1`` per triple. The last word's count and the
+    corpus total are summed from it.
+    """
+    folder = folder or new_run_folder(spark, "resume")
+    stage = load_stage(spark, stage_path)
+    counted = attach_last_word_count(stage, unigram_prefix_counts(stage))
+    features = persist_stage(attach_corpus_total(counted, corpus_total(stage)), f"{folder}/features")
+    model = score(features)
+    export_path = None
+    if export:
+        export_path = f"{folder}/model_text"
+        write_model_text(model, export_path)
+    return ModelBuild(folder, stage_path, features, model, export_path)
+
+
 def resume_model(spark: SparkSession, stage_path: str, folder: str | None = None, export: bool = True) -> ModelBuild:
     """Finishes a stopped build from its saved count stage, reading nothing else."""
     folder = folder or new_run_folder(spark, "resume")
@@ -108,7 +127,7 @@ def trigram_model(
     folder: str | None = None,
     export: bool = True,
 ) -> ModelBuild:
-    """Raw corpus records (``shard, offset, value``) to the sorted model in one call."""
+    """Raw corpus records to the sorted model in one call; see :func:`corpus_records` for ``lines``."""
     return build_model(spark, trigram_counts(corpus_records(lines, alphabet)), mode=mode, folder=folder, export=export)
 
 

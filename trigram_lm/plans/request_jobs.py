@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trigram_lm.functions.scoring import interpolated_probability
 from trigram_lm.functions.text import context_words
-from trigram_lm.operators.ranking import best_continuation, rank_within_context, top_continuations
-from trigram_lm.plans.corpus_jobs import corpus_model
+from trigram_lm.operators.counts import bigram_prefix_counts, corpus_total, unigram_prefix_counts
+from trigram_lm.operators.ranking import best_continuation, number_in_order, rank_within_context
+from trigram_lm.plans.corpus_jobs import corpus_model, saved_corpus_trigrams
 from trigram_lm.sources.stages import materialize
 from trigram_lm.sources.tables import read_context_requests
 
@@ -46,37 +48,31 @@ def normalised_requests(requests: DataFrame) -> DataFrame:
 
 
 def ranked_continuations(model: DataFrame, requests: DataFrame) -> DataFrame:
-    """Continuations of the requested contexts with their 1-based rank: ``w1, w2, rank, w3, probability``.
-
-    Only ranks up to the largest ``k`` asked for are needed. When that is at most
-    Spark's per-group limit threshold, ``row_number() <= k`` keeps at most k rows per
-    context in each map task before the shuffle. Larger asks take the full ranks,
-    which never gather a context in one task.
-    """
+    """All continuations of the requested contexts with their 1-based rank: ``w1, w2, rank, w3, probability``."""
     wanted = model.join(requests.select("w1", "w2").distinct(), ["w1", "w2"], "left_semi")
-    largest = requests.agg(F.max("k")).first()[0]
-    if largest is None or largest < 1:
-        return top_continuations(wanted, 1).limit(0)
-    threshold = int(model.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
-    if largest <= threshold:
-        return top_continuations(wanted, int(largest))
     return rank_within_context(wanted.select("w1", "w2", "w3", "probability"), "rank")
 
 
-def answer_requests(requests: DataFrame, ranked: DataFrame) -> DataFrame:
+def context_sizes(ranked: DataFrame) -> DataFrame:
+    """``w1, w2, continuations``: how many ranks each context has."""
+    return ranked.groupBy("w1", "w2").agg(F.max("rank").alias("continuations"))
+
+
+def answer_requests(requests: DataFrame, ranked: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """``request_id, rank, w3, probability``: ranks 1..k of each request's context.
 
     Each request expands to one slot per rank it can receive (at most its context's
     number of continuations), and the slots equi-join the ranked continuations on
     ``(w1, w2, rank)``, so no request is paired with more rows than it returns.
+    ``sizes`` may be passed in when it was saved before.
     """
-    sizes = ranked.groupBy("w1", "w2").agg(F.max("rank").alias("_n"))
+    sizes = context_sizes(ranked) if sizes is None else sizes
     wanted = requests.where(F.col("k") >= 1)
     slots = wanted.join(sizes, ["w1", "w2"]).select(
         "request_id",
         "w1",
         "w2",
-        F.explode(F.sequence(F.lit(1).cast("bigint"), F.least(F.col("k").cast("bigint"), F.col("_n")))).alias("rank"),
+        F.explode(F.sequence(F.lit(1).cast("bigint"), F.least(F.col("k").cast("bigint"), F.col("continuations")))).alias("rank"),
     )
     return slots.join(ranked, ["w1", "w2", "rank"]).select(
         "request_id", F.col("rank").cast("bigint").alias("rank"), "w3", "probability"
@@ -90,6 +86,49 @@ def answer_context_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_requests(requests, ranked_continuations(model, requests))
 
 
+def unseen_continuations(asked: DataFrame, trigrams: DataFrame) -> DataFrame:
+    """Next words for contexts without any: ``w2, rank, w3, probability`` per asked ``w2, k``.
+
+    A word scores as the last of an unseen triple. Words that have followed ``w2`` are scored
+    one by one. All others differ only in how often they start a triple, so of those the
+    ``k`` commonest will do; they are among the first ``k`` + (followers of ``w2``) in the
+    corpus's one list of words by count.
+    """
+    bigrams, unigrams = bigram_prefix_counts(trigrams), unigram_prefix_counts(trigrams)
+    followers = bigrams.where("n > 0").select(F.col("a").alias("w2"), F.col("b").alias("w3"), F.col("n").alias("n2"))
+    followers = materialize(followers.join(asked.select("w2"), "w2", "left_semi"), "followers")
+    common = unigrams.where("n > 0").select(F.col("a").alias("w3"), "n")
+    common = materialize(number_in_order(common, (F.col("n").desc(), F.col("w3").asc()), "place"), "common-words")
+    held = followers.groupBy("w2").agg(F.count(F.lit(1)).alias("held"))
+    # No further than the list goes, however many words a request asks for.
+    last = F.least(F.col("k") + F.coalesce("held", F.lit(0)), common.agg(F.count(F.lit(1))).scalar()) - 1
+    wanted = asked.join(held, "w2", "left").withColumn("last", last).where("last >= 0")
+    listed = wanted.select("w2", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("last"))).alias("place"))
+    others = listed.join(common, "place").select("w2", "w3").join(followers, ["w2", "w3"], "left_anti")
+    candidates = followers.unionByName(others.withColumn("n2", F.lit(0).cast("bigint")))
+    counted = (
+        candidates.join(unigrams.select(F.col("a").alias("w2"), F.col("n").alias("c1")), "w2", "left")
+        .join(unigrams.select(F.col("a").alias("w3"), F.col("n").alias("n1")), "w3", "left")
+        .fillna(0, ["c1", "n1"])
+        .withColumn("c0", corpus_total(trigrams).scalar())
+    )
+    zero = F.lit(0)
+    scored = counted.withColumn("probability", interpolated_probability(zero, zero, "n2", "c1", "n1", "c0"))
+    ranked = scored.where("probability > 0").select(F.lit("").alias("w1"), "w2", "w3", "probability")
+    return rank_within_context(ranked, "rank").drop("w1")
+
+
+def answer_unseen_context_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests whose word pair the corpus lacks, answered from pair and word counts:
+    ``request_id, rank, w3, probability``."""
+    trigrams = saved_corpus_trigrams(spark, data_dir)
+    requests = normalised_requests(read_context_requests(spark, data_dir)).where("k >= 1")
+    unseen = materialize(requests.join(trigrams.select("w1", "w2"), ["w1", "w2"], "left_anti"), "unseen-requests")
+    asked = materialize(unseen.groupBy("w2").agg(F.max("k").cast("bigint").alias("k")), "unseen-words")
+    ranked = materialize(unseen_continuations(asked, trigrams).withColumn("w1", F.lit("")), "unseen-ranked")
+    return answer_requests(unseen.withColumn("w1", F.lit("")), ranked)
+
+
 def request_coverage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day of ``requested_at``: ``day, requests, usable, known``.
 

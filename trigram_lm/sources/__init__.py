@@ -1,42 +1 @@
 """Readers and writers: Parquet tables, SequenceFiles, plain text, saved stages, model text."""
-
-from trigram_lm.sources.model_text import (
-    model_line,
-    model_order,
-    parse_model_lines,
-    read_model_text,
-    write_model_text,
-)
-from trigram_lm.sources.sequence import dedupe_sequence_records, read_ngram_sequencefile
-from trigram_lm.sources.stages import load_stage, persist_stage
-from trigram_lm.sources.tables import (
-    read_context_requests,
-    read_documents,
-    read_ngram_lines,
-    read_passages,
-    read_prior_model_lines,
-    read_table,
-    read_text_corpus_lines,
-)
-from trigram_lm.sources.text import read_ngram_text, read_text_corpus
-
-__all__ = [
-    "dedupe_sequence_records",
-    "load_stage",
-    "model_line",
-    "model_order",
-    "parse_model_lines",
-    "persist_stage",
-    "read_context_requests",
-    "read_documents",
-    "read_model_text",
-    "read_ngram_lines",
-    "read_ngram_sequencefile",
-    "read_ngram_text",
-    "read_passages",
-    "read_prior_model_lines",
-    "read_table",
-    "read_text_corpus",
-    "read_text_corpus_lines",
-    "write_model_text",
-]

@@ -1,31 +1,29 @@
 """Streaming lookups against a built model, and hourly request volume.
 
-Requests arrive as Parquet files of ``request_id, requested_at, context, k`` in
-arrival order; some arrive up to two days after ``requested_at`` and some are
-retried (exact copies, same ``request_id``). A watermark on ``requested_at``, longer
-than the lateness, keeps late requests and bounds the state that remembers which
-requests were already seen: a retry older than the watermark is late by definition
-and was answered when it first arrived. A request later than the watermark allows is
-dropped, so ``lateness`` must cover the longest delay the source can have; with
-``lateness=None`` nothing is dropped and the state is unbounded.
+Requests arrive as Parquet files of ``request_id, requested_at, context, k``; some arrive
+late and some are retried (exact copies, same ``request_id``). Both streams write to
+upsert tables keyed by the request, where a retry or a replayed micro-batch writes the
+same rows again. So no request is ever too late, and no state is kept about those seen.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trigram_lm.functions.text import context_words
-from trigram_lm.plans.request_jobs import DEFAULT_K
+from trigram_lm.plans.request_jobs import answer_requests, context_sizes, normalised_requests
+from trigram_lm.sources.stages import materialize
 from trigram_lm.streaming.upsert import UpsertTable, start_stream
 
 REQUEST_SCHEMA = "request_id bigint, requested_at timestamp, context string, k int"
-LATENESS = "3 days"  # longer than the two days a request may arrive late
-COMPACT_EVERY = 20  # batches between snapshots of the hourly table
+ANSWER_KEYS = ("request_id", "rank")
+FILES_PER_BATCH = 1000
+COMPACT_EVERY = 20  # batches between snapshots of the tables
 
 
-def request_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
+def request_stream(spark: SparkSession, source_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Lookup requests arriving as Parquet files in ``source_dir``, oldest first."""
     return (
         spark.readStream.schema(REQUEST_SCHEMA)
@@ -34,47 +32,16 @@ def request_stream(spark: SparkSession, source_dir: str, files_per_batch: int =
     )
 
 
-def unique_requests(requests: DataFrame, lateness: str | None = LATENESS) -> DataFrame:
-    """Each request once, retries dropped; state is kept only within the watermark.
-
-    ``lateness=None`` sets no watermark: no request is ever dropped as late, and the
-    state of seen requests grows with their number (RocksDB keeps it on disk).
-    """
-    if lateness is None:
-        return requests.dropDuplicates(["request_id"])
-    return requests.withWatermark("requested_at", lateness).dropDuplicates(["request_id", "requested_at"])
-
-
-def _usable(context: str = "context"):
+def _usable(context: str = "context") -> Column:
     words = context_words(context)
     ok = (F.size(words) == 2) & (F.length(F.get(words, 0)) > 0) & (F.length(F.get(words, 1)) > 0)
-    return words, F.coalesce(ok, F.lit(False))
+    return F.coalesce(ok, F.lit(False))
 
 
-def answers_stream(requests: DataFrame, ranked: DataFrame, lateness: str | None = LATENESS) -> DataFrame:
-    """Streaming answers ``request_id, rank, w3, probability`` to unique requests.
-
-    ``ranked`` is the static table of ranked continuations (``w1, w2, rank, w3,
-    probability``); each request expands to one slot per rank it can receive and
-    the slots join the ranked rows on ``(w1, w2, rank)``.
-    """
-    words, usable = _usable()
-    asked = unique_requests(requests, lateness).where(usable).select(
-        "request_id",
-        F.get(words, 0).alias("w1"),
-        F.get(words, 1).alias("w2"),
-        F.coalesce(F.col("k"), F.lit(DEFAULT_K)).alias("k"),
-    ).where(F.col("k") >= 1)
-    sizes = ranked.groupBy("w1", "w2").agg(F.max("rank").alias("_n"))
-    slots = asked.join(sizes, ["w1", "w2"]).select(
-        "request_id",
-        "w1",
-        "w2",
-        F.explode(F.sequence(F.lit(1).cast("bigint"), F.least(F.col("k").cast("bigint"), F.col("_n")))).alias("rank"),
-    )
-    return slots.join(ranked, ["w1", "w2", "rank"]).select(
-        "request_id", F.col("rank").cast("bigint").alias("rank"), "w3", "probability"
-    )
+def _start(requests: DataFrame, sink, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+    writer = requests.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return start_stream(writer, requests.sparkSession, rocksdb=False)
 
 
 def start_serving(
@@ -84,33 +51,26 @@ def start_serving(
     answers_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
-    state_partitions: int | None = None,
-    lateness: str | None = LATENESS,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
-    """Starts answering requests into a Parquet table, exactly once per request.
+    """Starts answering requests from ``ranked`` (``w1, w2, rank, w3, probability``).
 
-    The file sink commits each micro-batch's files in its own log, so a restarted
-    query neither loses nor repeats an answer.
+    Each micro-batch is joined as a batch, so Spark splits contexts that many requests
+    ask for. The number of continuations of every context is saved once at the start.
     """
-    answers = answers_stream(request_stream(spark, source_dir), ranked, lateness)
-    writer = (
-        answers.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", answers_dir)
-        .option("checkpointLocation", checkpoint_dir)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return start_stream(writer, spark, state_partitions)
+    table = UpsertTable(answers_dir, ANSWER_KEYS)
+    sizes = materialize(context_sizes(ranked), "context-sizes")
+    upsert = table.sink(COMPACT_EVERY)
+
+    def answer(batch: DataFrame, batch_id: int) -> None:
+        upsert(answer_requests(normalised_requests(batch), ranked, sizes), batch_id)
 
+    return _start(request_stream(spark, source_dir, files_per_batch), answer, checkpoint_dir, available_now)
 
-def hourly_volume_stream(requests: DataFrame, lateness: str | None = LATENESS) -> DataFrame:
-    """Streaming ``window_start, requests, usable`` per hour of ``requested_at``."""
-    _, usable = _usable()
-    once = unique_requests(requests, lateness)
-    return once.groupBy(F.window("requested_at", "1 hour")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("requests"),
-        F.count_if(usable).cast("bigint").alias("usable"),
-    ).select(F.col("window.start").alias("window_start"), "requests", "usable")
+
+def read_answers(spark: SparkSession, answers_dir: str) -> DataFrame:
+    """All answers so far: ``request_id, rank, w3, probability``, each once."""
+    return UpsertTable(answers_dir, ANSWER_KEYS).read(spark).select(*ANSWER_KEYS, "w3", "probability")
 
 
 def start_hourly_volume(
@@ -119,21 +79,17 @@ def start_hourly_volume(
     table_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
-    state_partitions: int | None = None,
-    lateness: str | None = LATENESS,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
-    """Starts the hourly count stream; each micro-batch upserts the hours it changed."""
-    table = UpsertTable(table_dir, ["window_start"])
-    writer = (
-        hourly_volume_stream(request_stream(spark, source_dir), lateness)
-        .writeStream.outputMode("update")
-        .foreachBatch(table.sink(COMPACT_EVERY))
-        .option("checkpointLocation", checkpoint_dir)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return start_stream(writer, spark, state_partitions)
+    """Starts keeping one small row per request, from which the hours are counted."""
+    requests = request_stream(spark, source_dir, files_per_batch)
+    rows = requests.select("request_id", "requested_at", _usable().alias("usable"))
+    return _start(rows, UpsertTable(table_dir, ["request_id"]).sink(COMPACT_EVERY), checkpoint_dir, available_now)
 
 
 def read_hourly_volume(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current hourly counts ``window_start, requests, usable``."""
-    return UpsertTable(table_dir, ["window_start"]).read(spark)
+    """The current hourly counts ``window_start, requests, usable``, each request once."""
+    once = UpsertTable(table_dir, ["request_id"]).read(spark)
+    return once.groupBy(F.date_trunc("hour", "requested_at").alias("window_start")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("requests"), F.count_if("usable").cast("bigint").alias("usable")
+    )
