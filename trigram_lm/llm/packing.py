@@ -28,8 +28,9 @@ from trigram_lm.llm.text_ids import slices, tokenizer_file, word_encoder
 from trigram_lm.sources.stages import materialize
 from trigram_lm.sources.tables import read_table
 
-GROUPS = 24
-LARGE = 0.2  # share of a sequence above which a piece counts as large: at most four fit
+# Shares of a sequence above which a piece counts as large, and the groups they are cut into.
+# Fewer large pieces allow more groups, so less is lost to rounding. The best plan is taken.
+GROUPINGS = ((0.2, 24), (0.26, 48), (0.34, 64), (0.5, 64))
 
 
 def combinations(sizes: list[int], capacity: int) -> np.ndarray:
@@ -125,32 +126,23 @@ class Plan:
                 self.open[room].append((first, count))
 
 
-def plan_packing(histogram: dict[int, int], capacity: int, groups: int = GROUPS, large: float = LARGE) -> Plan:
+def plan_packing(histogram: dict[int, int], capacity: int) -> Plan:
     """Where to put ``histogram[length]`` pieces of each length, 1 to ``capacity``.
 
     The work and the plan's size depend on the number of distinct lengths, not of pieces.
     """
+    plans = (_grouped_plan(histogram, capacity, groups, large) for large, groups in GROUPINGS)
+    return min(plans, key=lambda plan: plan.sequences)
+
+
+def _grouped_plan(histogram: dict[int, int], capacity: int, groups: int, large: float) -> Plan:
     plan = Plan(capacity)
     left = {length: n for length, n in sorted(histogram.items(), reverse=True) if n}
     if n := left.pop(capacity, 0):
         plan.put(capacity, n, plan.new(n), 1, 0)
     big = {length: n for length, n in left.items() if length > capacity * large}
     if big:
-        # Groups of equal cardinality, largest lengths first; a length may span groups.
-        share = -(-sum(big.values()) // groups)
-        queues: list[list[list[int]]] = []
-        room = 0
-        for length, n in big.items():
-            while n:
-                if not room:
-                    queues.append([])
-                    room = share
-                take = min(n, room)
-                queues[-1].append([length, take])
-                n, room = n - take, room - take
-        merged: dict[int, list[list[int]]] = {}
-        for queue in queues:
-            merged.setdefault(queue[0][0], []).extend(queue)
+        merged = _equal_groups(big, groups)
         sizes = list(merged)
         patterns = combinations(sizes, capacity)
         demand = np.array([sum(n for _, n in q) for q in merged.values()], float)
@@ -163,6 +155,31 @@ def plan_packing(histogram: dict[int, int], capacity: int, groups: int = GROUPS,
     return plan
 
 
+def _equal_groups(big: dict[int, int], groups: int) -> dict[int, list[list[int]]]:
+    """Lengths (descending) with their numbers, by the largest length of their group.
+
+    Groups are of equal cardinality, and one length may span several. No more lengths
+    than groups need no rounding.
+    """
+    if len(big) <= groups:
+        return {length: [[length, n]] for length, n in big.items()}
+    share = -(-sum(big.values()) // groups)
+    queues: list[list[list[int]]] = []
+    room = 0
+    for length, n in big.items():
+        while n:
+            if not room:
+                queues.append([])
+                room = share
+            take = min(n, room)
+            queues[-1].append([length, take])
+            n, room = n - take, room - take
+    merged: dict[int, list[list[int]]] = {}
+    for queue in queues:
+        merged.setdefault(queue[0][0], []).extend(queue)
+    return merged
+
+
 def _substitute(plan: Plan, slots: list[tuple[list[list[int]], int]], times: int) -> None:
     """Fills ``times`` sequences of one pattern with the next actual pieces of its groups."""
     while times:
