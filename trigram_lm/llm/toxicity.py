@@ -8,6 +8,7 @@ never allowed to fall below zero, which is where such a fit would start to memor
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -21,21 +22,28 @@ from trigram_lm.sources.stages import materialize
 from trigram_lm.sources.tables import read_table
 
 # The classifier is fitted on samples of at most these many rows; every text is scored.
-TOXIC_ROWS = 10_000
-UNLABELLED_ROWS = 30_000
-MAX_WORDS = 512
-LEAST_ROWS = 5  # toxic examples that must hold a word before it counts
+TOXIC_ROWS = 5_000
+UNLABELLED_ROWS = 15_000
+MAX_FEATURES = 512
+LEAST_ROWS = 5  # toxic examples that must have a feature before it counts
+_STEMS = range(4, 9)  # bytes
+
+
+def features_of(text: str | None) -> set[bytes]:
+    """The distinct words of a whole text and their beginnings, which inflected forms share."""
+    words = set(words_of(text))
+    return words.union([w[:n] + b"*" for n in _STEMS for w in words if len(w) > n])
 
 
 @dataclass
 class Classifier:
-    """A linear model over the presence of words."""
+    """A linear model over the presence of words and stems."""
 
     weights: dict[bytes, float]
     bias: float
 
     def score(self, text: str | None) -> float:
-        found = self.weights.keys() & set(words_of(text))
+        found = self.weights.keys() & features_of(text)
         return float(1 / (1 + np.exp(-(self.bias + sum(self.weights[w] for w in sorted(found))))))
 
 
@@ -77,35 +85,40 @@ def train(docs: DataFrame, confirmed: DataFrame, prior: float) -> Classifier:
     rest = docs.select("doc_id").filter("doc_id is not null").distinct().orderBy(pick, "doc_id").limit(UNLABELLED_ROWS)
     ids = toxic.withColumn("toxic", F.lit(True)).unionByName(rest.withColumn("toxic", F.lit(False)))
 
-    def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"toxic": batch["toxic"], "words": [sorted(set(words_of(t))) for t in batch["text"]]})
-
     # The ids are at most TOXIC_ROWS + UNLABELLED_ROWS rows.
     sample = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").select("toxic", "text")
-    sample = materialize(sample.mapInPandas(words, "toxic boolean, words array<binary>"), "toxicity-sample")
+    sample = materialize(sample, "toxicity-sample")
     sizes = {r.toxic: r.n for r in sample.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if not sizes.get(True) or not sizes.get(False):
         return Classifier({}, float(np.log(prior / (1 - prior))))
     n_p, n_u = sizes[True], sizes[False]
-    # Words that toxic examples hold more often than other text, by the gap in standard errors.
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            toxic, other = Counter(), Counter()
+            for is_toxic, text in zip(batch["toxic"], batch["text"]):
+                (toxic if is_toxic else other).update(features_of(text))
+            features = list(toxic.keys() | other.keys())
+            yield pd.DataFrame({"feature": features, "p": [toxic[f] for f in features], "u": [other[f] for f in features]})
+
+    # Features that toxic examples have more often than other text, by the gap in standard errors.
     p, u = F.col("p") / n_p, F.col("u") / n_u
     gap = (p - u) / F.sqrt((p * (1 - p) + 1 / n_p) / n_p + (u * (1 - u) + 1 / n_u) / n_u)
     ranked = (
-        sample.select("toxic", F.explode("words").alias("word"))
-        .groupBy("word")
-        .agg(F.count_if("toxic").alias("p"), F.count_if(~F.col("toxic")).alias("u"))
+        sample.mapInPandas(count, "feature binary, p long, u long")
+        .groupBy("feature")
+        .agg(F.sum("p").alias("p"), F.sum("u").alias("u"))
         .filter(F.col("p") >= LEAST_ROWS)
         .withColumn("gap", gap)
         .filter("gap > 4")
-        .orderBy(F.desc("gap"), "word")
-        .limit(MAX_WORDS)
+        .orderBy(F.desc("gap"), "feature")
+        .limit(MAX_FEATURES)
     )
-    vocabulary = {bytes(r.word): i for i, r in enumerate(ranked.collect())}
+    vocabulary = {bytes(r.feature): i for i, r in enumerate(ranked.collect())}
 
     def present(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [sorted(vocabulary[w] for w in map(bytes, ws) if w in vocabulary) for ws in batch["words"]]
+            found = [sorted(vocabulary[f] for f in vocabulary.keys() & features_of(t)) for t in batch["text"]]
             yield pd.DataFrame({"toxic": batch["toxic"], "found": found})
 
     rows = sample.mapInPandas(present, "toxic boolean, found array<int>").toPandas()
