@@ -3,7 +3,7 @@
 Rows of each source are shuffled by a seeded hash and ranked; a row's fractional rank
 says how far into its source it stands. Sorting all rows by fractional rank interleaves
 the sources in proportion, so any run of consecutive rows, and thus every shard, holds
-each source's share of the corpus to within a row or so.
+each source's share of the corpus to within a few rows.
 
 Both rankings work in buckets of an evenly spread value (the hash, then the fractional
 rank) with a table of bucket sizes beside them, so no source is ever sorted in one task.
