@@ -30,9 +30,13 @@ _STEMS = range(4, 9)  # bytes
 
 
 def features_of(text: str | None) -> set[bytes]:
-    """The distinct words of a whole text and their beginnings, which inflected forms share."""
+    """The distinct words of a whole text and their stems, which inflected forms share.
+
+    A stem of several of its words is a further feature: one word may have the stem by chance.
+    """
     words = set(words_of(text))
-    return words.union([w[:n] + b"*" for n in _STEMS for w in words if len(w) > n])
+    stems = Counter([w[:n] for n in _STEMS for w in words if len(w) > n])
+    return words.union([s + b"*" for s in stems], [s + b"**" for s, n in stems.items() if n > 1])
 
 
 @dataclass
