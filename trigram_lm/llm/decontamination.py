@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -25,12 +26,12 @@ from trigram_lm.sources.tables import read_table
 BLOCK = 32  # a passage is two blocks, each block part of two passages
 ITEMS_AT_ONCE = 256  # items that share a latent space
 TOPICS = 24  # dimensions of the space beyond one per item
-COSINE = 0.2
+COSINE = 0.15
 SHARED = 0.6  # of an item's words, in order
 SHARED_SHORT = 0.9  # of items under SHORT words, whose common words alone could make up the rest
 SHORT = 12
 ANSWER = 0.5  # of the answer's words, in order
-LEAST_WEIGHT = 1.2  # words in over 30 % of a large corpus say nothing about a passage
+LEAST_WEIGHT = 3.0  # words in over 5 % of a large corpus say little about a passage
 
 RESULT = "doc_id long, item_id long, cosine double, shared double, first_word long, last_word long"
 
@@ -54,9 +55,11 @@ class PassageSpace:
     def __init__(self, items: list[list[bytes]], frequency: dict[bytes, int], documents: int):
         weight = {w: math.log((documents + 100) / (frequency.get(w, 0) + 1)) for item in items for w in item}
         self.code = {w: i for i, w in enumerate(sorted(w for w, x in weight.items() if x >= LEAST_WEIGHT))}
-        self.common = {w for w, x in weight.items() if x < LEAST_WEIGHT}
         self.weights = np.array([weight[w] for w in self.code], np.float32)
-        self.unknown = math.log(documents + 100)
+        # Two codes beyond the vocabulary: common words weigh nothing, words the benchmark lacks count as rare.
+        common, self.other = len(self.code), len(self.code) + 1
+        self.all_codes = self.code | {w: common for w, x in weight.items() if x < LEAST_WEIGHT}
+        self.power = np.r_[self.weights**2, 0, math.log(documents + 100) ** 2]
 
     def vector(self, words: list[bytes]) -> np.ndarray:
         found = np.bincount([self.code[w] for w in words if w in self.code], minlength=len(self.code))
@@ -71,12 +74,10 @@ class PassageSpace:
         sizes = np.fromiter(map(len, texts), np.int64, len(texts))
         blocks = -(-sizes // BLOCK) + 1
         first = np.cumsum(blocks) - blocks
-        get, common = self.code.get, self.common
-        codes = np.fromiter((get(w, -2 if w in common else -1) for text in texts for w in text), np.int64, int(sizes.sum()))
+        codes = np.fromiter(map(self.all_codes.get, chain.from_iterable(texts), repeat(self.other)), np.int32, int(sizes.sum()))
         block = np.repeat(first, sizes) + (np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)) // BLOCK
-        known = codes >= 0
-        power = np.where(known, self.weights[codes] ** 2 if len(self.weights) else 0, np.where(codes == -1, self.unknown**2, 0))
-        return codes[known], block[known], np.bincount(block, weights=power, minlength=int(blocks.sum())), first
+        known = codes < len(self.code)
+        return codes[known], block[known], np.bincount(block, weights=self.power[codes], minlength=int(blocks.sum())), first
 
 
 def _block_sums(vectors: np.ndarray, codes: np.ndarray, block: np.ndarray, blocks: int) -> np.ndarray:
@@ -119,7 +120,7 @@ def latent_space(docs: DataFrame, space: PassageSpace, items: np.ndarray, seed:
                 own = codes[order][starts]
                 total[own] += np.add.reduceat(around[block[order]], starts, axis=0) * space.weights[own, None]
         seen = np.flatnonzero(total.any(axis=1))
-        yield pd.DataFrame({"word": seen, "sums": list(total[seen])})
+        yield pd.DataFrame({"word": seen, "sums": pd.Series(list(total[seen]), dtype=object)})
 
     sums = docs.select("text").mapInPandas(multiply, "word int, sums array<double>").groupBy("word")
     rows = sums.agg(F.array(*[F.sum(F.col("sums")[i]) for i in range(rank)]).alias("sums")).toPandas()
@@ -143,11 +144,15 @@ def _search(docs: DataFrame, space: PassageSpace, basis: np.ndarray, items: list
                 split = [words_of(t) for t in texts[a:b]]
                 codes, block, power, first = space.read(split)
                 passages = _passages(_block_sums(vectors, codes, block, len(power)))
-                cosines = passages @ targets / np.sqrt(np.maximum(_passages(power), 1e-9))[:, None]
+                norms = np.sqrt(np.maximum(_passages(power), 1e-9))
+                # No cosine exceeds the share of a passage that lies in the space.
+                some = np.flatnonzero(np.einsum("ij,ij->i", passages, passages) >= (COSINE * norms) ** 2)
+                cosines = passages[some] @ targets / norms[some, None]
                 at, item = np.nonzero(cosines >= COSINE)
+                cosines, at = cosines[at, item], some[at]
                 owner = np.searchsorted(first, at, "right") - 1
                 best: dict[tuple[int, int], tuple] = {}
-                for d, p, i in zip(owner.tolist(), at.tolist(), item.tolist()):
+                for d, p, i, cosine in zip(owner.tolist(), at.tolist(), item.tolist(), cosines.tolist()):
                     item_id, words, answer = items[i]
                     begin = max(0, (p - int(first[d]) - 1) * BLOCK)
                     end = begin + 4 * BLOCK + len(words)
@@ -156,7 +161,7 @@ def _search(docs: DataFrame, space: PassageSpace, basis: np.ndarray, items: list
                     if shared < (SHARED if len(words) >= SHORT else SHARED_SHORT) or shared <= best.get((d, i), (0, 0, 0))[1]:
                         continue
                     if common_subsequence(answer, near) >= ANSWER * len(answer):
-                        best[d, i] = (float(cosines[p, i]), shared, begin, min(end, len(split[d])) - 1)
+                        best[d, i] = (cosine, shared, begin, min(end, len(split[d])) - 1)
                 found += [(ids[a + d], items[i][0], *row) for (d, i), row in best.items()]
             yield pd.DataFrame(found, columns=["doc_id", "item_id", "cosine", "shared", "first_word", "last_word"])
 
