@@ -79,3 +79,9 @@ def test_dropping_keeps_one_row_per_group(spark):
     assert kept.columns == docs.columns
     assert sorted((r.doc_id or 0, r.kept) for r in kept.collect()) == [(0, "d"), (1, "a"), (3, "c"), (4, "e")]
     assert nd.drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_an_id_with_several_texts_stays_if_one_would(spark):
+    one, other = "a text of more than five words", "quite another text with more than five"
+    docs = spark.createDataFrame([(1, one), (1, other), (0, other), (2, other)], "doc_id long, text string")
+    assert sorted((r.doc_id, r.text) for r in nd.drop_near_duplicates(docs).collect()) == [(0, other), (1, one), (1, other)]

@@ -223,9 +223,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` for each group of near-duplicates, with all its columns.
 
-    Of rows repeated with the same id and text, one stays.
+    Of rows repeated with the same id and text, one stays. Where an id has several texts,
+    they all stay if one of them would.
     """
-    gone = materialize(near_duplicates(docs).filter("not kept").select("doc_id").distinct(), "near-duplicate-ids")
+    judged = near_duplicates(docs).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
+    gone = materialize(judged.filter("not kept").select("doc_id"), "near-duplicate-ids")
     return docs.join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
