@@ -66,11 +66,11 @@ def fit_positive_unlabelled(
     mean, square = np.zeros_like(w), np.zeros_like(w)
     sigmoid = lambda z: 1 / (1 + np.exp(-np.clip(z, -30, 30)))
     for step in range(1, steps + 1):
-        z_p, z_u = x_p @ w, x_u @ w
+        z_p, z_u = (x @ w.astype(np.float32) for x in (x_p, x_u))
         # Loss of calling z positive: log(1 + e^-z); of calling it negative: log(1 + e^z).
         negative_risk = np.logaddexp(0, z_u).mean() - prior * np.logaddexp(0, z_p).mean()
-        as_positive = prior * (x_p.T @ (sigmoid(z_p) - 1)) / len(x_p)
-        as_negative = (x_u.T @ sigmoid(z_u)) / len(x_u) - prior * (x_p.T @ sigmoid(z_p)) / len(x_p)
+        as_positive = prior * ((sigmoid(z_p) - 1) @ x_p) / len(x_p)
+        as_negative = (sigmoid(z_u) @ x_u) / len(x_u) - prior * (sigmoid(z_p) @ x_p) / len(x_p)
         gradient = as_positive + as_negative if negative_risk >= 0 else -as_negative
         gradient = gradient + decay * np.r_[w[:-1], 0]
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
@@ -99,11 +99,12 @@ def train(docs: DataFrame, confirmed: DataFrame, prior: float) -> Classifier:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            toxic, other = Counter(), Counter()
-            for is_toxic, text in zip(batch["toxic"], batch["text"]):
-                (toxic if is_toxic else other).update(features_of(text))
-            features = list(toxic.keys() | other.keys())
-            yield pd.DataFrame({"feature": features, "p": [toxic[f] for f in features], "u": [other[f] for f in features]})
+            for i in range(0, len(batch), 200):  # few enough texts for their features to stay small
+                toxic, other = Counter(), Counter()
+                for is_toxic, text in zip(batch["toxic"].iloc[i : i + 200], batch["text"].iloc[i : i + 200]):
+                    (toxic if is_toxic else other).update(features_of(text))
+                features = list(toxic.keys() | other.keys())
+                yield pd.DataFrame({"feature": features, "p": [toxic[f] for f in features], "u": [other[f] for f in features]})
 
     # Features that toxic examples have more often than other text, by the gap in standard errors.
     p, u = F.col("p") / n_p, F.col("u") / n_u
