@@ -9,12 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from trigram_lm.llm import token_files
+from trigram_lm.llm import text_ids, token_files
 from trigram_lm.llm.text_ids import WordEncoder, tokenizer_file
 
 ODD_TEXTS = [
     "", " ", "plain words, and more.", "it's  a \n b", "x" * 300 + " é́ ß.Ünd,", "don't<|endoftext|> stop 12 34.5\t\r\n",
     "İstanbul ΑΣ. Σ", "a b  \n c 　", "foo.bar,,baz  .", "naïve, 你好 мир", "\x1c \x85 z", "a\x00b",
+    "one.\nTwo\n\nThree \nFour\n Five\n", "\nstart", "\r\nreturn", "a\n.b",
 ]
 
 
@@ -30,6 +31,17 @@ def test_words_one_by_one_equal_whole_texts(name, keeps_space):
         assert ids.tolist() == [i for w in want for i in w]
 
 
+def test_a_full_memory_forgets_only_rare_words(monkeypatch):
+    monkeypatch.setattr(text_ids, "MAX_WORDS", 20)
+    whole = Tokenizer.from_str(tokenizer_file("byte_bpe_50k.json"))
+    encoder = WordEncoder(tokenizer_file("byte_bpe_50k.json"), True)
+    for i in range(30):
+        texts = [f"the common words and rare{i}x number{i}", "the common words"]
+        ids, _ = encoder.encode(texts)
+        assert ids.tolist() == [x for t in texts for x in whole.encode(t).ids]
+    assert " common" in encoder.code and " rare1x" not in encoder.code and len(encoder.code) < 40
+
+
 @pytest.fixture(scope="module")
 def written(spark, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("tokens") / "files")

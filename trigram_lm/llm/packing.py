@@ -20,11 +20,12 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trigram_lm.llm.text_ids import slices, tokenizer_file, word_encoder
+from trigram_lm.llm.text_ids import text_slices, tokenizer_file, word_encoder
 from trigram_lm.sources.stages import materialize
 from trigram_lm.sources.tables import read_table
 
@@ -211,13 +212,12 @@ def encode_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -
     each document; a null text holds nothing else. Documents over ``capacity`` are cut.
     """
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, task = word_encoder(tokenizer, False), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
-            texts = batch["text"].tolist()
-            for a, b in slices(texts):
-                ids, sizes = encoder.encode(texts[a:b])
+            for a, b, texts in text_slices(batch.column(1)):
+                ids, sizes = encoder.encode(texts)
                 ids = np.insert(ids.astype("<u4"), np.cumsum(sizes), end_id)
                 sizes = sizes + 1
                 pieces = -(-sizes // capacity)
@@ -228,12 +228,14 @@ def encode_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -
                 at = (np.cumsum(sizes) - sizes)[doc] + start
                 rank = pd.Series(length).groupby(length).cumcount().to_numpy() + seen[length]
                 seen += np.bincount(length, minlength=capacity + 1)
-                yield pd.DataFrame({
-                    "doc_id": batch["doc_id"].iloc[a:b].iloc[doc].array, "piece": piece, "start": start, "length": length,
-                    "ids_crc32": [zlib.crc32(ids[i : i + n]) for i, n in zip(at, length)], "task": task, "task_rank": rank,
-                })
-
-    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
+                crc = np.array([zlib.crc32(ids[i : i + n]) for i, n in zip(at, length)], np.int64)
+                columns = [piece.astype(np.int32), start, length, crc, np.full(len(doc), task, np.int32), rank]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(a + doc)), *map(pa.array, columns)],
+                    ["doc_id", "piece", "start", "length", "ids_crc32", "task", "task_rank"],
+                )
+
+    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
         encode, "doc_id long, piece int, start long, length long, ids_crc32 long, task int, task_rank long"
     )
 

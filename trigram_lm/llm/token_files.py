@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trigram_lm.llm.text_ids import slices, tokenizer_file, word_encoder
+from trigram_lm.llm.text_ids import text_slices, tokenizer_file, word_encoder
 from trigram_lm.session import new_run_folder
 from trigram_lm.sources.tables import read_table
 
@@ -48,9 +48,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, start = word_encoder(tokenizer, True), TaskContext.get().partitionId(), 0
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for a, b in slices(texts):
-                ids, sizes = encoder.encode(texts[a:b])
+            for a, b, texts in text_slices(batch.column(1)):
+                ids, sizes = encoder.encode(texts)
                 ids = np.insert(ids.astype(np.int32), np.cumsum(sizes), end_id)
                 sizes = sizes + 1
                 ends = np.cumsum(sizes)
