@@ -50,16 +50,18 @@ class WordEncoder:
     """Encodes texts with a ``tokenizers`` definition, remembering the ids of each word.
 
     ``keeps_space`` says whether white space reaches the ids (byte-level vocabularies)
-    or is dropped. The strings of special tokens count as ordinary text.
+    or is dropped. The strings of special tokens count as ordinary text. ``max_words`` are
+    remembered at most (default: ``MAX_WORDS``).
     """
 
-    def __init__(self, definition: str, keeps_space: bool):
+    def __init__(self, definition: str, keeps_space: bool, max_words: int | None = None):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.keeps_space = keeps_space
+        self.max_words = max_words or MAX_WORDS
         self.words = _SPLIT[keeps_space].findall
         self.code = _Codes()
         self.pool = np.zeros(0, np.uint32)
@@ -74,7 +76,7 @@ class WordEncoder:
 
     def _forget_rare(self) -> None:
         kept = np.flatnonzero(self.uses > 1)
-        kept = np.sort(kept[np.argsort(-self.uses[kept], kind="stable")[: MAX_WORDS // 2]])
+        kept = np.sort(kept[np.argsort(-self.uses[kept], kind="stable")[: self.max_words // 2]])
         if self.sizes[kept].sum() > MAX_IDS // 2:  # words of extreme length
             kept = kept[:0]
         self.pool, ends = self._ids(kept)
@@ -120,7 +122,7 @@ class WordEncoder:
                 gc.enable()
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.code) > MAX_WORDS or len(self.pool) > MAX_IDS:
+        if len(self.code) > self.max_words or len(self.pool) > MAX_IDS:
             self._forget_rare()
         words = [self.words(t) for t in texts]
         counts = np.fromiter(map(len, words), np.int64, len(words))
@@ -146,9 +148,9 @@ class _Codes(dict):
 
 
 @lru_cache(maxsize=2)
-def word_encoder(definition: str, keeps_space: bool) -> WordEncoder:
+def word_encoder(definition: str, keeps_space: bool, max_words: int | None = None) -> WordEncoder:
     """One encoder per worker process, kept for its later tasks."""
-    return WordEncoder(definition, keeps_space)
+    return WordEncoder(definition, keeps_space, max_words)
 
 
 def slices(texts: list[str], chars: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:

@@ -25,6 +25,7 @@ from trigram_lm.sources.tables import read_table
 SCHEMA = "doc_id long, part int, part_start long, n_tokens long, ids array<int>"
 ROW_GROUP_BYTES = 32 << 20
 PAGE_ROWS = 1000
+MAX_WORDS = 500_000  # remembered by each worker, about 90 MB
 LAYOUT = {
     "parquet.writer.version": "v2",
     "parquet.block.size": str(ROW_GROUP_BYTES),
@@ -46,7 +47,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, start = word_encoder(tokenizer, True), TaskContext.get().partitionId(), 0
+        encoder, part, start = word_encoder(tokenizer, True, MAX_WORDS), TaskContext.get().partitionId(), 0
         for batch in batches:
             for a, b, texts in text_slices(batch.column(1)):
                 ids, sizes = encoder.encode(texts)
