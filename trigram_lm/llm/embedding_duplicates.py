@@ -22,8 +22,8 @@ from trigram_lm.sources.stages import materialize
 from trigram_lm.sources.tables import read_table
 
 # Vectors at a cosine of 0.98 (a distance of 0.2) fall on one step with probability 0.87;
-# all 28 tables miss such a pair 3 times in 100,000.
-TABLES, PROJECTIONS, STEP = 28, 8, 1.2
+# all 40 tables miss such a pair 2 times in 100,000. Unrelated vectors meet in one 5 times in 10,000.
+TABLES, PROJECTIONS, STEP = 40, 10, 1.2
 BUCKET_ITEMS = 1024
 
 
@@ -50,13 +50,15 @@ def _links(items: DataFrame, cosine: float) -> DataFrame:
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for tile in tiles(batches, "bucket"):
-            tile = tile.sort_values("item")
-            item, weight = tile["item"].to_numpy(), tile["weight"].to_numpy()
-            units, tables = _unit(tile["embedding"]), np.array(tile["tables"].tolist(), np.int64)
+            units = _unit(tile["embedding"])
             linked = units @ units.T >= cosine
             np.fill_diagonal(linked, False)
             if not linked.any():
                 continue
+            order = np.argsort(tile["item"].to_numpy())
+            tile, linked = tile.iloc[order], linked[np.ix_(order, order)]
+            item, weight = tile["item"].to_numpy(), tile["weight"].to_numpy()
+            tables = np.array(tile["tables"].tolist(), np.int64)
             here = tile["place"].iloc[0]
             a, b = np.nonzero(linked)
             # Parts of a large bucket are together in several tiles; their own tile counts them.
