@@ -36,6 +36,17 @@ def test_planted_items(spark):
     assert kept.columns == frame.columns and kept.count() == 300
 
 
+def test_items_whose_rare_words_were_replaced(spark):
+    items = [[w for k in range(12) for w in (SOURCE.choice(COMMON), SOURCE.choice(COMMON), SOURCE.choice(WORDS))][:35] for _ in range(20)]
+    docs = [prose(150) for _ in range(40)]
+    for i, words in enumerate(items):
+        docs[i][100:100] = [w if w in COMMON else f"new{k}" for k, w in enumerate(words)]
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(docs)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_leaks(frame, benchmark).collect()}
+    assert {(i, i) for i in range(20)} <= found
+
+
 def test_common_subsequence():
     for _ in range(50):
         a, b = SOURCE.choices(COMMON, k=SOURCE.randrange(12)), SOURCE.choices(COMMON, k=SOURCE.randrange(20))

@@ -1,10 +1,14 @@
 """Benchmark items that have leaked into training documents, word for word or paraphrased.
 
-Documents are read as overlapping passages, weighted by TF-IDF over the benchmark's words.
-A randomised singular value decomposition of all passages, with the benchmark's items
-among them, gives a latent space of few dimensions. Passages whose cosine with an item is
-high enough there are candidates. A candidate is a leak when it shares a long enough
-common subsequence with the item, in the item's order, and enough of the item's answer.
+A stretch of a document is a leak when it shares a long enough common subsequence with an
+item, in the item's order, and enough of the item's answer. Such a stretch can lack only so
+many of the item's words, so it holds some of the item's rarest ones. Only stretches that
+do are compared, and no leak is missed, however large the corpus.
+
+Common words alone can make up an item if they may lie far apart. So a stretch of more than
+twice the item's length must also be near it in a latent space of few dimensions: a
+randomised singular value decomposition of all passages, weighted by TF-IDF over the
+benchmark's words, with the benchmark's items among them.
 """
 
 from __future__ import annotations
@@ -26,7 +30,8 @@ from trigram_lm.sources.tables import read_table
 BLOCK = 32  # a passage is two blocks, each block part of two passages
 ITEMS_AT_ONCE = 256  # items that share a latent space
 TOPICS = 24  # dimensions of the space beyond one per item
-COSINE = 0.15
+COSINE = 0.15  # of items whose words lie far apart
+KEYS = 4  # of an item's rarest words that a stretch must hold to be compared
 SHARED = 0.6  # of an item's words, in order
 SHARED_SHORT = 0.9  # of items under SHORT words, whose common words alone could make up the rest
 SHORT = 12
@@ -49,6 +54,12 @@ def common_subsequence(a: list[bytes], b: list[bytes]) -> int:
     return len(a) - free.bit_count()
 
 
+def lies_close(words: list[bytes], text: list[bytes], needed: int) -> bool:
+    """Whether ``needed`` of the words stand in order in a stretch of at most twice their number."""
+    starts = range(max(1, len(text) - 2 * len(words) + 1))
+    return any(common_subsequence(words, text[i : i + 2 * len(words)]) >= needed for i in starts)
+
+
 class PassageSpace:
     """TF-IDF weights of the benchmark's words, and sums of word vectors over passages."""
 
@@ -56,10 +67,10 @@ class PassageSpace:
         weight = {w: math.log((documents + 100) / (frequency.get(w, 0) + 1)) for item in items for w in item}
         self.code = {w: i for i, w in enumerate(sorted(w for w, x in weight.items() if x >= LEAST_WEIGHT))}
         self.weights = np.array([weight[w] for w in self.code], np.float32)
-        # Two codes beyond the vocabulary: common words weigh nothing, words the benchmark lacks count as rare.
+        # Two codes beyond the vocabulary: common words weigh nothing, words the benchmark lacks as much as its own do.
         common, self.other = len(self.code), len(self.code) + 1
         self.all_codes = self.code | {w: common for w, x in weight.items() if x < LEAST_WEIGHT}
-        self.power = np.r_[self.weights**2, 0, math.log(documents + 100) ** 2]
+        self.power = np.r_[self.weights**2, 0, np.mean(self.weights**2) if self.code else 0]
 
     def vector(self, words: list[bytes]) -> np.ndarray:
         found = np.bincount([self.code[w] for w in words if w in self.code], minlength=len(self.code))
@@ -101,6 +112,8 @@ def latent_space(docs: DataFrame, space: PassageSpace, items: np.ndarray, seed:
     benchmark's vocabulary bounds, come together.
     """
     words = len(space.code)
+    if not words:
+        return np.zeros((0, 1), np.float32)
     rank = min(words, len(items) + TOPICS)
     start = np.random.default_rng(seed).standard_normal((words, rank)).astype(np.float32)
     weighted = start * space.weights[:, None]
@@ -133,36 +146,78 @@ def latent_space(docs: DataFrame, space: PassageSpace, items: np.ndarray, seed:
     return np.linalg.svd(product, full_matrices=False)[0].astype(np.float32)
 
 
-def _search(docs: DataFrame, space: PassageSpace, basis: np.ndarray, items: list[tuple[int, list[bytes], list[bytes]]]) -> DataFrame:
+class KeyWords:
+    """The rarest words of each item, some of which every leak of it must hold."""
+
+    def __init__(self, items: list[list[bytes]], frequency: dict[bytes, int]):
+        self.needed = np.array([math.ceil((SHARED if len(w) >= SHORT else SHARED_SHORT) * len(w) - 1e-9) for w in items])
+        self.held = np.minimum(KEYS, self.needed)
+        self.reach = np.array([4 * BLOCK + len(w) for w in items])
+        owners: dict[bytes, list[int]] = {}
+        for i, words in enumerate(items):
+            # All but ``needed`` words may be missing, so ``held`` of these are there.
+            rarest = sorted(words, key=lambda w: (frequency.get(w, 0), w))[: len(words) - self.needed[i] + self.held[i]]
+            for word in set(rarest):
+                owners.setdefault(word, []).append(i)
+        self.code = {w: i for i, w in enumerate(owners)}
+        self.counts = np.array([len(o) for o in owners.values()])
+        self.starts = np.cumsum(self.counts) - self.counts
+        self.owners = np.fromiter(chain.from_iterable(owners.values()), np.int16)
+
+    def stretches(self, texts: list[list[bytes]]) -> set[tuple[int, int, int]]:
+        """``text, item, first block`` of every stretch of ``reach`` words that holds enough of an item's key words."""
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        ends = np.cumsum(sizes)
+        codes = np.fromiter(map(self.code.get, chain.from_iterable(texts), repeat(-1)), np.int32, int(sizes.sum()))
+        places = np.flatnonzero(codes >= 0)
+        codes = codes[places]
+        counts = self.counts[codes]
+        item = self.owners[np.arange(counts.sum()) + np.repeat(self.starts[codes] - (np.cumsum(counts) - counts), counts)]
+        order = np.argsort(item, kind="stable")
+        item, place = item[order], np.repeat(places, counts)[order]
+        last = np.arange(len(item)) + self.held[item] - 1
+        at = np.flatnonzero(last < len(item))
+        last = last[at]
+        at, last = (x[(item[at] == item[last]) & (place[last] - place[at] < self.reach[item[at]])] for x in (at, last))
+        text = np.searchsorted(ends, place[at], "right")
+        begin = (ends - sizes)[text]
+        latest = (place[at] - begin) // BLOCK
+        earliest = np.maximum(0, -((self.reach[item[at]] - 1 - place[last] + begin) // BLOCK))
+        rows = zip(text.tolist(), item[at].tolist(), earliest.tolist(), latest.tolist(), (place[last] < ends[text]).tolist())
+        return {(t, i, b) for t, i, low, high, same in rows if same for b in range(low, high + 1)}
+
+
+def _search(docs: DataFrame, space: PassageSpace, basis: np.ndarray, keys: KeyWords, items: list[tuple[int, list[bytes], list[bytes]]]) -> DataFrame:
     vectors = basis * space.weights[:, None]
-    targets = (np.array([space.vector(words) for _, words, _ in items]) @ basis).T.astype(np.float32)
+    targets = (np.array([space.vector(words) for _, words, _ in items]) @ basis).astype(np.float32)
+
+    def cosine(words: list[bytes], item: int) -> float:
+        codes, block, power, _ = space.read([words])
+        norms = np.sqrt(np.maximum(_passages(power), 1e-9))
+        return float((_passages(_block_sums(vectors, codes, block, len(power))) @ targets[item] / norms).max())
 
     def leaks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts, ids, found = batch["text"].fillna("").tolist(), batch["doc_id"].tolist(), []
             for a, b in slices(texts):
                 split = [words_of(t) for t in texts[a:b]]
-                codes, block, power, first = space.read(split)
-                passages = _passages(_block_sums(vectors, codes, block, len(power)))
-                norms = np.sqrt(np.maximum(_passages(power), 1e-9))
-                # No cosine exceeds the share of a passage that lies in the space.
-                some = np.flatnonzero(np.einsum("ij,ij->i", passages, passages) >= (COSINE * norms) ** 2)
-                cosines = passages[some] @ targets / norms[some, None]
-                at, item = np.nonzero(cosines >= COSINE)
-                cosines, at = cosines[at, item], some[at]
-                owner = np.searchsorted(first, at, "right") - 1
                 best: dict[tuple[int, int], tuple] = {}
-                for d, p, i, cosine in zip(owner.tolist(), at.tolist(), item.tolist(), cosines.tolist()):
-                    item_id, words, answer = items[i]
-                    begin = max(0, (p - int(first[d]) - 1) * BLOCK)
-                    end = begin + 4 * BLOCK + len(words)
-                    near = split[d][begin:end]
-                    shared = common_subsequence(words, near) / len(words)
-                    if shared < (SHARED if len(words) >= SHORT else SHARED_SHORT) or shared <= best.get((d, i), (0, 0, 0))[1]:
+                for d, i, block in sorted(keys.stretches(split)):
+                    _, words, answer = items[i]
+                    begin = block * BLOCK
+                    near = split[d][begin : begin + int(keys.reach[i])]
+                    shared = common_subsequence(words, near)
+                    if shared < keys.needed[i] or shared <= best.get((d, i), (0,))[0]:
+                        continue
+                    if common_subsequence(answer, near) < ANSWER * len(answer):
                         continue
-                    if common_subsequence(answer, near) >= ANSWER * len(answer):
-                        best[d, i] = (cosine, shared, begin, min(end, len(split[d])) - 1)
-                found += [(ids[a + d], items[i][0], *row) for (d, i), row in best.items()]
+                    similarity = cosine(near, i)
+                    if similarity >= COSINE or lies_close(words, near, int(keys.needed[i])):
+                        best[d, i] = (shared, similarity, begin, begin + len(near) - 1)
+                found += [
+                    (ids[a + d], items[i][0], similarity, shared / len(items[i][1]), first, last)
+                    for (d, i), (shared, similarity, first, last) in best.items()
+                ]
             yield pd.DataFrame(found, columns=["doc_id", "item_id", "cosine", "shared", "first_word", "last_word"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(leaks, RESULT)
@@ -174,7 +229,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``benchmark`` (``item_id, text`` and, if it has one, ``answer``) must fit in every task's
     memory; without an answer, an item's last sentence of three words or more stands for it. ``shared`` is the share
     of the item's words found in order between ``first_word`` and ``last_word``, ``cosine`` the
-    passage's similarity. Null and empty texts and items match nothing. Repeated rows each
+    similarity of the nearest passage there. Null and empty texts and items match nothing. Repeated rows each
     have their leaks. Other columns are ignored.
     """
     columns = ["item_id", "text", *[c for c in ("answer",) if c in benchmark.columns]]
@@ -189,10 +244,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = docs.sparkSession.createDataFrame([], RESULT)
     for i in range(0, len(items), ITEMS_AT_ONCE):
         part = items[i : i + ITEMS_AT_ONCE]
-        space = PassageSpace([words for _, words, _ in part], frequency, documents)
-        if space.code:
-            basis = latent_space(docs, space, np.array([space.vector(words) for _, words, _ in part]))
-            found = found.unionByName(_search(docs, space, basis, part))
+        texts = [words for _, words, _ in part]
+        space = PassageSpace(texts, frequency, documents)
+        basis = latent_space(docs, space, np.array([space.vector(words) for words in texts]))
+        found = found.unionByName(_search(docs, space, basis, KeyWords(texts, frequency), part))
     return found
 
 
