@@ -44,6 +44,15 @@ def test_names_follow_gender_script_and_person(spark):
     assert re.fullmatch("Госпожа [а-яА-Я]+на [а-яА-Я]+", new[1])
 
 
+def test_later_mentions_and_titles_without_gender(spark):
+    new = replaced(spark, "Mrs Anna Weber called. Weber said Anna's key is Weber's; write to Weber@x.org.", "Frau Dr. Weber, Prof. Ito", "Weber@x.org")
+    found = re.fullmatch(r"Mrs (\w+) (\w+) called\. (\w+) said (\w+)'s key is (\w+)'s; write to (\S+)\.", new[0])
+    assert found and found[2] == found[3] == found[5] != "Weber" and found[1] == found[4] != "Anna" and found[6] == new[2]
+    assert re.fullmatch(rf"Frau Dr\. {found[2]}, Prof\. (?!Ito)\w+", new[1])
+    docs = spark.createDataFrame([(1, "Dr Jane Doe met Doe. They left.")], "doc_id long, text string")
+    assert pseudonymize(docs, "k").first().n_replaced == 2
+
+
 def test_made_up_names_never_meet(spark):
     names = spark.range(20000).select(F.concat(F.lit("Name"), F.col("id").cast("string")).alias("name"), F.lit("").alias("gender"))
     made = made_up_names(names, "k")

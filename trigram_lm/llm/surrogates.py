@@ -5,7 +5,8 @@ through keyed permutations of all values of their format. Different values there
 never share a surrogate, and one value gets the same surrogate everywhere, also where it
 is written with other separators or in capitals, without any table of values.
 
-Names after a title get made-up names that match the title's gender and the script. Two
+Names after a title get made-up names that match the title's gender and the script, also
+where the same document has them without a title. Two
 names could meet in one made-up name, so those are checked over the whole corpus and told
 apart by a further syllable.
 
@@ -30,19 +31,24 @@ NUMBER = (
 )
 ENTITY = f"{EMAIL}|{IP}|{PHONE}|{NUMBER}"
 
-# Titles by the gender they state.
+# Titles by the gender they state; "n" states none.
 TITLES = {
     "f": ["Mrs", "Ms", "Miss", "Mme", "Madame", "Frau", "Sra", "Señora", "Doña", "Госпожа"],
     "m": ["Mr", "Monsieur", "Herr", "Sr", "Señor", "Don", "Господин"],
+    "n": ["Mx", "Dr", "Doctor", "Doktor", "Docteur", "Doctora", "Dra", "Prof", "Professor", "Professeur", "Profesor", "Profesora", "Доктор", "Профессор"],
 }
-_WORD = r"\p{Lu}[\p{L}'’-]+"
-NAME = rf"(?<!\p{{L}})({'|'.join(TITLES['f'] + TITLES['m'])})(\.? )({_WORD})(?: ({_WORD}))?"
+# Without the ending of "Weber's".
+_WORD = r"\p{Lu}(?=['’-]?\p{L})\p{L}*+(?:['’-](?!s(?!\p{L}))\p{L}++)*+"
+_FURTHER = rf"(?:(?:{'|'.join(TITLES['n'])})\.? )*+"
+NAME = rf"(?<!\p{{L}})({'|'.join(sum(TITLES.values(), []))})(\.? {_FURTHER})({_WORD})(?: ({_WORD}))?"
+# Or a capitalised word by itself, outside e-mail addresses.
+MENTION = rf"{NAME}|(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}_])(?<!@[\w.-]{{0,253}}){_WORD}(?![\p{{L}}\p{{N}}._%+-]*+@)"
 # Syllables of made-up names, and the endings of given names, by script.
 SYLLABLES = {
     "latin": ["ba", "be", "da", "de", "fe", "ga", "ka", "la", "le", "li", "ma", "me", "mi", "na", "ne", "ra", "re", "sa", "te", "vi"],
     "cyrillic": ["ба", "ве", "га", "да", "ди", "за", "ка", "ла", "ле", "ли", "ма", "ми", "на", "не", "ра", "ре", "са", "та", "ти", "ша"],
 }
-ENDINGS = {"latin": {"f": "na", "m": "ron", "": "ll"}, "cyrillic": {"f": "на", "m": "рон", "": "лов"}}
+ENDINGS = {"latin": {"f": "na", "m": "ron", "n": "el", "": "ll"}, "cyrillic": {"f": "на", "m": "рон", "n": "ель", "": "лов"}}
 
 _ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"]
 
@@ -167,7 +173,6 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     part = lambda i: F.regexp_extract_all("text", F.lit(NAME), F.lit(i))
     titled = rows.filter(F.col("text").rlike(NAME)).select("__key", F.explode(F.arrays_zip(*[part(i).alias(f"p{i}") for i in (1, 3, 4)])).alias("m"))
     titled = titled.select("__key", F.col("m.*")).toDF("__key", "title", "first", "second")
-    female = F.col("title").isin(TITLES["f"])
     both = F.col("second") != ""
     names = materialize(
         titled.select(
@@ -175,7 +180,7 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
             F.explode(
                 F.array(
                     F.struct(F.when(both, F.col("second")).otherwise(F.col("first")).alias("name"), F.lit("").alias("gender")),
-                    F.struct(F.when(both, F.col("first")).alias("name"), F.when(female, "f").otherwise("m").alias("gender")),
+                    F.struct(F.when(both, F.col("first")).alias("name"), _gender(F.col("title")).alias("gender")),
                 )
             ).alias("n"),
         ).select("__key", "n.*").filter("name is not null").distinct(),
@@ -189,25 +194,28 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     rows = rows.join(by_text, F.col("__key") == F.col("__text"), "left")
 
     named = lambda m: _named(m, F.col("__names"))
-    matches = F.regexp_extract_all("text", F.lit(NAME), F.lit(0))
+    matches = F.regexp_extract_all("text", F.lit(MENTION), F.lit(0))
     rows = rows.withColumn("__m", F.when(F.col("__names").isNotNull(), matches))
-    rows = rows.withColumn("__t", F.when(F.size("__m") > 0, _replaced(F.col("text"), NAME, F.transform("__m", named))).otherwise(F.col("text")))
+    rows = rows.withColumn("__t", F.when(F.size("__m") > 0, _replaced(F.col("text"), MENTION, F.transform("__m", named))).otherwise(F.col("text")))
     rows = rows.withColumn("__e", F.regexp_extract_all("__t", F.lit(ENTITY), F.lit(0)))
     new = F.when(F.size("__e") > 0, _replaced(F.col("__t"), ENTITY, F.transform("__e", lambda m: surrogate(m, key)))).otherwise(F.col("__t"))
-    places = F.greatest(F.size("__m"), F.lit(0)) + F.greatest(F.size("__e"), F.lit(0))
+    places = F.greatest(F.size(F.filter("__m", lambda m: named(m) != m)), F.lit(0)) + F.greatest(F.size("__e"), F.lit(0))
     rows = rows.withColumn("__new", new).withColumn("n_replaced", F.coalesce(places, F.lit(0)))
     return rows.select(*[F.col("__new").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns], "n_replaced")
 
 
+def _gender(title: Column) -> Column:
+    return F.when(title.isin(TITLES["f"]), "f").when(title.isin(TITLES["m"]), "m").otherwise("n")
+
+
 def _named(match: Column, names: Column) -> Column:
-    """A title and name with the name's words replaced."""
+    """A title and name, or a word by itself, with the words that are names replaced."""
     title, gap, first, second = (F.regexp_extract(match, NAME, i) for i in range(1, 5))
-    gender = F.when(title.isin(TITLES["f"]), "f:").otherwise("m:")
-    surname = lambda w: names[F.concat(F.lit(":"), w)]
-    return F.concat(
-        title, gap,
-        F.when(second == "", surname(first)).otherwise(F.concat(names[F.concat(gender, first)], F.lit(" "), surname(second))),
-    )
+    known = lambda w, *kinds: F.coalesce(*[F.try_element_at(names, F.concat(F.lit(k) if isinstance(k, str) else k, F.lit(":"), w)) for k in kinds], w)
+    # A title without a gender leaves it to the document's other mentions.
+    given = F.when(_gender(title) == "n", known(first, "f", "m", "n")).otherwise(known(first, _gender(title)))
+    titled = F.concat(title, gap, F.when(second == "", known(first, "")).otherwise(F.concat(given, F.lit(" "), known(second, ""))))
+    return F.when(title == "", known(match, "", "f", "m", "n")).otherwise(titled)
 
 
 def pseudonymize_documents(spark: SparkSession, data_dir: str, key: str = "change-me") -> DataFrame:
