@@ -30,6 +30,17 @@ def test_kinds_and_looks(spark):
     assert not set(text.split()) & set(new.split()) - {"+1"}
 
 
+def test_phone_formats_and_scripts_of_addresses(spark):
+    phones = ["+33 1 23 45 67 89", "+34 612 34 56 78", "555 123 4567"]
+    users = ["почта", "ταχυδρομος", "דואר", "żółć", "电子邮件", "전자우편"]
+    new = replaced(spark, *phones, *[f"{u}@x.org" for u in users])
+    for old, made in zip(phones, new):
+        assert old != made and re.sub(r"\d", "0", old) == re.sub(r"\d", "0", made)
+    for old, made in zip(users, new[3:]):
+        user = made.split("@")[0]
+        assert len(user) == len(old) and user.isalnum() and sum(a == b for a, b in zip(old, user)) < len(old) / 2 + 1 and user != old
+
+
 def test_one_value_has_one_surrogate(spark):
     new = replaced(spark, "(980) 555-6268", "+1 980-555-6268", "X@Y.COM", "x@y.com", "4111111111111111", "4111-1111-1111-1111")
     digits = [re.sub(r"\D", "", t)[-10:] for t in new]

@@ -24,7 +24,10 @@ from trigram_lm.sources.tables import read_table
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 EMAIL = r"[\p{L}\p{N}][\p{L}\p{N}._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 IP = rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\w)"
-PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<!\w)(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\w)"
+PHONE = (
+    r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]\d{2}(?!\d)){3,4}"
+    r"|(?<!\w)(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
+)
 NUMBER = (
     r"(?<!\w)(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5}|\d{3}-\d{2}-\d{4}"
     r"|[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)"
@@ -51,6 +54,14 @@ SYLLABLES = {
 ENDINGS = {"latin": {"f": "na", "m": "ron", "n": "el", "": "ll"}, "cyrillic": {"f": "на", "m": "рон", "n": "ель", "": "лов"}}
 
 _ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"]
+# Further Latin, Greek, Cyrillic, Armenian, Hebrew, Arabic, Indic, Thai, Georgian, Vietnamese and Japanese letters and digits.
+_BLOCKS = [
+    (0x100, 0x24F), (0x370, 0x3FF), (0x400, 0x52F), (0x531, 0x587), (0x5D0, 0x5EA), (0x620, 0x6FF), (0x900, 0x97F), (0x980, 0x9FF),
+    (0xB80, 0xBFF), (0xE00, 0xE7F), (0x10D0, 0x10FA), (0x1E00, 0x1EFF), (0x3041, 0x3096), (0x30A1, 0x30FA),
+]
+_ALPHABETS += ["".join(c for c in map(chr, range(a, b + 1)) if c.isalnum() and c.lower() == c) for a, b in _BLOCKS]
+# Chinese characters and Korean syllables fill their ranges.
+_RANGES = [(0x4E00, 0x9FFF), (0xAC00, 0xD7A3)]
 
 
 def _draw(key: str, *parts: Column) -> Column:
@@ -86,8 +97,11 @@ def permuted_word(word: Column, key: str) -> Column:
 
         def shift(c: Column, at: Column) -> Column:
             by = F.conv(F.substring(stream, F.pmod(at * 2, F.lit(62)) + 1, F.lit(3)), 16, 10).cast("int")
-            new = c
-            for alphabet in _ALPHABETS:
+            new, code = c, F.ascii(c)
+            for a, b in _RANGES:
+                shifted = F.hex(F.pmod(code - a + by, F.lit(b - a + 1)) + a)
+                new = F.when(code.between(a, b), F.decode(F.unhex(shifted), "UTF-16BE")).otherwise(new)
+            for alphabet in reversed(_ALPHABETS):
                 place = F.instr(F.lit(alphabet), c)
                 new = F.when(place > 0, F.substring(F.lit(alphabet), F.pmod(place - 1 + by, F.lit(len(alphabet))) + 1, F.lit(1))).otherwise(new)
             return new
