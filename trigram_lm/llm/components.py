@@ -28,10 +28,12 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     before = _digest(links)
     while before[0]:
         both = links.union(links.select(F.col("v"), F.col("u")))
+        # Saved, so that Spark can split the join at a node with very many links.
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        least = materialize(least, "least-neighbours")
         links = both.join(least, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         links = materialize(links, "links")
-        least = links.groupBy("u").agg(F.min("v").alias("m"))
+        least = materialize(links.groupBy("u").agg(F.min("v").alias("m")), "least-neighbours")
         ties = links.join(least, "u").filter("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         links = materialize(ties.union(least.select("u", F.col("m").alias("v"))).distinct(), "links")
         after = _digest(links)
