@@ -3,10 +3,15 @@
 import random
 from collections import Counter, defaultdict
 
+import pytest
+from pyspark.sql import functions as F
+
 from trigram_lm.operators.counts import trigram_counts
-from trigram_lm.operators.features import trigram_features
+from trigram_lm.operators.features import attach_last_word_count, attach_middle_word_count, saved_prefix_counts, trigram_features
 from trigram_lm.operators.ranking import rank_within_context, top_continuations
+from trigram_lm.plans import corpus_jobs
 from trigram_lm.plans.model import corpus_records
+from trigram_lm.sources.stages import persist_stage
 
 LETTERS = "אבגדהוזחטיכלמנסעפצקרשת"
 
@@ -71,3 +76,66 @@ def test_features_laws_hold_under_skew(spark):
     lines = spark.createDataFrame(skewed_lines(11), "shard string, offset bigint, value string")
     features = trigram_features(trigram_counts(corpus_records(lines))).collect()
     assert all(r.n3 <= r.c2 <= r.c0 and r.n2 <= r.c1 for r in features)
+
+
+@pytest.fixture
+def low_thresholds(spark):
+    """Even these small tables count as skewed, and no join is a broadcast."""
+    low = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {key: spark.conf.get(key) for key in low}
+    for key, value in low.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+def hot_trigrams(spark, folder):
+    """Made-up counts: the middle word of half of all triples is the same."""
+    rng = random.Random(5)
+    keys = {(word(rng) + word(rng), "שדז" if i % 2 else word(rng), word(rng) + word(rng)) for i in range(12_000)}
+    rows = spark.createDataFrame([(*k, rng.randint(1, 9)) for k in sorted(keys)], "w1 string, w2 string, w3 string, n3 bigint")
+    return persist_stage(rows.repartition(8), f"{folder}/counts")
+
+
+def final_plan(df):
+    """The plan as adaptive execution left it after running ``df``."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_hot_words_are_split_in_every_lookup(spark, low_thresholds, tmp_path):
+    trigrams = hot_trigrams(spark, tmp_path)
+    bigrams, unigrams = saved_prefix_counts(trigrams)
+    assert "skew=true" in final_plan(attach_middle_word_count(trigrams, unigrams))
+    swapped = trigrams.select("w1", F.col("w3").alias("w2"), F.col("w2").alias("w3"), "n3")
+    assert "skew=true" in final_plan(attach_last_word_count(swapped, unigrams))
+    # The whole count table, in each way of filling it.
+    for mode in ("prefix", "positional"):
+        assert "skew=true" in final_plan(trigram_features(trigrams, mode=mode))
+
+
+def test_hot_words_give_the_same_counts(spark, low_thresholds, tmp_path):
+    trigrams = hot_trigrams(spark, tmp_path)
+    starts = Counter()
+    for r in trigrams.collect():
+        starts[r.w1] += r.n3
+        starts[r.w1, r.w2] += r.n3
+    for mode in ("prefix", "carry"):
+        for r in trigram_features(trigrams, mode=mode).collect():
+            assert r.c2 == starts[r.w1, r.w2]
+            for got, key in ((r.n2, (r.w2, r.w3)), (r.c1, r.w2), (r.n1, r.w3)):
+                assert got == starts[key] or (mode == "carry" and key not in starts)
+
+
+def test_records_are_judged_before_they_are_shuffled(spark, sf0001):
+    for job in (corpus_jobs.filter_trigram_arity, corpus_jobs.filter_alphabet, corpus_jobs.trigram_counts):
+        logical = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+        # Plans print from the result down to the scan: the filter stands below the last aggregate.
+        assert logical.rindex("Filter") > logical.rindex("Aggregate"), logical

@@ -60,22 +60,17 @@ FUNNEL_METRICS = (
 def record_funnel(lines: DataFrame, alphabet: str = HEBREW) -> DataFrame:
     """``metric, value``: the record funnel of the counting job, from one pass over the records.
 
-    Copies collapse per ``(shard, offset)``, keeping how many there were; rejected
-    records then group by their first failing check and valid ones by triple, in one
-    aggregate that combines partially in the map tasks. Every metric is read from that
-    saved, trigram-sized table.
+    Records are judged in the scan, and only the verdict and a valid record's words are
+    shuffled. Copies collapse per ``(shard, offset)``, keeping how many there were; rejected
+    records then group by their first failing check and valid ones by triple. Both
+    aggregates combine partially in the map tasks. Every metric is read from that saved,
+    trigram-sized table.
     """
-    records = lines.groupBy("shard", "offset").agg(
-        F.first("value").alias("value"), F.count(F.lit(1)).alias("copies")
-    )
-    classified = classify_records(records, alphabet, keep=("copies",))
     valid = F.col("reason").isNull()
-    grouped = classified.groupBy(
-        "reason",
-        F.when(valid, F.get("tokens", 0)).alias("w1"),
-        F.when(valid, F.get("tokens", 1)).alias("w2"),
-        F.when(valid, F.get("tokens", 2)).alias("w3"),
-    ).agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("records"))
+    words = [F.when(valid, F.get("tokens", i)).alias(f"w{i + 1}") for i in range(3)]
+    judged = classify_records(lines, alphabet, keep=("shard", "offset")).select("shard", "offset", "reason", *words)
+    records = judged.groupBy(*judged.columns).agg(F.count(F.lit(1)).alias("copies"))
+    grouped = records.groupBy("reason", "w1", "w2", "w3").agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("records"))
     groups = materialize(grouped, "funnel")
     reason = F.col("reason")
     row = groups.agg(

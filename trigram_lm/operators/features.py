@@ -18,7 +18,10 @@ Three ways to fill the counts, chosen by ``mode``:
 
 Every lookup is a many-to-one equi-join that keeps every triple. No side is hinted
 for broadcast: adaptive execution measures each side after its shuffle and
-broadcasts it only when it is small, and splits a skewed join partition otherwise.
+broadcasts it only when it is small, and otherwise splits the partition of a hot word.
+It can split only if both sides come straight from a shuffle, so the pair and word
+counts are saved before they are looked up: an aggregate in the join's own stage would
+keep all of a common word's triples in one task.
 The only broadcasts are tables whose size is bounded by the partition count.
 """
 
@@ -29,7 +32,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trigram_lm.operators.counts import bigram_prefix_counts, corpus_total, unigram_prefix_counts
+from trigram_lm.operators.counts import bigram_prefix_counts, corpus_total
 from trigram_lm.session import shuffle_partitions
 from trigram_lm.sources.stages import materialize
 
@@ -37,6 +40,16 @@ MODES = ("prefix", "carry", "positional")
 FEATURE_COLUMNS = ("n3", "c2", "n2", "c1", "n1", "c0")
 
 
+def saved_prefix_counts(trigrams: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """The pair table ``*by, a, b, n`` and the word table ``*by, a, n``, saved for lookups.
+
+    Words are summed from the pairs, so the triples are read once.
+    """
+    bigrams = materialize(bigram_prefix_counts(trigrams, by), "pair-counts")
+    unigrams = bigrams.groupBy(*by, "a").agg(F.sum("n").cast("bigint").alias("n"))
+    return bigrams, materialize(unigrams, "word-counts")
+
+
 def _lookup(
     df: DataFrame,
     table: DataFrame,
@@ -60,7 +73,10 @@ def _lookup(
 
 
 def attach_context_count(df: DataFrame, bigrams: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Adds ``c2``, the count of the triple's leading pair ``(w1, w2)``; always found."""
+    """Adds ``c2``, the count of the triple's leading pair ``(w1, w2)``; always found.
+
+    Here as in the other lookups, pass saved counts (:func:`saved_prefix_counts`).
+    """
     return _lookup(df, bigrams, {"w1": "a", "w2": "b"}, "n", "c2", by, how="inner")
 
 
@@ -182,8 +198,7 @@ def features_for_windows(windows: DataFrame, trigrams: DataFrame, by: Sequence[s
     Adds ``n3, c2, n2, c1, n1, c0``; every lookup that misses gives 0, so the smoothed
     score of an unseen triple still blends its pair and word evidence.
     """
-    bigrams = bigram_prefix_counts(trigrams, by)
-    unigrams = unigram_prefix_counts(trigrams, by)
+    bigrams, unigrams = saved_prefix_counts(trigrams, by)
     out = _lookup(windows, trigrams, {"w1": "w1", "w2": "w2", "w3": "w3"}, "n3", "n3", by)
     out = _lookup(out, bigrams, {"w1": "a", "w2": "b"}, "n", "c2", by)
     out = attach_last_pair_count(out, bigrams, by)
@@ -194,8 +209,9 @@ def features_for_windows(windows: DataFrame, trigrams: DataFrame, by: Sequence[s
 
 def _positional(trigrams: DataFrame, by: Sequence[str]) -> DataFrame:
     mid_pairs = trigrams.groupBy(*by, F.col("w2").alias("a"), F.col("w3").alias("b")).agg(F.sum("n3").alias("n"))
-    mids = trigrams.groupBy(*by, F.col("w2").alias("a")).agg(F.sum("n3").alias("n"))
-    lasts = trigrams.groupBy(*by, F.col("w3").alias("a")).agg(F.sum("n3").alias("n"))
+    mid_pairs = materialize(mid_pairs, "middle-pairs")
+    mids = materialize(mid_pairs.groupBy(*by, "a").agg(F.sum("n").alias("n")), "middle-words")
+    lasts = materialize(mid_pairs.groupBy(*by, F.col("b").alias("a")).agg(F.sum("n").alias("n")), "last-words")
     out = _lookup(trigrams, mid_pairs, {"w2": "a", "w3": "b"}, "n", "n2", by, how="inner")
     out = _lookup(out, mids, {"w2": "a"}, "n", "c1", by, how="inner")
     return _lookup(out, lasts, {"w3": "a"}, "n", "n1", by, how="inner")
@@ -217,17 +233,19 @@ def trigram_features(
         raise ValueError(f"mode must be one of {MODES}")
     by = list(by)
     base = trigrams.select(*by, "w1", "w2", "w3", F.col("n3").cast("bigint").alias("n3"))
-    bigrams = bigram_prefix_counts(base, by)
+    if mode == "carry" and by:
+        raise ValueError("carry mode takes no grouping keys")
+    if mode == "positional":
+        bigrams = materialize(bigram_prefix_counts(base, by), "pair-counts")
+    else:
+        bigrams, unigrams = saved_prefix_counts(base, by)
     out = attach_context_count(base, bigrams, by)
     if mode == "prefix":
-        unigrams = unigram_prefix_counts(base, by)
         out = attach_last_pair_count(out, bigrams, by, hit="hit_n2" if hits else None)
         out = attach_middle_word_count(out, unigrams, by, hit="hit_c1" if hits else None)
         out = attach_last_word_count(out, unigrams, by, hit="hit_n1" if hits else None)
     elif mode == "carry":
-        if by:
-            raise ValueError("carry mode takes no grouping keys")
-        out = attach_counts_asof(out, bigrams, unigram_prefix_counts(base), buckets)
+        out = attach_counts_asof(out, bigrams, unigrams, buckets)
     else:
         out = _positional(out, by)
     out = attach_corpus_total(out, corpus_total(base, by), by)

@@ -49,7 +49,8 @@ def number_in_order(df: DataFrame, order: Sequence[Column], name: str = "global_
 def rank_within_context(model: DataFrame, name: str = "position") -> DataFrame:
     """Adds the 1-based rank of each triple among its context's continuations."""
     numbered = number_in_order(model, (F.col("w1").asc(), F.col("w2").asc(), *continuation_order()), "_g")
-    starts = numbered.groupBy(*CONTEXT).agg(F.min("_g").alias("_start"))
+    # Saved, so that Spark can split the join at a hot context.
+    starts = materialize(numbered.groupBy(*CONTEXT).agg(F.min("_g").alias("_start")), "context-starts")
     return numbered.join(starts, list(CONTEXT)).select(
         *[F.col(c) for c in model.columns], (F.col("_g") - F.col("_start") + F.lit(1)).cast("bigint").alias(name)
     )

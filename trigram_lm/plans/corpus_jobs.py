@@ -12,7 +12,7 @@ separated by single spaces and field 2 is a whole number >= 0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trigram_lm.functions.text import HEBREW, ngram_tokens
@@ -35,6 +35,7 @@ from trigram_lm.operators.features import (
     attach_last_pair_count as last_pair_count_of,
     attach_last_word_count as last_word_count_of,
     attach_middle_word_count as middle_word_count_of,
+    saved_prefix_counts,
     trigram_features as features_of,
 )
 from trigram_lm.operators.ranking import sort_by_context as sorted_by_context, top_continuations as top_of
@@ -246,9 +247,9 @@ def century_word_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_shards_into_trigram_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """A count table kept current by merging the corpus shards one at a time, in name order.
+    """A count table kept current by merging corpus shards as they arrive, each once.
 
-    Each merge adds one shard's counts to the triples it touches and logs the shard.
+    A merge adds each shard's counts to the triples it touches and logs the shard.
     The shards are offered a second time, as a re-run after a partial failure would
     offer them; every one is skipped. Returns ``w1, w2, w3, n3, shards``, equal to a
     single pass over all shards.
@@ -275,15 +276,17 @@ def parse_ngram_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_records(dedupe(read_ngram_lines(spark, data_dir)))
 
 
+def _words(tokens: Column) -> list[Column]:
+    return [F.get(tokens, i).alias(f"w{i + 1}") for i in range(3)]
+
+
 def filter_trigram_arity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records with exactly three tokens: ``shard, offset, w1, w2, w3, value``."""
-    lines = dedupe(read_ngram_lines(spark, data_dir))
+    lines = read_ngram_lines(spark, data_dir)
     kept = arity_filter(lines.select("shard", "offset", "value", ngram_tokens("value").alias("tokens")))
-    return kept.select(
-        "shard", "offset",
-        F.get("tokens", 0).alias("w1"), F.get("tokens", 1).alias("w2"), F.get("tokens", 2).alias("w3"),
-        "value",
-    )
+    # Records are judged in the scan, so only those kept are shuffled for their copies to collapse.
+    kept = dedupe(kept.select("shard", "offset", "value"))
+    return kept.select("shard", "offset", *_words(ngram_tokens("value")), "value")
 
 
 def filter_alphabet(spark: SparkSession, data_dir: str, alphabet: str = HEBREW) -> DataFrame:
@@ -291,13 +294,9 @@ def filter_alphabet(spark: SparkSession, data_dir: str, alphabet: str = HEBREW)
 
     The count field is not examined.
     """
-    lines = dedupe(read_ngram_lines(spark, data_dir))
-    tokens = lines.select("shard", "offset", ngram_tokens("value").alias("tokens"))
+    tokens = read_ngram_lines(spark, data_dir).select("shard", "offset", ngram_tokens("value").alias("tokens"))
     kept = alphabet_filter(arity_filter(tokens), alphabet)
-    return kept.select(
-        "shard", "offset",
-        F.get("tokens", 0).alias("w1"), F.get("tokens", 1).alias("w2"), F.get("tokens", 2).alias("w3"),
-    )
+    return kept.select("shard", "offset", *_words(F.col("tokens"))).distinct()
 
 
 def quarantine_rejected_records(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -306,9 +305,9 @@ def quarantine_rejected_records(spark: SparkSession, data_dir: str, folder: str
     Returns ``shard, offset, value, reason`` read back from the table.
     """
     folder = folder or new_run_folder(spark, "quarantine")
-    classified = classify_records(dedupe(read_ngram_lines(spark, data_dir)))
+    classified = classify_records(read_ngram_lines(spark, data_dir))
     rejected = classified.where(F.col("reason").isNotNull()).select("shard", "offset", "value", "reason")
-    return persist_stage(rejected, f"{folder}/rejected")
+    return persist_stage(rejected.distinct(), f"{folder}/rejected")
 
 
 def validate_counts_strict(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -401,7 +400,7 @@ def lookup_miss_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _counts_with(trigrams: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return trigrams, bigram_prefix_counts(trigrams), unigram_prefix_counts(trigrams)
+    return trigrams, *saved_prefix_counts(trigrams)
 
 
 def attach_context_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Keeping a trigram count table current as corpus shards arrive, one shard at a time.
 
-A merge saves the shard's own counts in a new folder and then logs the shard with that
-folder. Only logged folders are ever read, so a merge that stops before its log entry
-leaves nothing behind in the counts and can simply be run again. A shard already in the
-log is skipped. Nothing is overwritten, and no merge reads what others wrote.
+A merge saves the new shards' own counts as a batch and then logs each shard with it. Only
+logged shards are ever counted, so a merge that stops before its log entries leaves
+nothing behind in the counts and can simply be run again. A shard already in the log is
+skipped. Nothing is overwritten, and no merge reads what others wrote.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from trigram_lm.operators.counts import trigram_counts
 from trigram_lm.plans.model import corpus_records
 
 TRIPLE = ("w1", "w2", "w3")
+LOG = "shard string, batch string"
+COUNTS = "shard string, w1 string, w2 string, w3 string, n3 bigint, batch string"
 
 
 class ShardMergedCounts:
@@ -29,52 +31,51 @@ class ShardMergedCounts:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.log_path = f"{self.folder}/merged_shards"
+        self.counts_path = f"{self.folder}/counts"
         self.alphabet = alphabet
 
-    def merged(self) -> dict[str, str]:
-        """Merged shard names with the folders of their counts (one small row per shard)."""
+    def log(self) -> DataFrame:
+        """``shard, batch``: the batch that holds each merged shard's counts."""
         try:
-            rows = self.spark.read.parquet(self.log_path).collect()
+            entries = self.spark.read.schema(LOG).parquet(self.log_path)
         except AnalysisException:
-            return {}  # no shard merged yet: the log does not exist
-        return {r["shard"]: r["counts"] for r in rows}
+            entries = self.spark.createDataFrame([], LOG)  # no shard merged yet: the log does not exist
+        return entries.groupBy("shard").agg(F.min("batch").alias("batch"))
+
+    def merged(self) -> set[str]:
+        """The names of the merged shards (one small row per shard)."""
+        return {r["shard"] for r in self.log().collect()}
 
     def current(self) -> DataFrame:
         """The current counts ``w1, w2, w3, n3, shards``."""
-        folders = [f"{self.folder}/{counts}" for counts in self.merged().values()]
-        schema = "w1 string, w2 string, w3 string, n3 bigint"
-        rows = self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
-        return rows.groupBy(*TRIPLE).agg(
+        try:
+            rows = self.spark.read.schema(COUNTS).parquet(self.counts_path)
+        except AnalysisException:
+            rows = self.spark.createDataFrame([], COUNTS)
+        return rows.join(self.log(), ["shard", "batch"], "left_semi").groupBy(*TRIPLE).agg(
             F.sum("n3").cast("bigint").alias("n3"), F.count(F.lit(1)).cast("bigint").alias("shards")
         )
 
-    def save_counts(self, counts: DataFrame) -> str:
-        """Writes one shard's ``w1, w2, w3, n3`` to a new folder; they count once :meth:`log` names it."""
-        name = f"counts/{uuid.uuid4().hex}"
-        counts.select(*TRIPLE, "n3").write.mode("errorifexists").parquet(f"{self.folder}/{name}")
-        return name
+    def save_counts(self, records: DataFrame) -> str:
+        """Saves the counts of each shard in ``records`` as a new batch; :meth:`enter` makes them count."""
+        batch = f"batch-{uuid.uuid4().hex}"
+        trigram_counts(records, by=("shard",)).write.mode("errorifexists").parquet(f"{self.counts_path}/batch={batch}")
+        return batch
 
-    def log(self, shard: str, counts: str) -> None:
-        """Makes the saved counts of a shard part of the table."""
-        entry = self.spark.createDataFrame([(shard, counts)], "shard string, counts string")
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+    def enter(self, shards: Iterable[str], batch: str) -> None:
+        """Logs the shards of a saved batch, which makes their counts part of the table."""
+        entries = self.spark.createDataFrame([(s, batch) for s in shards], LOG)
+        entries.coalesce(1).write.mode("append").parquet(self.log_path)
 
     def merge_all(self, lines: DataFrame, shards: Iterable[str]) -> list[str]:
-        """Merges the given shards of ``lines`` in name order; returns those merged now.
+        """Merges the given shards of ``lines``; returns those merged now, in name order.
 
         The lines are read once, however many shards they hold.
         """
         done = self.merged()
         new = [s for s in sorted(shards) if s not in done]
-        if not new:
-            return []
-        records = corpus_records(lines.where(F.col("shard").isin(new)), self.alphabet)
-        staged = f"{self.folder}/staged/{uuid.uuid4().hex}"
-        counts = trigram_counts(records, by=("shard",)).withColumn("part", F.col("shard"))
-        counts.write.partitionBy("part").parquet(staged)
-        for shard in new:
-            rows = self.spark.read.schema("w1 string, w2 string, w3 string, n3 bigint, shard string, part string").parquet(staged)
-            self.log(shard, self.save_counts(rows.where(F.col("part") == shard)))
+        if new:
+            self.enter(new, self.save_counts(corpus_records(lines.where(F.col("shard").isin(new)), self.alphabet)))
         return new
 
 

@@ -97,7 +97,7 @@ def resume_from_pair_counts(spark: SparkSession, stage_path: str, folder: str |
     """
     folder = folder or new_run_folder(spark, "resume")
     stage = load_stage(spark, stage_path)
-    counted = attach_last_word_count(stage, unigram_prefix_counts(stage))
+    counted = attach_last_word_count(stage, persist_stage(unigram_prefix_counts(stage), f"{folder}/word_counts"))
     features = persist_stage(attach_corpus_total(counted, corpus_total(stage)), f"{folder}/features")
     model = score(features)
     export_path = None

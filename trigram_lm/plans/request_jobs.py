@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from trigram_lm.functions.scoring import interpolated_probability
 from trigram_lm.functions.text import context_words
-from trigram_lm.operators.counts import bigram_prefix_counts, corpus_total, unigram_prefix_counts
+from trigram_lm.operators.counts import corpus_total
+from trigram_lm.operators.features import saved_prefix_counts
 from trigram_lm.operators.ranking import best_continuation, number_in_order, rank_within_context
 from trigram_lm.plans.corpus_jobs import corpus_model, saved_corpus_trigrams
 from trigram_lm.sources.stages import materialize
@@ -64,9 +65,10 @@ def answer_requests(requests: DataFrame, ranked: DataFrame, sizes: DataFrame | N
     Each request expands to one slot per rank it can receive (at most its context's
     number of continuations), and the slots equi-join the ranked continuations on
     ``(w1, w2, rank)``, so no request is paired with more rows than it returns.
-    ``sizes`` may be passed in when it was saved before.
+    ``sizes`` may be passed in when it was saved before; Spark can split the join at a hot
+    context only if it was.
     """
-    sizes = context_sizes(ranked) if sizes is None else sizes
+    sizes = materialize(context_sizes(ranked), "context-sizes") if sizes is None else sizes
     wanted = requests.where(F.col("k") >= 1)
     slots = wanted.join(sizes, ["w1", "w2"]).select(
         "request_id",
@@ -94,7 +96,7 @@ def unseen_continuations(asked: DataFrame, trigrams: DataFrame) -> DataFrame:
     ``k`` commonest will do; they are among the first ``k`` + (followers of ``w2``) in the
     corpus's one list of words by count.
     """
-    bigrams, unigrams = bigram_prefix_counts(trigrams), unigram_prefix_counts(trigrams)
+    bigrams, unigrams = saved_prefix_counts(trigrams)
     followers = bigrams.where("n > 0").select(F.col("a").alias("w2"), F.col("b").alias("w3"), F.col("n").alias("n2"))
     followers = materialize(followers.join(asked.select("w2"), "w2", "left_semi"), "followers")
     common = unigrams.where("n > 0").select(F.col("a").alias("w3"), "n")
