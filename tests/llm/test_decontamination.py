@@ -2,6 +2,7 @@
 
 import random
 
+from trigram_lm.llm import decontamination
 from trigram_lm.llm.decontamination import common_subsequence, drop_leaks, find_leaks
 
 SOURCE = random.Random(12)
@@ -63,3 +64,22 @@ def test_answers_decide(spark):
     benchmark = spark.createDataFrame([(1, " ".join(question), " ".join(answer))], "item_id long, text string, answer string")
     assert [r.doc_id for r in find_leaks(docs, benchmark).collect()] == [1]
     assert find_leaks(docs.limit(0), benchmark).count() == 0 == find_leaks(docs, benchmark.limit(0)).count()
+
+
+def test_leaks_are_found_in_the_latent_space(spark, monkeypatch):
+    items = [[f"q{SOURCE.randrange(10**6)}" for _ in range(40)] for _ in range(10)]
+    docs = [prose(300) + items[i % 10] + prose(20) for i in range(40)] + [prose(50) for _ in range(300)]
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(docs)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(frame, benchmark).collect()} == {(i, i % 10) for i in range(40)}
+    monkeypatch.setattr(decontamination, "COSINE", 2.0)  # nothing is near
+    assert find_leaks(frame, benchmark).count() == 0
+
+
+def test_rows_are_judged_by_their_texts(spark):
+    item = " ".join(prose(30))
+    rows = [(None, f"so {item}"), (None, "clean"), (5, item), (5, "clean too"), (6, None), (6, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumnRenamed("doc_id", "doc.id").selectExpr("`doc.id`", "text", "`doc.id` as doc_id")
+    kept = drop_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, "clean"), (5, "clean too"), (6, ""), (6, "")]

@@ -73,15 +73,16 @@ def test_tiles_of_large_groups(spark, monkeypatch):
 
 def test_dropping_keeps_one_row_per_group(spark):
     text = "a text of more than five words"
-    rows = [(1, text, "a"), (1, text, "a"), (2, text.upper(), "b"), (3, None, "c"), (None, text, "d"), (4, "other words", "e")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, kept string")
+    rows = [(1, text, "a"), (1, text, "a"), (2, text.upper(), "b"), (3, None, "c"), (None, text, "d"), (4, "other words", "e"), (5, "", "f"), (6, "", "g")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, `a.b` string")
     kept = nd.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted((r.doc_id or 0, r.kept) for r in kept.collect()) == [(0, "d"), (1, "a"), (3, "c"), (4, "e")]
+    assert sorted((r.doc_id, r["a.b"]) for r in kept.collect()) == [(1, "a"), (3, "c"), (4, "e"), (5, "f"), (6, "g")]
     assert nd.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
-def test_an_id_with_several_texts_stays_if_one_would(spark):
-    one, other = "a text of more than five words", "quite another text with more than five"
-    docs = spark.createDataFrame([(1, one), (1, other), (0, other), (2, other)], "doc_id long, text string")
-    assert sorted((r.doc_id, r.text) for r in nd.drop_near_duplicates(docs).collect()) == [(0, other), (1, one), (1, other)]
+def test_rows_that_share_or_lack_an_id_are_judged_by_their_texts(spark):
+    one, other, third = "a text of more than five words", "quite another text with more than five", "a third one that is like no other at all"
+    rows = [(1, one), (1, other), (0, other), (2, other), (None, third), (None, third + "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted((r.doc_id or 0, r.text) for r in nd.drop_near_duplicates(docs).collect()) == [(0, third), (0, other), (1, one)]

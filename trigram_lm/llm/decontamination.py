@@ -1,14 +1,14 @@
 """Benchmark items that have leaked into training documents, word for word or paraphrased.
 
-A stretch of a document is a leak when it shares a long enough common subsequence with an
-item, in the item's order, and enough of the item's answer. Such a stretch can lack only so
-many of the item's words, so it holds some of the item's rarest ones. Only stretches that
-do are compared, and no leak is missed, however large the corpus.
-
-Common words alone can make up an item if they may lie far apart. So a stretch of more than
-twice the item's length must also be near it in a latent space of few dimensions: a
-randomised singular value decomposition of all passages, weighted by TF-IDF over the
-benchmark's words, with the benchmark's items among them.
+Passages and items are compared in a latent space of few dimensions: a randomised singular
+value decomposition of all passages, weighted by TF-IDF over the benchmark's words, with the
+benchmark's items among them. Documents near an item there are read word by word around the
+passage. It is a leak when it shares a long enough common subsequence with the item, in the
+item's order, and enough of the item's answer.
+
+Common words have no place in that space. An item that may consist of them alone once its
+other words are replaced is searched for by its rarest words instead, some of which every
+leak of it must hold.
 """
 
 from __future__ import annotations
@@ -23,22 +23,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trigram_lm.llm.text_ids import slices
-from trigram_lm.llm.words import text_frequency, words_of
+from trigram_lm.llm.words import readable_id, text_frequency, words_of
 from trigram_lm.sources.stages import materialize
 from trigram_lm.sources.tables import read_table
 
 BLOCK = 32  # a passage is two blocks, each block part of two passages
 ITEMS_AT_ONCE = 256  # items that share a latent space
 TOPICS = 24  # dimensions of the space beyond one per item
-COSINE = 0.15  # of items whose words lie far apart
-KEYS = 4  # of an item's rarest words that a stretch must hold to be compared
+COSINE = 0.15  # of passages that are compared with an item word by word
+KEYS = 4  # of a common-worded item's rarest words that a stretch must hold to be compared
 SHARED = 0.6  # of an item's words, in order
 SHARED_SHORT = 0.9  # of items under SHORT words, whose common words alone could make up the rest
 SHORT = 12
 ANSWER = 0.5  # of the answer's words, in order
 LEAST_WEIGHT = 3.0  # words in over 5 % of a large corpus say little about a passage
 
-RESULT = "doc_id long, item_id long, cosine double, shared double, first_word long, last_word long"
+RESULT = "doc_id string, item_id long, cosine double, shared double, first_word long, last_word long"
 
 
 def common_subsequence(a: list[bytes], b: list[bytes]) -> int:
@@ -150,13 +150,13 @@ class KeyWords:
     """The rarest words of each item, some of which every leak of it must hold."""
 
     def __init__(self, items: list[list[bytes]], frequency: dict[bytes, int]):
-        self.needed = np.array([math.ceil((SHARED if len(w) >= SHORT else SHARED_SHORT) * len(w) - 1e-9) for w in items])
-        self.held = np.minimum(KEYS, self.needed)
-        self.reach = np.array([4 * BLOCK + len(w) for w in items])
+        needed = np.array([words_needed(w) for w in items], np.int64)
+        self.held = np.minimum(KEYS, needed)
+        self.reach = np.array([4 * BLOCK + len(w) for w in items], np.int64)
         owners: dict[bytes, list[int]] = {}
         for i, words in enumerate(items):
             # All but ``needed`` words may be missing, so ``held`` of these are there.
-            rarest = sorted(words, key=lambda w: (frequency.get(w, 0), w))[: len(words) - self.needed[i] + self.held[i]]
+            rarest = sorted(words, key=lambda w: (frequency.get(w, 0), w))[: len(words) - needed[i] + self.held[i]]
             for word in set(rarest):
                 owners.setdefault(word, []).append(i)
         self.code = {w: i for i, w in enumerate(owners)}
@@ -187,14 +187,31 @@ class KeyWords:
         return {(t, i, b) for t, i, low, high, same in rows if same for b in range(low, high + 1)}
 
 
-def _search(docs: DataFrame, space: PassageSpace, basis: np.ndarray, keys: KeyWords, items: list[tuple[int, list[bytes], list[bytes]]]) -> DataFrame:
-    vectors = basis * space.weights[:, None]
-    targets = (np.array([space.vector(words) for _, words, _ in items]) @ basis).astype(np.float32)
+def words_needed(words: list[bytes]) -> int:
+    """How many words of an item a leak of it holds, in order."""
+    return math.ceil((SHARED if len(words) >= SHORT else SHARED_SHORT) * len(words) - 1e-9)
+
 
-    def cosine(words: list[bytes], item: int) -> float:
-        codes, block, power, _ = space.read([words])
+def _search(docs: DataFrame, space: PassageSpace, basis: np.ndarray, frequency: dict[bytes, int], items: list[tuple[int, list[bytes], list[bytes]]]) -> DataFrame:
+    vectors = basis * space.weights[:, None]
+    targets = (np.array([space.vector(words) for _, words, _ in items]) @ basis).T.astype(np.float32)
+    needed = [words_needed(words) for _, words, _ in items]
+    common = [i for i, (_, words, _) in enumerate(items) if sum(w not in space.code for w in words) >= needed[i]]
+    keys = KeyWords([items[i][1] for i in common], frequency)
+
+    def near_in_space(split: list[list[bytes]]) -> Iterator[tuple[int, int, int, float]]:
+        """``text, item, first word, cosine`` of the passages near an item."""
+        codes, block, power, first = space.read(split)
+        passages = _passages(_block_sums(vectors, codes, block, len(power)))
         norms = np.sqrt(np.maximum(_passages(power), 1e-9))
-        return float((_passages(_block_sums(vectors, codes, block, len(power))) @ targets[item] / norms).max())
+        # No cosine exceeds the share of a passage that lies in the space.
+        some = np.flatnonzero(np.einsum("ij,ij->i", passages, passages) >= (COSINE * norms) ** 2)
+        cosines = passages[some] @ targets / norms[some, None]
+        at, item = np.nonzero(cosines >= COSINE)
+        cosines, at = cosines[at, item], some[at]
+        text = np.searchsorted(first, at, "right") - 1
+        begin = np.maximum(0, at - first[text] - 1) * BLOCK
+        return zip(text.tolist(), item.tolist(), begin.tolist(), cosines.tolist())
 
     def leaks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -202,25 +219,24 @@ def _search(docs: DataFrame, space: PassageSpace, basis: np.ndarray, keys: KeyWo
             for a, b in slices(texts):
                 split = [words_of(t) for t in texts[a:b]]
                 best: dict[tuple[int, int], tuple] = {}
-                for d, i, block in sorted(keys.stretches(split)):
+                by_words = ((d, common[i], block * BLOCK, None) for d, i, block in sorted(keys.stretches(split))) if common else ()
+                for d, i, begin, cosine in chain(near_in_space(split), by_words):
                     _, words, answer = items[i]
-                    begin = block * BLOCK
-                    near = split[d][begin : begin + int(keys.reach[i])]
+                    near = split[d][begin : begin + 4 * BLOCK + len(words)]
                     shared = common_subsequence(words, near)
-                    if shared < keys.needed[i] or shared <= best.get((d, i), (0,))[0]:
+                    if shared < needed[i] or shared <= best.get((d, i), (0,))[0]:
                         continue
-                    if common_subsequence(answer, near) < ANSWER * len(answer):
+                    if cosine is None and not lies_close(words, near, needed[i]):
                         continue
-                    similarity = cosine(near, i)
-                    if similarity >= COSINE or lies_close(words, near, int(keys.needed[i])):
-                        best[d, i] = (shared, similarity, begin, begin + len(near) - 1)
+                    if common_subsequence(answer, near) >= ANSWER * len(answer):
+                        best[d, i] = (shared, cosine, begin, begin + len(near) - 1)
                 found += [
-                    (ids[a + d], items[i][0], similarity, shared / len(items[i][1]), first, last)
-                    for (d, i), (shared, similarity, first, last) in best.items()
+                    (ids[a + d], items[i][0], cosine, shared / len(items[i][1]), first, last)
+                    for (d, i), (shared, cosine, first, last) in best.items()
                 ]
-            yield pd.DataFrame(found, columns=["doc_id", "item_id", "cosine", "shared", "first_word", "last_word"])
+            yield pd.DataFrame(found, columns=["doc_id", "item_id", "cosine", "shared", "first_word", "last_word"]).astype({"cosine": float})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(leaks, RESULT)
+    return docs.select("doc_id", "text").mapInPandas(leaks, RESULT)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -229,9 +245,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``benchmark`` (``item_id, text`` and, if it has one, ``answer``) must fit in every task's
     memory; without an answer, an item's last sentence of three words or more stands for it. ``shared`` is the share
     of the item's words found in order between ``first_word`` and ``last_word``, ``cosine`` the
-    similarity of the nearest passage there. Null and empty texts and items match nothing. Repeated rows each
+    similarity of the passage there, null where the item was found by its words. Null and empty texts and items match nothing. Repeated rows each
     have their leaks. Other columns are ignored.
     """
+    found = _leaks(docs.select(readable_id(), "text"), benchmark)
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
+
+
+def _leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """:func:`find_leaks` with a text as ``doc_id``."""
     columns = ["item_id", "text", *[c for c in ("answer",) if c in benchmark.columns]]
     items = []
     for row in benchmark.select(*columns).distinct().orderBy("item_id", "text").collect():
@@ -247,14 +269,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         texts = [words for _, words, _ in part]
         space = PassageSpace(texts, frequency, documents)
         basis = latent_space(docs, space, np.array([space.vector(words) for words in texts]))
-        found = found.unionByName(_search(docs, space, basis, KeyWords(texts, frequency), part))
+        found = found.unionByName(_search(docs, space, basis, frequency, part))
     return found
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` in which no benchmark item was found, with all their columns."""
-    leaked = materialize(find_leaks(docs, benchmark).select("doc_id").distinct(), "leaked-ids")
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` in which no benchmark item was found, with all their columns.
+
+    Rows are judged by their texts, so it doesn't matter whether ids are missing or repeated.
+    No column may be named ``_text``.
+    """
+    found = _leaks(docs.select(F.md5(F.col("text").cast("binary")).alias("doc_id"), "text"), benchmark)
+    leaked = materialize(found.select(F.col("doc_id").alias("_text")).distinct(), "leaked-texts")
+    return docs.withColumn("_text", F.md5(F.col("text").cast("binary"))).join(leaked, "_text", "left_anti").drop("_text")
 
 
 def decontaminate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

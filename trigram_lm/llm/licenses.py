@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trigram_lm.llm.words import text_frequency, words_of
+from trigram_lm.llm.words import readable_id, text_frequency, words_of
 from trigram_lm.sources.tables import read_table
 
 THRESHOLD = 0.85
@@ -42,7 +42,7 @@ NOTICES = [
     ("cc-by-sa", "licensed under the creative commons attribution sharealike 4 0 international license"),
 ]
 RESULT = (
-    "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, "
+    "doc_id string, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, "
     "score double, matches array<struct<label: string, first_word: long, last_word: long, containment: double>>"
 )
 
@@ -140,7 +140,8 @@ def find_licenses(
             found.insert(0, "doc_id", batch["doc_id"])
             yield found.astype({"first_word": "Int64", "last_word": "Int64"})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(scan, RESULT)
+    found = docs.select(readable_id(), "text").mapInPandas(scan, RESULT)
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trigram_lm.llm.components import block_roots, by_tile, comparison_tiles, connected_components, tiles
+from trigram_lm.llm.words import readable_id
 from trigram_lm.sources.stages import materialize
 from trigram_lm.sources.tables import read_table
 
@@ -90,9 +91,10 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
                 rows.append((len(shingles), hashlib.blake2b(shingles, digest_size=16).digest(), least.astype(np.uint8).tobytes(), buckets))
             yield pd.DataFrame(rows, columns=["n_shingles", "digest", "signature", "buckets"]).assign(doc_id=batch["doc_id"].array)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        sketch, "n_shingles long, digest binary, signature binary, buckets array<long>, doc_id long"
+    sketches = docs.select(readable_id(), "text").mapInPandas(
+        sketch, "n_shingles long, digest binary, signature binary, buckets array<long>, doc_id string"
     )
+    return sketches.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def _likely_links(items: DataFrame, threshold: float) -> DataFrame:
@@ -223,12 +225,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` for each group of near-duplicates, with all its columns.
 
-    Of rows repeated with the same id and text, one stays. Where an id has several texts,
-    they all stay if one of them would.
+    Rows are judged by their texts, so it doesn't matter whether ids are missing or repeated.
+    The row with the group's least id stays. Null, empty and blank texts are no duplicates of
+    each other, but of rows repeated with the same id and text one stays. Columns must not
+    be named ``_text``, ``_first`` or ``_all``.
     """
-    judged = near_duplicates(docs).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
-    gone = materialize(judged.filter("not kept").select("doc_id"), "near-duplicate-ids")
-    return docs.join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    own = F.xxhash64("text")
+    component = F.col("component_id")
+    judged = near_duplicates(docs.select(own.alias("doc_id"), "text")).groupBy(F.col("doc_id").alias("_text")).agg(
+        F.min(component).alias("_group"),
+        # Should unlike texts ever share a hash, all of them stay.
+        ((F.max("n_shingles") == 0) | (F.min(component) != F.max(component))).alias("_all"),
+    )
+    texts = judged.join(docs.groupBy(own.alias("_text")).agg(F.min("doc_id").alias("_first")), "_text")
+    texts = materialize(texts, "judged-texts")
+    order = F.struct(F.col("_first").isNull(), "_first", "_text")
+    least = texts.filter("not _all").groupBy("_group").agg(F.min_by(F.struct("_text", "_first", "_all"), order).alias("least"))
+    stay = materialize(least.select("least.*").unionByName(texts.filter("_all").drop("_group")), "texts-that-stay")
+    rows = docs.withColumn("_text", own).join(stay, "_text").filter(F.col("_all") | F.col("doc_id").eqNullSafe(F.col("_first")))
+    return rows.dropDuplicates(["doc_id", "_text"]).drop("_text", "_first", "_all")
 
 
 def deduplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

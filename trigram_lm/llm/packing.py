@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trigram_lm.llm.text_ids import text_slices, tokenizer_file, word_encoder
+from trigram_lm.llm.words import readable_id
 from trigram_lm.sources.stages import materialize
 from trigram_lm.sources.tables import read_table
 
@@ -263,11 +264,12 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.select("length", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
     ranked = pieces.join(counts, ["length", "task"]).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", (F.col("before") + F.col("task_rank")).alias("rank")
+        readable_id(), "piece", "start", "length", "ids_crc32", (F.col("before") + F.col("task_rank")).alias("rank")
     )
-    return ranked.mapInPandas(
-        place, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
+    placed = ranked.mapInPandas(
+        place, "doc_id string, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
     )
+    return placed.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def pack(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: int = 2048) -> DataFrame:

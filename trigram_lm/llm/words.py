@@ -1,4 +1,4 @@
-"""Words of texts, and in how many texts of a corpus given words occur."""
+"""Words of texts, in how many texts of a corpus given words occur, and ids that survive pandas."""
 
 from __future__ import annotations
 
@@ -6,13 +6,18 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Digits, letters and bytes beyond ASCII make words; A-Z count as a-z.
 _WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
 
 
+def readable_id(name: str = "doc_id") -> Column:
+    """A whole-number id as text: pandas turns a batch of numbers with a null into rounded ones."""
+    return F.col(name).cast("long").cast("string").alias(name)
+
+
 def words_of(text: str | None) -> list[bytes]:
     """The lower-case words of a text, as UTF-8; a null text has none."""
     return (text or "").encode("utf-8", "replace").translate(_WORD_BYTES).split()
