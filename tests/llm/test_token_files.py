@@ -15,14 +15,13 @@ from trigram_lm.llm.text_ids import WordEncoder, tokenizer_file
 ODD_TEXTS = [
     "", " ", "plain words, and more.", "it's  a \n b", "x" * 300 + " é́ ß.Ünd,", "don't<|endoftext|> stop 12 34.5\t\r\n",
     "İstanbul ΑΣ. Σ", "a b  \n c 　", "foo.bar,,baz  .", "naïve, 你好 мир", "\x1c \x85 z", "a\x00b",
-    "one.\nTwo\n\nThree \nFour\n Five\n", "\nstart", "\r\nreturn", "a\n.b",
+    "<|endoftext|>", "one.\nTwo\n\nThree \nFour\n Five\n", "\nstart", "\r\nreturn", "a\n.b",
 ]
 
 
 @pytest.mark.parametrize("name, keeps_space", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
 def test_words_one_by_one_equal_whole_texts(name, keeps_space):
     whole = Tokenizer.from_str(tokenizer_file(name))
-    whole.encode_special_tokens = True
     encoder = WordEncoder(tokenizer_file(name), keeps_space)
     for _ in range(2):  # the second time from memory
         ids, sizes = encoder.encode(ODD_TEXTS)

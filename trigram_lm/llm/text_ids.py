@@ -50,8 +50,8 @@ class WordEncoder:
     """Encodes texts with a ``tokenizers`` definition, remembering the ids of each word.
 
     ``keeps_space`` says whether white space reaches the ids (byte-level vocabularies)
-    or is dropped. The strings of special tokens count as ordinary text. ``max_words`` are
-    remembered at most (default: ``MAX_WORDS``).
+    or is dropped. A special token's string in a text becomes that token, as the tokenizers
+    library has it. ``max_words`` are remembered at most (default: ``MAX_WORDS``).
     """
 
     def __init__(self, definition: str, keeps_space: bool, max_words: int | None = None):
@@ -59,7 +59,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.keeps_space = keeps_space
         self.max_words = max_words or MAX_WORDS
         self.words = _SPLIT[keeps_space].findall
@@ -116,11 +116,23 @@ class WordEncoder:
         collecting = gc.isenabled()
         gc.disable()
         try:
-            return self._encode(texts)
+            whole = [i for i, text in enumerate(texts) if any(token in text for token in self.special)]
+            return self._encode_with_special(texts, whole) if whole else self._encode(texts)
         finally:
             if collecting:
                 gc.enable()
 
+    def _encode_with_special(self, texts: list[str], whole: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """As :meth:`encode`; the texts numbered ``whole`` hold special tokens and aren't cut into words."""
+        rest = list(texts)
+        for i in whole:
+            rest[i] = ""
+        ids, counts = self._encode(rest)
+        parts = np.split(ids, np.cumsum(counts)[:-1])
+        for i, found in zip(whole, self.tokenizer.encode_batch_fast([texts[i] for i in whole], add_special_tokens=False)):
+            parts[i] = np.array(found.ids, np.uint32)
+        return np.concatenate(parts), np.fromiter(map(len, parts), np.int64, len(parts))
+
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if len(self.code) > self.max_words or len(self.pool) > MAX_IDS:
             self._forget_rare()

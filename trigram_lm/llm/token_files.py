@@ -68,7 +68,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
 
     ordered = (
         docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-        .repartitionByRange("doc_id")
+        # The start of the text keeps rows that share an id, or lack one, out of a single task.
+        .repartitionByRange("doc_id", F.substring("text", 1, 32))
         .sortWithinPartitions("doc_id", "text")
     )
     ordered.mapInArrow(encode, SCHEMA).write.options(**LAYOUT).parquet(path)
