@@ -2,11 +2,14 @@
 
 import datetime as dt
 
+import pytest
+
 from trigram_lm.operators.counts import trigram_counts
 from trigram_lm.plans.model import corpus_records, trigram_model
 from trigram_lm.session import new_run_folder
 from trigram_lm.streaming.counts import read_current_model, read_trigram_counts, start_model_refresh, start_trigram_counts
-from trigram_lm.streaming.requests import read_answers, read_hourly_volume, start_hourly_volume, start_serving
+from trigram_lm.streaming.requests import read_answers, read_hourly_volume, read_trending_contexts
+from trigram_lm.streaming.requests import start_hourly_volume, start_serving, start_trending_contexts
 
 A, B, C, D = "א", "ב", "ג", "ד"
 
@@ -118,3 +121,19 @@ def test_a_backlog_of_files_takes_few_batches(spark):
     query.awaitTermination()
     assert len([p for p in query.recentProgress if p.numInputRows]) == 1
     assert [r.n3 for r in read_trigram_counts(spark, f"{folder}/counts").collect()] == [30]
+
+
+def test_trending_contexts_fade_by_their_own_time(spark, tmp_path):
+    """Made-up requests: late ones, retries and restarts change nothing."""
+    schema = "request_id bigint, requested_at timestamp, context string, k int"
+    at = lambda day, hour: dt.datetime(2024, 5, day, hour)
+    old = [(i, at(1, 12), "a b", 5) for i in range(4)]
+    new = [(10, at(3, 12), " c  d ", 5), (11, at(3, 0), "c d", None), (12, at(4, 12), "one", 5), (13, None, "a b", 1)]
+    waves = [[*old[:2], new[0]], [old[0], *new[1:3]], [*old[1:], new[0]]]
+    for wave in waves:
+        spark.createDataFrame(wave, schema).write.mode("append").parquet(f"{tmp_path}/landing")
+        start_trending_contexts(spark, f"{tmp_path}/landing", f"{tmp_path}/table", f"{tmp_path}/checkpoint").awaitTermination()
+    found = read_trending_contexts(spark, f"{tmp_path}/table").collect()
+    # Ages in days at noon of the fourth, the time of the latest request, though that one is unusable.
+    assert [(r["rank"], r.context) for r in found] == [(1, "c d"), (2, "a b")]
+    assert [r.demand for r in found] == pytest.approx([2**-1 + 2**-1.5, 4 * 2**-3])

@@ -15,16 +15,20 @@ from trigram_lm.functions.scoring import interpolated_probability
 from trigram_lm.functions.text import context_words
 from trigram_lm.operators.counts import corpus_total
 from trigram_lm.operators.features import saved_prefix_counts
+from trigram_lm.operators.phrases import likeliest_phrases
 from trigram_lm.operators.ranking import best_continuation, number_in_order, rank_within_context
+from trigram_lm.operators.spelling import nearest_pairs
 from trigram_lm.plans.corpus_jobs import corpus_model, saved_corpus_trigrams
 from trigram_lm.sources.stages import materialize
 from trigram_lm.sources.tables import read_context_requests
 
 __all__ = [
     "answer_context_requests",
+    "answer_misspelled_context_requests",
     "request_coverage_by_day",
     "greedy_continuation_chains",
     "hot_context_requests",
+    "suggest_phrases_for_requests",
 ]
 
 DEFAULT_K = 5
@@ -131,6 +135,30 @@ def answer_unseen_context_requests(spark: SparkSession, data_dir: str) -> DataFr
     return answer_requests(unseen.withColumn("w1", F.lit("")), ranked)
 
 
+def answer_misspelled_context_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests whose word pair the model lacks, answered from the nearest pair it knows:
+    ``request_id, context, rank, w3, probability`` with the known pair as ``context``."""
+    build = corpus_model(spark, data_dir)
+    pairs, _ = saved_prefix_counts(build.features)
+    requests = normalised_requests(read_context_requests(spark, data_dir))
+    known = pairs.select(F.col("a").alias("w1"), F.col("b").alias("w2"))
+    unknown = materialize(requests.join(known, ["w1", "w2"], "left_anti"), "unknown-requests")
+    nearest = materialize(nearest_pairs(materialize(unknown.select("w1", "w2").distinct(), "unknown-pairs"), pairs), "nearest-pairs")
+    meant = unknown.join(nearest, ["w1", "w2"]).select("request_id", F.col("a").alias("w1"), F.col("b").alias("w2"), "k")
+    meant = materialize(meant, "corrected-requests")
+    answers = answer_requests(meant, ranked_continuations(build.model, meant))
+    context = meant.select("request_id", F.concat_ws(" ", "w1", "w2").alias("context"))
+    return answers.join(context, "request_id").select("request_id", "context", "rank", "w3", "probability")
+
+
+def suggest_phrases_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five likeliest three-word phrases after every requested context:
+    ``context, rank, phrase, probability``."""
+    model = corpus_model(spark, data_dir).model
+    phrases = likeliest_phrases(model, normalised_requests(read_context_requests(spark, data_dir)))
+    return phrases.select(F.concat_ws(" ", "w1", "w2").alias("context"), "rank", "phrase", "probability")
+
+
 def request_coverage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day of ``requested_at``: ``day, requests, usable, known``.
 

@@ -49,3 +49,14 @@ SELECT t.day, CAST(count(*) AS BIGINT) AS requests, CAST(count(*) FILTER (WHERE
        CAST(count(*) FILTER (WHERE usable AND c.w1 IS NOT NULL) AS BIGINT) AS known
 FROM tagged t LEFT JOIN contexts c ON t.usable AND c.w1 = t.ws[1] AND c.w2 = t.ws[2]
 GROUP BY t.day"""
+
+# Only the words that follow a phrase's two before it are tried, so this suits small data.
+SUGGESTED_PHRASES_SQL = f"""WITH {MODEL_OF_CORPUS_CTE},{USABLE_REQUESTS_CTE},
+asked AS (SELECT DISTINCT w1, w2 FROM usable),
+phrases AS (
+  SELECT a.w1 || ' ' || a.w2 AS context, x.w3 AS x, y.w3 AS y, z.w3 AS z, x.probability * (y.probability * z.probability) AS probability
+  FROM asked a JOIN model x ON x.w1 = a.w1 AND x.w2 = a.w2
+  JOIN model y ON y.w1 = x.w2 AND y.w2 = x.w3 JOIN model z ON z.w1 = y.w2 AND z.w2 = y.w3),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY context ORDER BY CAST(printf('%.8e', probability) AS DOUBLE) DESC, x, y, z) AS rank FROM phrases)
+SELECT context, CAST(rank AS BIGINT) AS rank, x || ' ' || y || ' ' || z AS phrase, probability FROM ranked WHERE rank <= 5"""

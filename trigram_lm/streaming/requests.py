@@ -8,7 +8,7 @@ same rows again. So no request is ever too late, and no state is kept about thos
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -93,3 +93,53 @@ def read_hourly_volume(spark: SparkSession, table_dir: str) -> DataFrame:
     return once.groupBy(F.date_trunc("hour", "requested_at").alias("window_start")).agg(
         F.count(F.lit(1)).cast("bigint").alias("requests"), F.count_if("usable").cast("bigint").alias("usable")
     )
+
+
+DAY_SECONDS = 86_400
+HALF_LIFE_DAYS = 1.0
+
+
+def running_demand(requests: DataFrame, half_life_days: float = HALF_LIFE_DAYS) -> DataFrame:
+    """Streaming ``context, day, weight, latest``: each request counted once, by its own time.
+
+    A request's weight is 1 at the start of its day and doubles with every half-life, so
+    weights add up in any order and nothing has to decay while it is stored. Unusable
+    requests are kept under a null context for their time alone.
+    """
+    once = requests.dropDuplicates(["request_id"])
+    seconds = F.unix_micros("requested_at") / F.lit(1e6)
+    day = F.floor(seconds / DAY_SECONDS)
+    context = F.when(_usable(), F.concat_ws(" ", context_words("context")))
+    weight = F.pow(F.lit(2.0), (seconds / DAY_SECONDS - day) / half_life_days)
+    return once.groupBy(context.alias("context"), day.alias("day")).agg(F.sum(weight).alias("weight"), F.max("requested_at").alias("latest"))
+
+
+def start_trending_contexts(
+    spark: SparkSession,
+    source_dir: str,
+    table_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    state_partitions: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> StreamingQuery:
+    """Starts keeping the demand for every context, one row per context and day."""
+    demand = running_demand(request_stream(spark, source_dir, files_per_batch))
+    sink = UpsertTable(table_dir, ("context", "day")).sink(COMPACT_EVERY)
+    writer = demand.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return start_stream(writer, spark, state_partitions)
+
+
+def read_trending_contexts(spark: SparkSession, table_dir: str, top: int = 20, half_life_days: float = HALF_LIFE_DAYS) -> DataFrame:
+    """``rank, context, demand``: the contexts most wanted at the time of the latest request.
+
+    A request counts half as much after every half-life; ties go by context.
+    """
+    days = UpsertTable(table_dir, ("context", "day")).read(spark).where("day is not null")  # undated requests weigh nothing
+    now = days.agg(F.unix_micros(F.max("latest")) / F.lit(1e6 * DAY_SECONDS)).scalar()
+    faded = F.col("weight") * F.pow(F.lit(2.0), (F.col("day") - now) / half_life_days)
+    demand = days.where("context is not null").groupBy("context").agg(F.sum(faded).alias("demand"))
+    order = (F.col("demand").desc(), F.col("context"))
+    leaders = demand.orderBy(*order).limit(top)
+    return leaders.select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("rank"), "context", "demand")
