@@ -2,9 +2,10 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from trigram_lm.llm.surrogates import made_up_names, permuted_digits, permuted_word, pseudonymize
+from trigram_lm.llm.surrogates import made_up_name, permuted_digits, permuted_word, pseudonymize
 
 
 def replaced(spark, *texts):
@@ -65,9 +66,36 @@ def test_later_mentions_and_titles_without_gender(spark):
 
 
 def test_made_up_names_never_meet(spark):
-    names = spark.range(20000).select(F.concat(F.lit("Name"), F.col("id").cast("string")).alias("name"), F.lit("").alias("gender"))
-    made = made_up_names(names, "k")
-    assert made.select("made_up").distinct().count() == 20000
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    names = [(f"{a.upper()}{b}{c}", g) for a in letters for b in letters for c in "aeklm" for g in ("", "f", "m")]
+    made = spark.createDataFrame(names, "name string, gender string").select("name", made_up_name(F.col("name"), F.col("gender"), "k").alias("new"))
+    made = made.collect()
+    assert len({r.new for r in made}) == len(names) and all(r.new != r["name"] for r in made)
+
+
+def test_surrogates_do_not_depend_on_the_corpus(spark):
+    alone = replaced(spark, "Mrs Weber called")
+    assert replaced(spark, "Mrs Weber called", *[f"Mr W{a}ber" for a in "aeiou"])[0] == alone[0]
+
+
+def test_country_codes_stay(spark):
+    new = replaced(spark, "+33 1 23 45 67 89", "01 23 45 67 89", "+33123456789", "+420 601 234 567", "06 12 34 56 78")
+    assert new[0].startswith("+33 ") and new[3].startswith("+420 ") and new[4].startswith("0") and new[4] != "06 12 34 56 78"
+    digits = [re.sub(r"\D", "", t) for t in new]
+    assert digits[0] == digits[2] == "33" + digits[1][1:]
+
+
+def test_accounts_and_addresses_in_other_forms(spark):
+    new = replaced(spark, "DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "anna@почта.рф", "a@müller.de")
+    assert new[0] == new[1].replace(" ", "") != "DE89370400440532013000" and [len(x) for x in new[1].split()] == [4, 4, 4, 4, 4, 2]
+    assert "почта" not in new[2] and "müller" not in new[3] and new[2].endswith(".example")
+
+
+def test_a_key_is_needed_and_a_column_makes_way(spark):
+    docs = spark.createDataFrame([(1, "1.2.3.4", 7)], "doc_id long, text string, n_replaced long")
+    assert pseudonymize(docs, "k").columns == ["doc_id", "text", "n_replaced"] and pseudonymize(docs, "k").first().n_replaced == 1
+    with pytest.raises(ValueError):
+        pseudonymize(docs, "")
 
 
 def test_odd_rows(spark):

@@ -5,29 +5,34 @@ through keyed permutations of all values of their format. Different values there
 never share a surrogate, and one value gets the same surrogate everywhere, also where it
 is written with other separators or in capitals, without any table of values.
 
-Names after a title get made-up names that match the title's gender and the script, also
-where the same document has them without a title. Two
-names could meet in one made-up name, so those are checked over the whole corpus and told
-apart by a further syllable.
+Names after a title get made-up names of the same length, script and pattern of vowels, with
+an ending that matches the title's gender, also where the same document has them without a
+title. They come from such permutations too, so a name's surrogate depends on the key and the
+name alone, whatever else the corpus holds.
 
 Everything here runs as DataFrame expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import secrets
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trigram_lm.sources.stages import materialize
 from trigram_lm.sources.tables import read_table
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-EMAIL = r"[\p{L}\p{N}][\p{L}\p{N}._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+EMAIL = r"[\p{L}\p{N}][\p{L}\p{N}._%+-]*+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}"
 IP = rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\w)"
 PHONE = (
     r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]\d{2}(?!\d)){3,4}"
     r"|(?<!\w)(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
+    r"|(?<![\w.-])0\d(?:(?: \d{2}){4}|(?:\.\d{2}){4}|(?:-\d{2}){4})(?![\w.-]*\d)"
 )
+# The country codes of the international numbering plan: one, two or else three digits.
+COUNTRY_CODE = r"^\+(1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
 NUMBER = (
     r"(?<!\w)(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5}|\d{3}-\d{2}-\d{4}"
     r"|[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)"
@@ -46,12 +51,10 @@ _FURTHER = rf"(?:(?:{'|'.join(TITLES['n'])})\.? )*+"
 NAME = rf"(?<!\p{{L}})({'|'.join(sum(TITLES.values(), []))})(\.? {_FURTHER})({_WORD})(?: ({_WORD}))?"
 # Or a capitalised word by itself, outside e-mail addresses.
 MENTION = rf"{NAME}|(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}_])(?<!@[\w.-]{{0,253}}){_WORD}(?![\p{{L}}\p{{N}}._%+-]*+@)"
-# Syllables of made-up names, and the endings of given names, by script.
-SYLLABLES = {
-    "latin": ["ba", "be", "da", "de", "fe", "ga", "ka", "la", "le", "li", "ma", "me", "mi", "na", "ne", "ra", "re", "sa", "te", "vi"],
-    "cyrillic": ["ба", "ве", "га", "да", "ди", "за", "ка", "ла", "ле", "ли", "ма", "ми", "на", "не", "ра", "ре", "са", "та", "ти", "ша"],
-}
+# Endings of made-up names by gender and script; surnames have no gender.
 ENDINGS = {"latin": {"f": "na", "m": "ron", "n": "el", "": "ll"}, "cyrillic": {"f": "на", "m": "рон", "n": "ель", "": "лов"}}
+# Vowels stay vowels in names, so that they can be spoken.
+_SPOKEN = ["aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "ъь", "ё"]
 
 _ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"]
 # Further Latin, Greek, Cyrillic, Armenian, Hebrew, Arabic, Indic, Thai, Georgian, Vietnamese and Japanese letters and digits.
@@ -60,6 +63,8 @@ _BLOCKS = [
     (0xB80, 0xBFF), (0xE00, 0xE7F), (0x10D0, 0x10FA), (0x1E00, 0x1EFF), (0x3041, 0x3096), (0x30A1, 0x30FA),
 ]
 _ALPHABETS += ["".join(c for c in map(chr, range(a, b + 1)) if c.isalnum() and c.lower() == c) for a, b in _BLOCKS]
+# Alphabets never overlap, or two words could meet.
+_NAME_ALPHABETS = _SPOKEN + ["".join(c for c in a if c not in "".join(_SPOKEN)) for a in _ALPHABETS if a != "abcdefghijklmnopqrstuvwxyz"]
 # Chinese characters and Korean syllables fill their ranges.
 _RANGES = [(0x4E00, 0x9FFF), (0xAC00, 0xD7A3)]
 
@@ -88,7 +93,7 @@ def permuted_digits(digits: Column, key: str) -> Column:
     return F.concat(done["left"], done["right"])
 
 
-def permuted_word(word: Column, key: str) -> Column:
+def permuted_word(word: Column, key: str, alphabets: list[str] = _ALPHABETS) -> Column:
     """``word`` with letters for letters and digits for digits; different words give different ones."""
     half = F.floor(F.length(word) / 2).cast("int")
 
@@ -101,7 +106,7 @@ def permuted_word(word: Column, key: str) -> Column:
             for a, b in _RANGES:
                 shifted = F.hex(F.pmod(code - a + by, F.lit(b - a + 1)) + a)
                 new = F.when(code.between(a, b), F.decode(F.unhex(shifted), "UTF-16BE")).otherwise(new)
-            for alphabet in reversed(_ALPHABETS):
+            for alphabet in reversed(alphabets):
                 place = F.instr(F.lit(alphabet), c)
                 new = F.when(place > 0, F.substring(F.lit(alphabet), F.pmod(place - 1 + by, F.lit(len(alphabet))) + 1, F.lit(1))).otherwise(new)
             return new
@@ -112,11 +117,11 @@ def permuted_word(word: Column, key: str) -> Column:
     return F.concat(done["left"], done["right"])
 
 
-def _laid_out(value: Column, digits: Column) -> Column:
-    """``value`` with its digits replaced in order by ``digits``."""
-    count = lambda n: F.length(F.regexp_replace(F.substring(value, F.lit(1), n), r"\D", ""))
-    place = lambda c, i: F.when(c.rlike(r"^\d$"), F.substring(digits, count(i + 1), F.lit(1))).otherwise(c)
-    return F.array_join(F.transform(F.split(value, ""), place), "")
+def _laid_out(value: Column, new: Column, gap: str = r"\D") -> Column:
+    """``value`` with what doesn't match ``gap`` replaced in order by ``new``."""
+    count = lambda n: F.length(F.regexp_replace(F.substring(value, F.lit(1), n), gap, ""))
+    place = lambda c, i: F.when(c.rlike(gap), c).otherwise(F.substring(new, count(i + 1), F.lit(1)))
+    return F.array_join(F.transform(F.filter(F.split(value, ""), lambda c: c != ""), place), "")
 
 
 def surrogate(value: Column, key: str) -> Column:
@@ -136,16 +141,18 @@ def surrogate(value: Column, key: str) -> Column:
     )
     ip = F.concat_ws(".", *[F.floor(x).cast("string") for h in ("left", "right") for x in (mixed[h] / 256, mixed[h] % 256)])
     digits = F.regexp_replace(value, r"\D", "")
-    # A phone number's last ten digits are the same with and without its country code.
-    kept = F.when(value.rlike(f"^(?:{PHONE})$"), F.greatest(F.length(digits) - 10, F.lit(0))).otherwise(F.lit(0))
+    # A phone number keeps its country code, or the zero that stands for it within a country.
+    prefix = F.when(value.startswith("+"), F.length(F.regexp_extract(value, COUNTRY_CODE, 1))).otherwise(value.startswith("0").cast("int"))
+    kept = F.when(value.rlike(f"^(?:{PHONE})$"), prefix).otherwise(F.lit(0))
     number = F.concat(
         F.substring(digits, F.lit(1), kept), permuted_digits(F.substring(digits, kept + 1, F.length(digits)), f"{key}|number")
     )
-    account = F.upper(permuted_word(F.lower(F.substring(value, F.lit(3), F.length(value))), f"{key}|account"))
+    account = F.lower(F.regexp_replace(F.substring(value, F.lit(3), F.length(value)), " ", ""))
+    account = F.concat(F.substring(value, F.lit(1), F.lit(2)), F.upper(permuted_word(account, f"{key}|account")))
     return (
         F.when(at > 0, email)
         .when(value.rlike(f"^{_OCTET}(\\.{_OCTET}){{3}}$"), ip)
-        .when(value.rlike("^[A-Z]{2}"), F.concat(F.substring(value, F.lit(1), F.lit(2)), account))
+        .when(value.rlike("^[A-Z]{2}"), _laid_out(value, account, " "))
         .otherwise(_laid_out(value, number))
     )
 
@@ -156,33 +163,27 @@ def _replaced(text: Column, pattern: str, values: Column) -> Column:
     return F.array_join(F.flatten(F.zip_with(pieces, values, lambda p, v: F.array(p, F.coalesce(v, F.lit(""))))), "")
 
 
-def made_up_names(names: DataFrame, key: str) -> DataFrame:
-    """Adds ``made_up`` to the distinct names of a corpus (``name, gender``; surnames have gender '').
+def made_up_name(name: Column, gender: Column, key: str) -> Column:
+    """The made-up name for a given name of gender f, m or n, or for a surname (gender '').
 
-    No two names get the same one: where a draw falls together, all but the first take
-    further syllables that count them.
+    No two names of a gender get the same one, and the endings keep the genders apart.
     """
-    made = []
-    for script, syllables in SYLLABLES.items():
-        table = F.array(*map(F.lit, syllables))
-        pick = lambda n, i, table=table, size=len(syllables): table[F.pmod(F.floor(n / size**i), F.lit(size)).cast("int")]
-        ending = F.create_map(*[F.lit(x) for pair in ENDINGS[script].items() for x in pair])[F.col("gender")]
-        stem = F.concat(*[pick(F.col("draw"), i) for i in range(3)])
-        count = F.coalesce(F.array_join(F.transform(F.split(F.conv(F.col("copy").cast("string"), 10, len(syllables)), ""), lambda d: table[F.conv(d, len(syllables), 10).cast("int")]), ""), F.lit(""))
-        made.append(F.initcap(F.concat(stem, F.when(F.col("copy") > 0, count).otherwise(F.lit("")), ending)))
-    cyrillic = F.col("name").rlike(r"^\p{IsCyrillic}")
-    drawn = names.withColumn("draw", F.pmod(_draw(f"{key}|name", "gender", "name"), F.lit(8000))).withColumn("cyrillic", cyrillic)
-    copy = F.row_number().over(Window.partitionBy("gender", "cyrillic", "draw").orderBy("name")) - 1
-    return drawn.withColumn("copy", copy).select("name", "gender", F.when(F.col("cyrillic"), made[1]).otherwise(made[0]).alias("made_up"))
+    stem = permuted_word(F.lower(name), f"{key}|name", _NAME_ALPHABETS)
+    endings = {script: F.create_map(*[F.lit(x) for pair in ends.items() for x in pair])[gender] for script, ends in ENDINGS.items()}
+    ending = F.when(name.rlike(r"^\p{IsCyrillic}"), endings["cyrillic"]).otherwise(endings["latin"])
+    return F.initcap(F.concat(stem, ending))
 
 
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced, and ``n_replaced``, the number of places.
 
-    The same ``key`` gives the same surrogates in every run; keep it secret. Null texts stay
-    null with no places. Repeated rows are treated alike. Other columns pass through
-    unread, whatever their names, except names that start with ``__``.
+    The same ``key`` gives the same surrogates in every run and corpus; keep it secret, since it
+    undoes them. Null texts stay null with no places. Repeated rows are treated alike. Other
+    columns pass through unread; one named ``n_replaced`` makes way for the new one, and none
+    may start with ``__``.
     """
+    if not key:
+        raise ValueError("surrogates need a key")
     rows = docs.withColumn("__key", F.xxhash64(*[F.col(c) for c in docs.columns if c in ("doc_id", "text")]))
     part = lambda i: F.regexp_extract_all("text", F.lit(NAME), F.lit(i))
     titled = rows.filter(F.col("text").rlike(NAME)).select("__key", F.explode(F.arrays_zip(*[part(i).alias(f"p{i}") for i in (1, 3, 4)])).alias("m"))
@@ -200,8 +201,7 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
         ).select("__key", "n.*").filter("name is not null").distinct(),
         "names",
     )
-    made = made_up_names(names.select("name", "gender").distinct(), key)
-    by_text = names.join(made, ["name", "gender"]).groupBy("__key").agg(
+    by_text = names.withColumn("made_up", made_up_name(F.col("name"), F.col("gender"), key)).groupBy("__key").agg(
         F.map_from_entries(F.collect_set(F.struct(F.concat_ws(":", "gender", "name"), "made_up"))).alias("__names")
     )
     by_text = materialize(by_text.withColumnRenamed("__key", "__text"), "names-by-text")
@@ -215,7 +215,7 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     new = F.when(F.size("__e") > 0, _replaced(F.col("__t"), ENTITY, F.transform("__e", lambda m: surrogate(m, key)))).otherwise(F.col("__t"))
     places = F.greatest(F.size(F.filter("__m", lambda m: named(m) != m)), F.lit(0)) + F.greatest(F.size("__e"), F.lit(0))
     rows = rows.withColumn("__new", new).withColumn("n_replaced", F.coalesce(places, F.lit(0)))
-    return rows.select(*[F.col("__new").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns], "n_replaced")
+    return rows.select(*[F.col("__new").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns if c != "n_replaced"], "n_replaced")
 
 
 def _gender(title: Column) -> Column:
@@ -232,6 +232,9 @@ def _named(match: Column, names: Column) -> Column:
     return F.when(title == "", known(match, "", "f", "m", "n")).otherwise(titled)
 
 
-def pseudonymize_documents(spark: SparkSession, data_dir: str, key: str = "change-me") -> DataFrame:
-    """The ``documents`` table with personal data replaced."""
-    return pseudonymize(read_table(spark, data_dir, "documents"), key)
+def pseudonymize_documents(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """The ``documents`` table with personal data replaced.
+
+    Without a ``key`` the run draws its own and forgets it, so nobody can undo its surrogates.
+    """
+    return pseudonymize(read_table(spark, data_dir, "documents"), key or secrets.token_hex(32))
