@@ -1,7 +1,7 @@
 """License notices in documents, found by an exact set-similarity join with templates.
 
-A text is read as overlapping blocks of words, each a set of words like a template. A
-block meets a template when it contains at least ``THRESHOLD`` of its distinct words.
+A text is read as overlapping blocks of words, each a set of words like a template. Templates
+of similar length share their blocks, which are two to four times as long. A block meets a template when it contains at least ``THRESHOLD`` of its distinct words.
 Template words are ordered from the corpus's rarest to its commonest; any block that
 meets a template must share one of the template's few rarest words (the prefix), must be
 large enough, and must have enough words left from the shared one on. Only the pairs
@@ -28,11 +28,27 @@ PHRASES = [
     ("apache-2", "apache license version 2"),
     ("cc-by-nc", "cc by nc"),
 ]
-# Openings of the notices that these licenses ask for; a block may lack a word or two.
+# Notices that these licenses ask for, whole or their openings; a block may lack a word or two.
 NOTICES = [
     ("apache-2", "licensed under the apache license version 2 0"),
     ("apache-2", "you may not use this file except in compliance with the license you may obtain a copy of the license at"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    (
+        "mit",
+        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files "
+        "the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish "
+        "distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to "
+        "the following conditions the above copyright notice and this permission notice shall be included in all copies or substantial "
+        "portions of the software the software is provided as is without warranty of any kind express or implied including but not limited to "
+        "the warranties of merchantability fitness for a particular purpose and noninfringement in no event shall the authors or copyright "
+        "holders be liable for any claim damages or other liability whether in an action of contract tort or otherwise arising from out of or "
+        "in connection with the software or the use or other dealings in the software",
+    ),
+    (
+        "isc",
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that "
+        "the above copyright notice and this permission notice appear in all copies",
+    ),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
     ("gpl-3", "licensed under the gnu general public license version 3"),
     ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"),
@@ -54,6 +70,7 @@ class Template:
     ordered: list[bytes]  # distinct words, rarest first
     needed: int
     phrase: bool
+    step: int = 0  # half the length of the blocks that are compared with it
 
 
 class TemplateIndex:
@@ -61,31 +78,37 @@ class TemplateIndex:
 
     def __init__(self, phrases: list[tuple[str, str]], notices: list[tuple[str, str]], frequency: dict[bytes, int]):
         self.templates: list[Template] = []
-        self.by_word: dict[bytes, list[tuple[Template, int]]] = {}
         for group, phrase in ((phrases, True), (notices, False)):
             for label, text in group:
                 words = words_of(text)
                 ordered = sorted(set(words), key=lambda w: (frequency.get(w, 0), w))
                 needed = len(ordered) if phrase else math.ceil(THRESHOLD * len(ordered) - 1e-9)
-                template = Template(label, words, ordered, needed, phrase)
-                self.templates.append(template)
-                for place, word in enumerate(ordered[: len(ordered) - needed + 1]):
-                    self.by_word.setdefault(word, []).append((template, place))
-        # Blocks overlap by half, so text as long as any template lies within one block.
-        self.step = max(len(t.words) for t in self.templates)
+                self.templates.append(Template(label, words, ordered, needed, phrase))
+        # By step: the templates with each word in their prefix. Blocks overlap by half, so text
+        # as long as any template of the group lies within one block.
+        self.groups: dict[int, dict[bytes, list[tuple[Template, int]]]] = {}
+        for template in self.templates:
+            template.step = 1 << (len(template.words) - 1).bit_length()
+            by_word = self.groups.setdefault(template.step, {})
+            for place, word in enumerate(template.ordered[: len(template.ordered) - template.needed + 1]):
+                by_word.setdefault(word, []).append((template, place))
         self.rank = {w: i for i, w in enumerate(sorted({w for t in self.templates for w in t.ordered}, key=lambda w: (frequency.get(w, 0), w)))}
 
     def blocks(self, words: list[bytes]) -> Iterator[tuple[int, Template, float]]:
         """(first word, template, containment) of every block that meets a template."""
-        if self.by_word.keys().isdisjoint(words):
-            return
-        starts = {b * self.step for i, w in enumerate(words) if w in self.by_word for b in (i // self.step - 1, i // self.step) if b >= 0}
+        known = self.rank.keys() & set(words)
+        for step, by_word in self.groups.items():
+            if not by_word.keys().isdisjoint(known):
+                yield from self._group_blocks(words, step, by_word)
+
+    def _group_blocks(self, words: list[bytes], step: int, by_word: dict[bytes, list[tuple[Template, int]]]) -> Iterator[tuple[int, Template, float]]:
+        starts = {b * step for i, w in enumerate(words) if w in by_word for b in (i // step - 1, i // step) if b >= 0}
         for start in sorted(starts):
-            held = self.rank.keys() & set(words[start : start + 2 * self.step])
+            held = self.rank.keys() & set(words[start : start + 2 * step])
             ordered = sorted(held, key=self.rank.__getitem__)
             done: set[int] = set()
             for at, word in enumerate(ordered):
-                for template, place in self.by_word.get(word, ()):
+                for template, place in by_word.get(word, ()):
                     size = len(template.ordered)
                     if id(template) in done or len(ordered) < template.needed:
                         continue
@@ -101,7 +124,7 @@ def _scan(index: TemplateIndex, text: str | None) -> tuple:
     places: set[tuple[str, int, int]] = set()
     notices: set[tuple[str, int, int, float]] = set()
     for start, template, containment in index.blocks(words):
-        end, size = min(start + 2 * index.step, len(words)), len(template.words)
+        end, size = min(start + 2 * template.step, len(words)), len(template.words)
         if template.phrase:
             places.update((template.label, i, i + size - 1) for i in range(start, end - size + 1) if words[i : i + size] == template.words)
         else:
