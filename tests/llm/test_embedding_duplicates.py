@@ -50,3 +50,18 @@ def test_odd_vectors(spark):
     assert got[:4] == [(0, 0, None), (1, 2, 1), (1, 2, 1), (2, 2, 1)]
     assert got[4:] == [(i, 0, i) for i in range(3, 12)]
     assert ed.near_duplicate_vectors(frame.limit(0)).count() == 0
+
+
+def test_tables_keep_their_recall_and_buckets_their_size():
+    random = np.random.default_rng(5)
+    a = random.standard_normal((1500, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    aside = random.standard_normal(a.shape)
+    aside -= (aside * a).sum(axis=1, keepdims=True) * a
+    b = 0.98 * a + np.sqrt(1 - 0.98**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    for vectors in (500, 5000, 500_000):
+        tables, projections = ed.table_plan(vectors)
+        one, other = (ed.hash_tables(x, tables, projections, 7) for x in (a, b))
+        assert (one == other).any(axis=1).mean() > 0.999
+        met = (one[:750] == one[750:]).mean() * vectors
+        assert met < 6  # unrelated vectors in a bucket, whatever their number

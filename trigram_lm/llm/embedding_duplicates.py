@@ -10,6 +10,7 @@ connect what is connected, never all pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,24 +22,38 @@ from trigram_lm.llm.components import block_roots, by_tile, comparison_tiles, co
 from trigram_lm.sources.stages import materialize
 from trigram_lm.sources.tables import read_table
 
-# Vectors at a cosine of 0.98 (a distance of 0.2) fall on one step with probability 0.87;
-# all 40 tables miss such a pair 2 times in 100,000. Unrelated vectors meet in one 5 times in 10,000.
-TABLES, PROJECTIONS, STEP = 40, 10, 1.2
+STEP = 1.2
+# How likely one projection has two vectors on one step: at a cosine of 0.98 (a distance of
+# 0.2), and unrelated ones.
+NEAR, FAR = 0.87, 0.47
+MISSED = 2e-5  # of the pairs at that cosine
+UNRELATED = 2.0  # vectors that meet one in a table by chance
+LEAST_PROJECTIONS = 8
 BUCKET_ITEMS = 1024
 
 
+def table_plan(vectors: int) -> tuple[int, int]:
+    """How many tables, and projections in each, suit this many vectors of one label.
+
+    More projections keep buckets as small as they are for few vectors, so the work per
+    vector hardly grows; more tables make up for the pairs that these part.
+    """
+    projections = max(LEAST_PROJECTIONS, math.ceil(math.log(max(vectors, 1) / UNRELATED) / -math.log(FAR)))
+    return math.ceil(math.log(MISSED) / math.log(1 - NEAR**projections)), projections
+
+
 def _unit(vectors: pd.Series) -> np.ndarray:
     rows = np.array(vectors.tolist(), np.float64)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def hash_tables(units: np.ndarray, seed: int) -> np.ndarray:
+def hash_tables(units: np.ndarray, tables: int, projections: int, seed: int) -> np.ndarray:
     """For each unit vector its bucket number in every table."""
     random = np.random.default_rng(seed)
-    directions = random.standard_normal((units.shape[1], TABLES * PROJECTIONS))
-    offsets = random.uniform(0, STEP, TABLES * PROJECTIONS)
-    steps = np.floor((units @ directions + offsets) / STEP).astype(np.int64).reshape(-1, TABLES, PROJECTIONS)
-    multipliers = random.integers(1, 1 << 62, PROJECTIONS, dtype=np.int64) | 1
+    directions = random.standard_normal((units.shape[1], tables * projections))
+    offsets = random.uniform(0, STEP, tables * projections)
+    steps = np.floor((units @ directions + offsets) / STEP).astype(np.int64).reshape(-1, tables, projections)
+    multipliers = random.integers(1, 1 << 62, projections, dtype=np.int64) | 1
     return (steps * multipliers).sum(axis=2)
 
 
@@ -99,10 +114,12 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98, seed: int =
     rows = vectors.select(F.col("vec_id").cast("long"), "label", value.cast("array<double>").alias("embedding"))
     good = rows.filter(usable)
 
+    tables, projections = table_plan(good.groupBy("label").count().agg(F.max("count")).first()[0] or 0)
+
     def tabulate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, same in batch.groupby(batch["embedding"].map(len)):
-                yield same.assign(tables=list(hash_tables(_unit(same["embedding"]), seed)))
+                yield same.assign(tables=list(hash_tables(_unit(same["embedding"]), tables, projections, seed)))
 
     same = ["label", "embedding"]
     items = good.groupBy(*same).agg(F.count("*").alias("weight"), F.min("vec_id").alias("first"))
