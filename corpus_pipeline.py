@@ -3,6 +3,10 @@
 Every stage is a function of (spark, docs, data_dir) that works on all that its
 predecessor kept. Each result is saved before the next stage reads it, so a run that
 stops can go on from the last one.
+
+Rows are judged by their texts: ids may be missing or repeated. A null text counts as empty,
+is no duplicate and no leak, and packs as one end token. Further columns pass through up to
+packing, which returns its own.
 """
 
 from __future__ import annotations
