@@ -1,7 +1,6 @@
 """Word classes against trying every other class for every word."""
 
-import math
-from collections import Counter
+import numpy as np
 
 from trigram_lm.operators.word_classes import word_classes
 from trigram_lm.plans import corpus_jobs, word_jobs
@@ -13,19 +12,22 @@ def neighbour_pairs(triples):
     return {p for a, b, c in triples for p in ((a, b), (b, c))}
 
 
-def score(pairs, group):
-    cells = Counter((group[a], group[b]) for a, b in pairs)
-    first, second = Counter(), Counter()
-    for (g, h), n in cells.items():
-        first[g] += n
-        second[h] += n
-    return sum(n * math.log(n / (first[g] * second[h])) for (g, h), n in cells.items())
+def score(first, second, classes):
+    """The mutual information of neighbouring classes, times the number of pairs, less a constant."""
+    cells = np.bincount(first * classes + second, minlength=classes**2).reshape(classes, classes)
+    return sum((x[x > 0] * np.log(x[x > 0])).sum() * sign for x, sign in ((cells, 1), (cells.sum(0), -1), (cells.sum(1), -1)))
 
 
-def unsettled(pairs, group, classes, words):
-    """How many of ``words`` would raise the score by moving alone."""
-    now = score(pairs, group)
-    return sum(any(score(pairs, group | {w: c}) > now + 0.001 for c in range(1, classes + 1)) for w in words)
+def unsettled(pairs, group, classes):
+    """How many words would raise the score by moving alone."""
+    a, b = np.array(sorted(pairs)).T
+    first, second = (np.array([group[w] - 1 for w in side]) for side in (a, b))
+    now = score(first, second, classes)
+
+    def gains(word):
+        return any(score(np.where(a == word, c, first), np.where(b == word, c, second), classes) > now + 0.001 for c in range(classes))
+
+    return sum(map(gains, group))
 
 
 def test_no_word_gains_by_moving(spark):
@@ -35,7 +37,7 @@ def test_no_word_gains_by_moving(spark):
     found = word_classes(spark.createDataFrame(rows, TRIPLE), 4).collect()
     group = {r.word: r["class"] for r in found}
     assert len(found) == len(group) == 25 and set(group.values()) <= {1, 2, 3, 4}
-    assert unsettled(neighbour_pairs(triples), group, 4, group) == 0
+    assert unsettled(neighbour_pairs(triples), group, 4) == 0
 
 
 def test_corpus_words_are_settled(spark, sf0001):
@@ -44,7 +46,7 @@ def test_corpus_words_are_settled(spark, sf0001):
     group = {r.word: r["class"] for r in found}
     assert len(found) == len(group) and group.keys() == {w for p in pairs for w in p}
     assert set(group.values()) <= set(range(1, 51))
-    assert unsettled(pairs, group, 50, group) <= 0.03 * len(group)
+    assert unsettled(pairs, group, 50) <= 0.03 * len(group)
 
 
 def test_no_words(spark):

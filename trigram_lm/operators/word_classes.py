@@ -20,7 +20,7 @@ from trigram_lm.sources.stages import materialize
 LEAST_GAIN = 0.001  # of the whole grouping's score, for which a word would change its class
 UNSETTLED = 0.03  # of the words may still have such a gain at the end
 MOST_MOVES = 0.5  # of the words that would gain, in one pass
-WORDS_AT_ONCE = 500
+WORDS_AT_ONCE = 2000
 
 BEFORE, AFTER, OWN, TWICE = range(4)  # what a link says of the other word: before or after it, itself, itself before itself
 
@@ -41,19 +41,28 @@ def best_classes(pairs: np.ndarray, own: np.ndarray, before: np.ndarray, after:
     ``twice`` is 1 for words that follow themselves.
     """
     word = np.arange(len(own))
-    rest = np.repeat(pairs[None], len(own), axis=0)  # the pairs without the word's
-    rest[word, :, own] -= before
-    rest[word, own, :] -= after
-    rest[word, own, own] -= twice
     first, second = after.sum(axis=1) + twice, before.sum(axis=1) + twice
     firsts, seconds = (np.repeat(pairs.sum(axis=axis)[None], len(own), axis=0) for axis in (1, 0))
     firsts[word, own] -= first
     seconds[word, own] -= second
-    without, same = _x_log_x(rest), np.diagonal(rest, axis1=1, axis2=2)
-    score = (_x_log_x(rest + before[:, :, None]) - without).sum(axis=1) + (_x_log_x(rest + after[:, None, :]) - without).sum(axis=2)
+    score = _x_log_x(firsts) - _x_log_x(firsts + first[:, None]) + _x_log_x(seconds) - _x_log_x(seconds + second[:, None])
+    # Only the cells of classes that hold a neighbour change.
+    for table, near, far in ((pairs, before, after), (pairs.T, after, before)):
+        at, group = np.nonzero(near)
+        added, home = near[at, group], own[at]
+        rest = table[group]  # the pairs without the word's
+        rest[np.arange(len(at)), home] -= added
+        inside = np.flatnonzero(group == home)
+        rest[inside] -= far[at[inside]]
+        rest[inside, home[inside]] -= twice[at[inside]]
+        change = _x_log_x(rest + added[:, None]) - _x_log_x(rest)
+        starts = np.flatnonzero(np.diff(at, prepend=-1))
+        if len(at):
+            score[at[starts]] += np.add.reduceat(change, starts, axis=0)
     # Within its class a word's pairs of all kinds fall into one cell.
+    same = np.repeat(np.diagonal(pairs)[None], len(own), axis=0)
+    same[word, own] -= before[word, own] + after[word, own] + twice
     score += _x_log_x(same + before + after + twice[:, None]) + _x_log_x(same) - _x_log_x(same + before) - _x_log_x(same + after)
-    score -= _x_log_x(firsts + first[:, None]) - _x_log_x(firsts) + _x_log_x(seconds + second[:, None]) - _x_log_x(seconds)
     best = score.argmax(axis=1)
     return best, score[word, best] - score[word, own]
 
