@@ -96,6 +96,13 @@ def low_thresholds(spark):
         spark.conf.set(key, value)
 
 
+def test_neighbouring_records_stay_together(spark, low_thresholds):
+    """So a triple's counts are summed before they are shuffled again."""
+    lines = spark.createDataFrame([("s1", i, f"אב גד הו\t{i}\t1") for i in range(512)], "shard string, offset bigint, value string")
+    placed = corpus_records(lines.repartition(5)).select((F.col("offset") >= 256).alias("later"), F.spark_partition_id().alias("task"))
+    assert placed.count() == 512 and placed.distinct().count() == 2
+
+
 def hot_trigrams(spark, folder):
     """Made-up counts: the middle word of half of all triples is the same."""
     rng = random.Random(5)

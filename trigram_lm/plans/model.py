@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trigram_lm.functions.text import HEBREW
 from trigram_lm.operators.counts import corpus_total, trigram_counts, unigram_prefix_counts
@@ -24,6 +25,7 @@ from trigram_lm.sources.model_text import write_model_text
 from trigram_lm.sources.stages import load_stage, persist_stage
 
 MODEL_COLUMNS = ("w1", "w2", "w3", "probability")
+BLOCK_BITS = 8  # 256 offsets of a shard go to one task together
 
 
 @dataclass
@@ -43,11 +45,16 @@ def corpus_records(lines: DataFrame, alphabet: str = HEBREW, on_bad_count: str =
     ``lines`` holds ``value`` and, where records may be delivered twice, their ``shard`` and
     ``offset``; records read from files without such a key all count. Records are parsed
     and rejected in the scan, and only the typed columns of valid ones are shuffled for
-    the copies to collapse.
+    the copies to collapse. Neighbouring records stay together on the way: shards list a
+    triple's years one after another, so they compress well, and their counts are
+    summed before the next shuffle.
     """
     key = tuple(c for c in ("shard", "offset") if c in lines.columns)
     valid = valid_trigram_records(lines, alphabet, keep=key, on_bad_count=on_bad_count)
-    return valid.distinct() if len(key) == 2 else valid
+    if len(key) < 2:
+        return valid
+    placed = valid.withColumn("_block", F.shiftright("offset", BLOCK_BITS)).repartition("shard", "_block")
+    return placed.distinct().drop("_block")
 
 
 def score(features: DataFrame, by: Sequence[str] = ()) -> DataFrame:
