@@ -5,7 +5,8 @@ import random
 
 import pytest
 
-from trigram_lm.operators.features import carry_lookup
+from trigram_lm.operators.features import carry_lookup, trigram_features
+from trigram_lm.sources.stages import persist_stage
 
 
 def brute_force(table, probe):
@@ -49,3 +50,10 @@ def test_groups_never_carry_into_each_other(spark):
     probe_df = spark.createDataFrame([(0, "a"), (0, "c"), (1, "c"), (1, "y"), (2, "z")], "g int, a string")
     got = {(r.g, r.a): r.n for r in carry_lookup(probe_df, table_df, ["a"], "n", 3, by=["g"]).collect()}
     assert got == {(0, "a"): 0, (0, "c"): 7, (1, "c"): 0, (1, "y"): 3, (2, "z"): 0}
+
+
+def test_carried_counts_are_told_from_found_ones(spark, tmp_path):
+    rows = [("a", "b", "c", 2), ("b", "c", "a", 3), ("b", "d", "d", 1)]
+    trigrams = persist_stage(spark.createDataFrame(rows, "w1 string, w2 string, w3 string, n3 bigint"), f"{tmp_path}/counts")
+    got = {r.w1 + r.w2 + r.w3: tuple(r)[5:8] + tuple(r)[9:] for r in trigram_features(trigrams, mode="carry", hits=True).collect()}
+    assert got == {"abc": (3, 4, 4, True, True, False), "bca": (1, 4, 2, False, False, True), "bdd": (1, 4, 4, False, False, False)}

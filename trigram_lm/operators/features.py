@@ -60,11 +60,14 @@ def _lookup(
     how: str = "left",
     hit: str | None = None,
 ) -> DataFrame:
-    """Joins ``table[value]`` onto ``df`` as ``name``; ``keys`` maps df columns to table columns."""
+    """Joins ``table[value]`` onto ``df`` as ``name``; ``keys`` maps df columns to table columns.
+
+    ``hit`` names a column that tells whether the key was in the table, as its ``found`` says if it has one.
+    """
     right_cols = [F.col(b) for b in by] + [F.col(t).alias(d) for d, t in keys.items()]
     right_cols.append(F.col(value).alias(name))
     if hit:
-        right_cols.append(F.lit(True).alias(hit))
+        right_cols.append((F.col("found") if "found" in table.columns else F.lit(True)).alias(hit))
     joined = df.join(table.select(*right_cols), [*by, *keys.keys()], how)
     out = [F.col(c) for c in df.columns] + [F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name)]
     if hit:
@@ -159,37 +162,38 @@ def carry_lookup(
 PAIR, WORD = 0, 1  # kinds of key in the combined as-of lookup
 
 
-def attach_counts_asof(
+def carried_counts(
     trigrams: DataFrame, bigrams: DataFrame, unigrams: DataFrame, buckets: int | None = None
-) -> DataFrame:
-    """Adds ``n2, c1, n1`` with the carry rule: a missing key takes the nearest preceding key's count.
+) -> tuple[DataFrame, DataFrame]:
+    """The pair and word tables with a row for every key that ``trigrams`` look up, saved.
 
-    Pairs order by first word, then second word; words by code points. Only keys that a
-    plain lookup misses go on to the as-of lookup, pairs and words together, grouped by
-    kind (a word is the pair ``(word, "")``, which orders exactly as the word does).
+    A key that starts no triple takes the nearest preceding key's count, and its ``found`` is
+    false. Pairs order by first word, then second word; words by code points. Only missing keys
+    go on to the as-of lookup, pairs and words together, grouped by kind (a word is the pair
+    ``(word, "")``, which orders exactly as the word does).
     """
-    plain = attach_last_pair_count(trigrams, bigrams, hit="_pair")
-    plain = attach_middle_word_count(plain, unigrams, hit="_middle")
-    plain = materialize(attach_last_word_count(plain, unigrams, hit="_last"), "plain-lookups")
-    kind = F.lit(PAIR).alias("kind")
-    word_kind = F.lit(WORD).alias("kind")
-    empty = F.lit("").alias("b")
-    probes = (
-        plain.where(~F.col("_pair")).select(kind, F.col("w2").alias("a"), F.col("w3").alias("b"))
-        .unionByName(plain.where(~F.col("_middle")).select(word_kind, F.col("w2").alias("a"), empty))
-        .unionByName(plain.where(~F.col("_last")).select(word_kind, F.col("w3").alias("a"), empty))
-        .distinct()
-    )
+    kind, word_kind, empty = F.lit(PAIR).alias("kind"), F.lit(WORD).alias("kind"), F.lit("").alias("b")
+    asked = materialize(trigrams.select(F.col("w2").alias("a"), F.col("w3").alias("b")).distinct(), "last-pairs")
+    words = asked.select(F.explode(F.array("a", "b")).alias("a")).distinct()
+    missing = asked.join(bigrams, ["a", "b"], "left_anti").select(kind, "a", "b")
+    missing = missing.unionByName(words.join(unigrams, "a", "left_anti").select(word_kind, "a", empty))
     table = bigrams.select(kind, "a", "b", "n").unionByName(unigrams.select(word_kind, "a", empty, "n"))
-    filled = materialize(carry_lookup(probes, table, ["a", "b"], "n", buckets, by=["kind"]), "carried-counts")
-    pairs = filled.where(F.col("kind") == PAIR)
-    words = filled.where(F.col("kind") == WORD)
-    # A key is either found or carried; the other count is 0.
-    out = _lookup(plain, pairs, {"w2": "a", "w3": "b"}, "n", "_n2", ())
-    out = _lookup(out, words, {"w2": "a"}, "n", "_c1", ())
-    out = _lookup(out, words, {"w3": "a"}, "n", "_n1", ())
-    sums = [(F.col(c) + F.col(f"_{c}")).alias(c) for c in ("n2", "c1", "n1")]
-    return out.select(*trigrams.columns, *sums)
+    filled = materialize(carry_lookup(missing, table, ["a", "b"], "n", buckets, by=["kind"]), "carried-counts")
+
+    def with_carried(counts: DataFrame, kind: int) -> DataFrame:
+        carried = filled.where(F.col("kind") == kind).select(*counts.columns)
+        return counts.withColumn("found", F.lit(True)).unionByName(carried.withColumn("found", F.lit(False)))
+
+    return with_carried(bigrams, PAIR), with_carried(unigrams, WORD)
+
+
+def attach_counts_asof(
+    trigrams: DataFrame, bigrams: DataFrame, unigrams: DataFrame, buckets: int | None = None
+) -> DataFrame:
+    """Adds ``n2, c1, n1`` with the carry rule: a missing key takes the nearest preceding key's count."""
+    pairs, words = carried_counts(trigrams, bigrams, unigrams, buckets)
+    out = attach_last_pair_count(trigrams, pairs)
+    return attach_last_word_count(attach_middle_word_count(out, words), words)
 
 
 def features_for_windows(windows: DataFrame, trigrams: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -226,8 +230,8 @@ def trigram_features(
 ) -> DataFrame:
     """The full count table per triple: ``*by, w1, w2, w3, n3, c2, n2, c1, n1, c0``.
 
-    With ``hits`` (prefix mode only) it also returns ``hit_n2, hit_c1, hit_n1``: whether
-    each lookup found a key, since a key can exist with a count of 0.
+    With ``hits`` (not in positional mode) it also returns ``hit_n2, hit_c1, hit_n1``: whether
+    each lookup found its own key, since a key can exist with a count of 0.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
@@ -235,21 +239,15 @@ def trigram_features(
     base = trigrams.select(*by, "w1", "w2", "w3", F.col("n3").cast("bigint").alias("n3"))
     if mode == "carry" and by:
         raise ValueError("carry mode takes no grouping keys")
+    hits = hits and mode != "positional"
     if mode == "positional":
-        bigrams = materialize(bigram_prefix_counts(base, by), "pair-counts")
+        out = _positional(attach_context_count(base, materialize(bigram_prefix_counts(base, by), "pair-counts"), by), by)
     else:
         bigrams, unigrams = saved_prefix_counts(base, by)
-    out = attach_context_count(base, bigrams, by)
-    if mode == "prefix":
-        out = attach_last_pair_count(out, bigrams, by, hit="hit_n2" if hits else None)
-        out = attach_middle_word_count(out, unigrams, by, hit="hit_c1" if hits else None)
-        out = attach_last_word_count(out, unigrams, by, hit="hit_n1" if hits else None)
-    elif mode == "carry":
-        out = attach_counts_asof(out, bigrams, unigrams, buckets)
-    else:
-        out = _positional(out, by)
+        pairs, words = carried_counts(base, bigrams, unigrams, buckets) if mode == "carry" else (bigrams, unigrams)
+        out = attach_context_count(base, bigrams, by)
+        out = attach_last_pair_count(out, pairs, by, hit="hit_n2" if hits else None)
+        out = attach_middle_word_count(out, words, by, hit="hit_c1" if hits else None)
+        out = attach_last_word_count(out, words, by, hit="hit_n1" if hits else None)
     out = attach_corpus_total(out, corpus_total(base, by), by)
-    cols = [*by, "w1", "w2", "w3", *FEATURE_COLUMNS]
-    if hits and mode == "prefix":
-        cols += ["hit_n2", "hit_c1", "hit_n1"]
-    return out.select(*cols)
+    return out.select(*by, "w1", "w2", "w3", *FEATURE_COLUMNS, *(["hit_n2", "hit_c1", "hit_n1"] if hits else []))
