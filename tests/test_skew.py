@@ -128,6 +128,11 @@ def test_hot_words_are_split_in_every_lookup(spark, low_thresholds, tmp_path):
         assert "skew=true" in final_plan(trigram_features(trigrams, mode=mode))
 
 
+def test_positional_word_counts_are_joined_to_pairs(spark, low_thresholds, tmp_path):
+    plan = final_plan(trigram_features(hot_trigrams(spark, tmp_path), mode="positional"))
+    assert "hashpartitioning(w2" in plan and "hashpartitioning(w3" not in plan
+
+
 def test_hot_words_give_the_same_counts(spark, low_thresholds, tmp_path):
     trigrams = hot_trigrams(spark, tmp_path)
     starts = Counter()

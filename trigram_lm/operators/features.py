@@ -212,13 +212,15 @@ def features_for_windows(windows: DataFrame, trigrams: DataFrame, by: Sequence[s
 
 
 def _positional(trigrams: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Adds ``n2, c1, n1`` by position; the word counts are joined to the pairs, which are fewer than the triples."""
     mid_pairs = trigrams.groupBy(*by, F.col("w2").alias("a"), F.col("w3").alias("b")).agg(F.sum("n3").alias("n"))
     mid_pairs = materialize(mid_pairs, "middle-pairs")
     mids = materialize(mid_pairs.groupBy(*by, "a").agg(F.sum("n").alias("n")), "middle-words")
     lasts = materialize(mid_pairs.groupBy(*by, F.col("b").alias("a")).agg(F.sum("n").alias("n")), "last-words")
-    out = _lookup(trigrams, mid_pairs, {"w2": "a", "w3": "b"}, "n", "n2", by, how="inner")
-    out = _lookup(out, mids, {"w2": "a"}, "n", "c1", by, how="inner")
-    return _lookup(out, lasts, {"w3": "a"}, "n", "n1", by, how="inner")
+    counted = _lookup(mid_pairs, mids, {"a": "a"}, "n", "c1", by, how="inner")
+    counted = _lookup(counted, lasts, {"b": "a"}, "n", "n1", by, how="inner")
+    counted = counted.select(*by, F.col("a").alias("w2"), F.col("b").alias("w3"), F.col("n").alias("n2"), "c1", "n1")
+    return trigrams.join(counted, [*by, "w2", "w3"]).select(*trigrams.columns, "n2", "c1", "n1")
 
 
 def trigram_features(
