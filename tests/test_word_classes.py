@@ -2,8 +2,10 @@
 
 import numpy as np
 
+from trigram_lm.operators import word_classes as word_classes_module
 from trigram_lm.operators.word_classes import word_classes
 from trigram_lm.plans import corpus_jobs, word_jobs
+from trigram_lm.sources.stages import materialize
 
 TRIPLE = "w1 string, w2 string, w3 string"
 
@@ -51,3 +53,18 @@ def test_corpus_words_are_settled(spark, sf0001):
 
 def test_no_words(spark):
     assert word_classes(spark.createDataFrame([], TRIPLE)).collect() == []
+
+
+def test_passes_leave_the_links_in_place(spark, monkeypatch):
+    plans = []
+
+    def saved(df, label):
+        if label == "word-neighbours":
+            df.collect()  # settles the plan
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, label)
+
+    monkeypatch.setattr(word_classes_module, "materialize", saved)
+    word_classes(spark.createDataFrame([("a", "b", "c"), ("b", "b", "d")], TRIPLE), 2)
+    # What stands above the links' own plan works on them where they are.
+    assert plans and not any("hashpartitioning" in plan.split("InMemoryRelation")[0] for plan in plans)

@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trigram_lm.operators.ranking import number_in_order
+from trigram_lm.session import shuffle_partitions
 from trigram_lm.sources.stages import materialize
 
 LEAST_GAIN = 0.001  # of the whole grouping's score, for which a word would change its class
@@ -68,11 +70,14 @@ def best_classes(pairs: np.ndarray, own: np.ndarray, before: np.ndarray, after:
 
 
 def _neighbours(links: DataFrame, classes: DataFrame, n: int) -> DataFrame:
-    """``word, class, codes, counts``: each word's neighbours by ``kind * n + class``."""
-    counts = links.join(classes.withColumnRenamed("word", "other"), "other").groupBy("word", "kind", "class").agg(F.count("*").alias("n"))
-    entries = F.collect_list(F.when(F.col("kind") != OWN, F.struct((F.col("kind") * n + F.col("class")).alias("code"), "n")))
-    found = counts.groupBy("word").agg(F.max(F.when(F.col("kind") == OWN, F.col("class"))).alias("class"), entries.alias("entries"))
-    return materialize(found.select("word", "class", F.col("entries.code").alias("codes"), F.col("entries.n").alias("counts")), "word-neighbours")
+    """``word, id, class, codes, counts``: each word's neighbours by ``kind * n + class``."""
+    counts = links.join(classes.withColumnRenamed("id", "other"), "other").groupBy("word", "kind", "class").agg(
+        F.count("*").alias("n"), F.max("other").alias("other")
+    )
+    own = F.col("kind") == OWN
+    entries = F.collect_list(F.when(~own, F.struct((F.col("kind") * n + F.col("class")).alias("code"), "n")))
+    found = counts.groupBy("word").agg(F.max(F.when(own, F.col("other"))).alias("id"), F.max(F.when(own, F.col("class"))).alias("class"), entries.alias("entries"))
+    return materialize(found.select("word", "id", "class", F.col("entries.code").alias("codes"), F.col("entries.n").alias("counts")), "word-neighbours")
 
 
 def _class_pairs(words: DataFrame, n: int) -> np.ndarray:
@@ -85,7 +90,7 @@ def _class_pairs(words: DataFrame, n: int) -> np.ndarray:
 
 
 def _gains(words: DataFrame, pairs: np.ndarray) -> DataFrame:
-    """``word, class, best, gain`` for every word."""
+    """``word, id, class, best, gain`` for every word."""
     n = len(pairs)
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -97,9 +102,9 @@ def _gains(words: DataFrame, pairs: np.ndarray) -> DataFrame:
                     counts[row, codes.astype(np.int64)] = found
                 before, after, _, twice = np.split(counts, 4, axis=1)
                 best, gain = best_classes(pairs, part["class"].to_numpy(), before, after, twice.sum(axis=1))
-                yield part[["word", "class"]].assign(best=best, gain=gain)
+                yield part[["word", "id", "class"]].assign(best=best, gain=gain)
 
-    return materialize(words.mapInPandas(judge, "word string, class int, best int, gain double"), "word-gains")
+    return materialize(words.mapInPandas(judge, "word string, id int, class int, best int, gain double"), "word-gains")
 
 
 def word_classes(trigrams: DataFrame, classes: int = 50) -> DataFrame:
@@ -114,14 +119,27 @@ def word_classes(trigrams: DataFrame, classes: int = 50) -> DataFrame:
     ends = F.explode(F.array(F.struct(F.col("w1").alias("a"), F.col("w2").alias("b")), F.struct(F.col("w2").alias("a"), F.col("w3").alias("b"))))
     pairs = materialize(triple.select(ends.alias("p")).select("p.*").distinct(), "word-pairs")
 
-    def link(word: str, other: str, kind: int) -> DataFrame:
-        return pairs.select(F.col(word).alias("word"), F.col(other).alias("other"), F.lit(kind).alias("kind"))
-
-    apart, own = F.col("word") != F.col("other"), link("a", "a", OWN).union(link("b", "b", OWN)).distinct()
-    links = link("b", "a", BEFORE).where(apart).union(link("a", "b", AFTER).where(apart)).union(link("a", "b", TWICE).where(~apart))
-    links = materialize(links.union(own), "word-links")
+    names = number_in_order(pairs.select(F.explode(F.array("a", "b")).alias("word")).distinct(), (F.col("word"),), "id")
+    names = materialize(names.select("word", F.col("id").cast("int")), "word-ids")
 
-    start = own.select("word", F.pmod(F.xxhash64("word"), F.lit(classes)).cast("int").alias("class"))
+    def link(word: str, other: str, kind: int) -> DataFrame:
+        named = names.select(F.col("word").alias(other), F.col("id").alias("other"))
+        return pairs.where("a != b").join(named, other).select(F.col(word).alias("word"), "other", F.lit(kind).alias("kind"))
+
+    own = names.select("word", F.col("id").alias("other"), F.lit(OWN).alias("kind"))
+    twice = own.join(pairs.where("a = b").select(F.col("a").alias("word")), "word").withColumn("kind", F.lit(TWICE))
+    # Every pass needs all links by word, so they stay where one shuffle put them.
+    links = link("b", "a", BEFORE).union(link("a", "b", AFTER)).union(twice).union(own)
+    links = links.repartition(shuffle_partitions(trigrams.sparkSession), "word").persist()
+    try:
+        return _settled(links, names, classes)
+    finally:
+        links.unpersist()
+
+
+def _settled(links: DataFrame, names: DataFrame, classes: int) -> DataFrame:
+    """Moves words between classes until few would gain: ``word, class`` (from 1)."""
+    start = names.select("id", F.pmod(F.xxhash64("word"), F.lit(classes)).cast("int").alias("class"))
     words = _neighbours(links, start, classes)
     table = _class_pairs(words, classes)
     moving, attempt = MOST_MOVES, 0
@@ -135,7 +153,7 @@ def word_classes(trigrams: DataFrame, classes: int = 50) -> DataFrame:
             attempt += 1
             chosen = F.pmod(F.xxhash64("word", F.lit(attempt)), F.lit(1 << 20)) < int(moving * (1 << 20))
             moved = F.when((F.col("gain") > LEAST_GAIN) & chosen, F.col("best")).otherwise(F.col("class"))
-            words = _neighbours(links, gains.select("word", moved.alias("class")), classes)
+            words = _neighbours(links, gains.select("id", moved.alias("class")), classes)
             table = _class_pairs(words, classes)
             if grouping_score(table) >= score - 1e-9 * abs(score):
                 break
