@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from trigram_lm.operators.features import trigram_features
-from trigram_lm.operators.ranking import top_continuations
+from trigram_lm.operators.ranking import sort_by_context, top_continuations
 from trigram_lm.plans import corpus_jobs, text_jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
@@ -31,6 +31,11 @@ def test_top_k_limits_each_context_before_the_shuffle(spark, sf0001):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_one_shuffle_ranks_and_sorts_the_model(spark):
+    model = spark.createDataFrame([("a", "b", "c", 0.5)], "w1 string, w2 string, w3 string, probability double")
+    assert plan_of(sort_by_context(model)).count("Exchange") == 1
+
+
 def test_scans_read_only_the_needed_columns(spark, sf0001):
     plan = plan_of(text_jobs.document_trigrams(spark, sf0001))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]

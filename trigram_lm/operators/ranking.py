@@ -1,13 +1,13 @@
 """Ordering and ranking the model's continuations.
 
 Continuations of a context are ranked by falling probability, ties broken by ``w3``
-in code-point order. Ranks are computed without putting a whole context in one task:
+in code-point order:
 
 * Top-k lists use ``row_number() <= k``, which Spark plans with a partial per-context
   limit before the shuffle, so at most k rows per context leave each map task.
-* Full ranks number the model in its global order (a range-partitioned sort) and
-  subtract the position where the context starts, a min aggregate. A context larger
-  than a partition simply spans several range partitions.
+* Full ranks number each context in one task, after a single shuffle of the model. A
+  context has one row per word that follows it, so never more than there are words, and
+  Spark sorts what exceeds a task's memory on disk.
 """
 
 from __future__ import annotations
@@ -48,22 +48,19 @@ def number_in_order(df: DataFrame, order: Sequence[Column], name: str = "global_
 
 def rank_within_context(model: DataFrame, name: str = "position") -> DataFrame:
     """Adds the 1-based rank of each triple among its context's continuations."""
-    numbered = number_in_order(model, (F.col("w1").asc(), F.col("w2").asc(), *continuation_order()), "_g")
-    # Saved, so that Spark can split the join at a hot context.
-    starts = materialize(numbered.groupBy(*CONTEXT).agg(F.min("_g").alias("_start")), "context-starts")
-    return numbered.join(starts, list(CONTEXT)).select(
-        *[F.col(c) for c in model.columns], (F.col("_g") - F.col("_start") + F.lit(1)).cast("bigint").alias(name)
-    )
+    by_rank = Window.partitionBy(*CONTEXT).orderBy(*continuation_order())
+    return model.withColumn(name, F.row_number().over(by_rank).cast("bigint"))
 
 
 def sort_by_context(model: DataFrame) -> DataFrame:
     """The model in context order with each row's 1-based ``position`` in its context.
 
     Returns ``w1, w2, w3, probability, position`` ordered by ``w1, w2``, falling
-    probability, then ``w3``.
+    probability, then ``w3``. Contexts are dealt out in their order, so one shuffle serves both
+    the ranks and the sort.
     """
-    ranked = rank_within_context(model.select("w1", "w2", "w3", "probability"))
-    return ranked.orderBy("w1", "w2", "position")
+    dealt = model.select("w1", "w2", "w3", "probability").repartitionByRange(*CONTEXT)
+    return rank_within_context(dealt).orderBy("w1", "w2", "position")
 
 
 def top_continuations(model: DataFrame, k: int = 5, contexts: DataFrame | None = None) -> DataFrame:
