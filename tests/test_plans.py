@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from trigram_lm.operators.counts import prefix_count_rollup
 from trigram_lm.operators.features import trigram_features
 from trigram_lm.operators.ranking import sort_by_context, top_continuations
 from trigram_lm.plans import corpus_jobs, text_jobs
@@ -36,6 +37,12 @@ def test_one_shuffle_ranks_and_sorts_the_model(spark):
     assert plan_of(sort_by_context(model)).count("Exchange") == 1
 
 
+def test_rollup_leaves_counted_triples_in_place(spark):
+    trigrams = spark.createDataFrame([("a", "b", "c", 2), ("a", "b", "d", 1)], "w1 string, w2 string, w3 string, n3 bigint")
+    assert "hashpartitioning" not in plan_of(prefix_count_rollup(trigrams))
+    assert prefix_count_rollup(trigrams.limit(0)).collect() == []
+
+
 def test_scans_read_only_the_needed_columns(spark, sf0001):
     plan = plan_of(text_jobs.document_trigrams(spark, sf0001))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]

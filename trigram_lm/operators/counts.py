@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trigram_lm.sources.stages import materialize
+
 
 def trigram_counts(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``*by, w1, w2, w3, n3``: each triple's counts summed over years, shards and records."""
@@ -44,12 +46,26 @@ def corpus_total(trigrams: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def prefix_count_rollup(trigrams: DataFrame) -> DataFrame:
     """Triple, leading-pair, leading-word and grand-total counts in one table.
 
-    ``level`` is Spark's grouping id over ``(w1, w2, w3)``: 0 for triples, 1 for pairs
-    (``w3`` null), 3 for words (``w2, w3`` null) and 7 for the total (all null).
+    ``trigrams`` has one row per triple. ``level`` is 0 for triples, 1 for pairs (``w3`` null), 3
+    for words (``w2, w3`` null) and 7 for the total (all null). Each level is summed from the
+    one before, which is saved, so triples are not shuffled again.
     """
-    return trigrams.rollup("w1", "w2", "w3").agg(
-        F.grouping_id().cast("bigint").alias("level"), F.sum("n3").cast("bigint").alias("n")
-    ).select("w1", "w2", "w3", "level", "n")
+    none = F.lit(None).cast("string")
+    triples = materialize(trigrams.select("w1", "w2", "w3", F.col("n3").cast("bigint").alias("n3")), "triple-counts")
+    pairs = materialize(bigram_prefix_counts(triples), "pair-counts")
+    words = materialize(pairs.groupBy("a").agg(F.sum("n").cast("bigint").alias("n")), "word-counts")
+    total = words.agg(F.sum("n").cast("bigint").alias("n"), F.count(F.lit(1)).alias("words")).where("words > 0")
+    levels = (
+        (triples, "w1", "w2", "w3", 0, "n3"),
+        (pairs, "a", "b", none, 1, "n"),
+        (words, "a", none, none, 3, "n"),
+        (total, none, none, none, 7, "n"),
+    )
+    parts = [
+        df.select(*(F.col(c).alias(w) if isinstance(c, str) else c.alias(w) for c, w in zip(keys, ("w1", "w2", "w3"))), F.lit(level).cast("bigint").alias("level"), F.col(n).alias("n"))
+        for df, *keys, level, n in levels
+    ]
+    return parts[0].union(parts[1]).union(parts[2]).union(parts[3])
 
 
 def positional_counts(trigrams: DataFrame) -> DataFrame:
