@@ -10,7 +10,7 @@ from trigram_lm.operators.counts import trigram_counts
 from trigram_lm.operators.features import attach_last_word_count, attach_middle_word_count, saved_prefix_counts, trigram_features
 from trigram_lm.operators.ranking import rank_within_context, top_continuations
 from trigram_lm.plans import corpus_jobs
-from trigram_lm.plans.model import corpus_records
+from trigram_lm.plans.model import corpus_records, score
 from trigram_lm.sources.stages import persist_stage
 
 LETTERS = "אבגדהוזחטיכלמנסעפצקרשת"
@@ -133,6 +133,12 @@ def test_positional_word_counts_are_joined_to_pairs(spark, low_thresholds, tmp_p
     assert "hashpartitioning(w2" in plan and "hashpartitioning(w3" not in plan
 
 
+def test_scored_contexts_are_ranked_where_they_are(spark, low_thresholds, tmp_path):
+    """Only the lookup of the context's count shuffles triples and pairs by context."""
+    top = top_continuations(score(trigram_features(hot_trigrams(spark, tmp_path))))
+    assert top._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(w1") == 2
+
+
 def test_hot_words_give_the_same_counts(spark, low_thresholds, tmp_path):
     trigrams = hot_trigrams(spark, tmp_path)
     starts = Counter()
