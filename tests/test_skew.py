@@ -157,3 +157,19 @@ def test_records_are_judged_before_they_are_shuffled(spark, sf0001):
         logical = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
         # Plans print from the result down to the scan: the filter stands below the last aggregate.
         assert logical.rindex("Filter") > logical.rindex("Aggregate"), logical
+
+
+def test_ngrams_are_shuffled_once(spark, sf0001):
+    """The shuffle that drops the records' copies also serves to sum their counts."""
+    plan = corpus_jobs.trigram_counts(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count("hashpartitioning(ngram") == 1
+
+
+def test_only_asked_triples_look_up_their_counts(spark, tmp_path):
+    trigrams = hot_trigrams(spark, tmp_path)
+    asked = trigrams.where("n3 = 9").select("w1", "w2").limit(50)
+    asked = persist_stage(asked, f"{tmp_path}/asked")
+    for mode in ("prefix", "carry", "positional"):
+        some = {tuple(r) for r in trigram_features(trigrams, mode=mode, asked=asked).collect()}
+        full = trigram_features(trigrams, mode=mode).join(asked, ["w1", "w2"], "left_semi").select("w1", "w2", "w3", "n3", "c2", "n2", "c1", "n1", "c0")
+        assert some and some == {tuple(r) for r in full.collect()}

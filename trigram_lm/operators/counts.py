@@ -6,6 +6,9 @@ the shuffle as one partial row per task, never as its raw records.
 
 ``by`` adds grouping keys (for instance a century) in front of every count, so one
 plan builds separate count tables per group.
+
+Words never hold a space, so a triple's words are shuffled as one string, its n-gram. That
+takes about a third less than three strings.
 """
 
 from __future__ import annotations
@@ -18,9 +21,16 @@ from pyspark.sql import functions as F
 from trigram_lm.sources.stages import materialize
 
 
+def ngram_counts(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``*by, w1, w2, w3, n3`` of records ``*by, ngram, match_count``, words joined by single spaces."""
+    counts = records.groupBy(*by, "ngram").agg(F.sum("match_count").cast("bigint").alias("n3"))
+    words = F.split("ngram", " ", -1)
+    return counts.select(*by, *[F.get(words, i).alias(f"w{i + 1}") for i in range(3)], "n3")
+
+
 def trigram_counts(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``*by, w1, w2, w3, n3``: each triple's counts summed over years, shards and records."""
-    return records.groupBy(*by, "w1", "w2", "w3").agg(F.sum("match_count").cast("bigint").alias("n3"))
+    return ngram_counts(records.select(*by, F.concat_ws(" ", "w1", "w2", "w3").alias("ngram"), "match_count"), by)
 
 
 def bigram_prefix_counts(trigrams: DataFrame, by: Sequence[str] = ()) -> DataFrame:

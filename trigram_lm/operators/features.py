@@ -229,9 +229,15 @@ def trigram_features(
     by: Sequence[str] = (),
     hits: bool = False,
     buckets: int | None = None,
+    asked: DataFrame | None = None,
+    saved: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """The full count table per triple: ``*by, w1, w2, w3, n3, c2, n2, c1, n1, c0``.
 
+    ``asked`` holds some of the words' columns, such as contexts ``w1, w2``, and keeps only the
+    triples that match one of its rows. All triples are counted, but only those kept look their
+    counts up. ``saved`` are the tables of :func:`saved_prefix_counts`, if there are any yet.
+
     With ``hits`` (not in positional mode) it also returns ``hit_n2, hit_c1, hit_n1``: whether
     each lookup found its own key, since a key can exist with a count of 0.
     """
@@ -242,12 +248,14 @@ def trigram_features(
     if mode == "carry" and by:
         raise ValueError("carry mode takes no grouping keys")
     hits = hits and mode != "positional"
+    kept = base if asked is None else base.join(asked, asked.columns, "left_semi")
     if mode == "positional":
         out = _positional(attach_context_count(base, materialize(bigram_prefix_counts(base, by), "pair-counts"), by), by)
+        out = out if asked is None else out.join(asked, asked.columns, "left_semi")
     else:
-        bigrams, unigrams = saved_prefix_counts(base, by)
-        pairs, words = carried_counts(base, bigrams, unigrams, buckets) if mode == "carry" else (bigrams, unigrams)
-        out = attach_last_word_count(base, words, by, hit="hit_n1" if hits else None)
+        bigrams, unigrams = saved or saved_prefix_counts(base, by)
+        pairs, words = carried_counts(kept, bigrams, unigrams, buckets) if mode == "carry" else (bigrams, unigrams)
+        out = attach_last_word_count(kept, words, by, hit="hit_n1" if hits else None)
         out = attach_middle_word_count(out, words, by, hit="hit_c1" if hits else None)
         out = attach_last_pair_count(out, pairs, by, hit="hit_n2" if hits else None)
         # Last, so that the triples of a context are together for those who rank them.

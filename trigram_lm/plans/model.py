@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trigram_lm.functions.text import HEBREW
-from trigram_lm.operators.counts import corpus_total, trigram_counts, unigram_prefix_counts
+from trigram_lm.operators.counts import corpus_total, ngram_counts, trigram_counts, unigram_prefix_counts
 from trigram_lm.operators.features import attach_corpus_total, attach_last_word_count, trigram_features
 from trigram_lm.operators.records import valid_trigram_records
 from trigram_lm.operators.scoring import trigram_probability
@@ -57,6 +57,20 @@ def corpus_records(lines: DataFrame, alphabet: str = HEBREW, on_bad_count: str =
     return placed.distinct().drop("_block")
 
 
+def corpus_trigram_counts(lines: DataFrame, alphabet: str = HEBREW, on_bad_count: str = "drop") -> DataFrame:
+    """``w1, w2, w3, n3`` of a raw corpus, each record counted once; see :func:`corpus_records` for ``lines``.
+
+    Copies of a record hold the same n-gram, so one shuffle by n-gram serves both to drop
+    them and to sum the counts. An n-gram has a record per year and shard, never a large group.
+    """
+    key = tuple(c for c in ("shard", "offset") if c in lines.columns)
+    valid = valid_trigram_records(lines, alphabet, keep=key, on_bad_count=on_bad_count)
+    if len(key) < 2:
+        return trigram_counts(valid)
+    records = valid.select(*key, F.concat_ws(" ", "w1", "w2", "w3").alias("ngram"), "match_count")
+    return ngram_counts(records.repartition("ngram").distinct())
+
+
 def score(features: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The model ``*by, w1, w2, w3, probability`` from a count stage."""
     return trigram_probability(features).select(*by, *MODEL_COLUMNS)
@@ -70,6 +84,7 @@ def build_model(
     export: bool = True,
     by: Sequence[str] = (),
     save_features: bool = True,
+    asked: DataFrame | None = None,
 ) -> ModelBuild:
     """Counts to saved stages, then the scored model and, with ``export``, its sorted text.
 
@@ -78,12 +93,13 @@ def build_model(
     corpus is scanned once. The full count table is saved next (the stage a build
     resumes from), and the model is scored from it. A caller that reads the model
     only once may pass ``save_features=False`` to score straight from the lookups;
-    an export always saves it, since sorting reads its input twice. Outputs go to
+    an export always saves it, since sorting reads its input twice. ``asked`` limits the
+    model to some triples, see :func:`trigram_features`; their scores stay the same. Outputs go to
     ``folder``, a fresh folder under the shared root when not given.
     """
     folder = folder or new_run_folder(spark, "model")
     counts = persist_stage(trigrams, f"{folder}/trigram_counts")
-    features = trigram_features(counts, mode=mode, by=by)
+    features = trigram_features(counts, mode=mode, by=by, asked=asked)
     stage_path = None
     if save_features or export:
         stage_path = f"{folder}/features"
@@ -135,7 +151,7 @@ def trigram_model(
     export: bool = True,
 ) -> ModelBuild:
     """Raw corpus records to the sorted model in one call; see :func:`corpus_records` for ``lines``."""
-    return build_model(spark, trigram_counts(corpus_records(lines, alphabet)), mode=mode, folder=folder, export=export)
+    return build_model(spark, corpus_trigram_counts(lines, alphabet), mode=mode, folder=folder, export=export)
 
 
 def saved_counts(spark: SparkSession, trigrams: DataFrame, folder: str | None = None) -> DataFrame:

@@ -63,4 +63,5 @@ def replay_requests_on_prior_model(spark: SparkSession, data_dir: str) -> DataFr
     old = parse_prior_model(spark, data_dir).where("probability is not null and not isnan(probability)")
     old = old.groupBy("w1", "w2", "w3").agg(F.max("probability").alias("probability"))
     requests = normalised_requests(read_context_requests(spark, data_dir))
-    return answer_changes(requests, corpus_model(spark, data_dir).model, old)
+    new = corpus_model(spark, data_dir, asked=requests.select("w1", "w2")).model
+    return answer_changes(requests, new, old)
