@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from trigram_lm.functions.scoring import interpolated_probability
 from trigram_lm.functions.text import context_words
 from trigram_lm.operators.counts import corpus_total
-from trigram_lm.operators.features import saved_prefix_counts
+from trigram_lm.operators.features import saved_prefix_counts, trigram_features
 from trigram_lm.operators.phrases import likeliest_phrases
 from trigram_lm.operators.ranking import best_continuation, number_in_order, rank_within_context
 from trigram_lm.operators.spelling import nearest_pairs
 from trigram_lm.plans.corpus_jobs import corpus_model, saved_corpus_trigrams
+from trigram_lm.plans.model import score
 from trigram_lm.sources.stages import materialize
 from trigram_lm.sources.tables import read_context_requests
 
@@ -87,8 +88,8 @@ def answer_requests(requests: DataFrame, ranked: DataFrame, sizes: DataFrame | N
 
 def answer_context_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lookup request answered with the k likeliest next words of its context."""
-    model = corpus_model(spark, data_dir).model
     requests = normalised_requests(read_context_requests(spark, data_dir))
+    model = corpus_model(spark, data_dir, asked=requests.select("w1", "w2")).model
     return answer_requests(requests, ranked_continuations(model, requests))
 
 
@@ -138,15 +139,17 @@ def answer_unseen_context_requests(spark: SparkSession, data_dir: str) -> DataFr
 def answer_misspelled_context_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests whose word pair the model lacks, answered from the nearest pair it knows:
     ``request_id, context, rank, w3, probability`` with the known pair as ``context``."""
-    build = corpus_model(spark, data_dir)
-    pairs, _ = saved_prefix_counts(build.features)
+    trigrams = saved_corpus_trigrams(spark, data_dir)
+    pairs, words = saved_prefix_counts(trigrams)
     requests = normalised_requests(read_context_requests(spark, data_dir))
     known = pairs.select(F.col("a").alias("w1"), F.col("b").alias("w2"))
     unknown = materialize(requests.join(known, ["w1", "w2"], "left_anti"), "unknown-requests")
     nearest = materialize(nearest_pairs(materialize(unknown.select("w1", "w2").distinct(), "unknown-pairs"), pairs), "nearest-pairs")
     meant = unknown.join(nearest, ["w1", "w2"]).select("request_id", F.col("a").alias("w1"), F.col("b").alias("w2"), "k")
     meant = materialize(meant, "corrected-requests")
-    answers = answer_requests(meant, ranked_continuations(build.model, meant))
+    features = trigram_features(trigrams, asked=meant.select("w1", "w2"), saved=(pairs, words))
+    model = score(materialize(features, "asked-features"))
+    answers = answer_requests(meant, ranked_continuations(model, meant))
     context = meant.select("request_id", F.concat_ws(" ", "w1", "w2").alias("context"))
     return answers.join(context, "request_id").select("request_id", "context", "rank", "w3", "probability")
 
