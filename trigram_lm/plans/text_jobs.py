@@ -129,8 +129,10 @@ def score_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     ``covered`` counts windows whose exact triple the model scores above 0, and
     ``log_prob`` sums their natural-log scores (0 when none is covered).
     """
-    model = corpus_model(spark, data_dir, save_features=False).model
     passages = read_passages(spark, data_dir)
+    # Only Hebrew windows can be in the model.
+    asked = passage_windows(passages, HEBREW).select("w1", "w2", "w3")
+    model = corpus_model(spark, data_dir, save_features=False, asked=asked).model
     windows = passage_windows(passages).join(
         model.select("w1", "w2", "w3", "probability"), ["w1", "w2", "w3"], "left"
     )
