@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 from helpers import assert_same_rows, duck
 
+from trigram_lm.operators import kneser_ney as kneser_ney_module
 from trigram_lm.operators.kneser_ney import kneser_ney
 from trigram_lm.plans import smoothing_jobs, smoothing_sql
 from trigram_lm.sources.arpa import read_arpa, write_arpa
@@ -77,3 +78,16 @@ def test_pruning_keeps_what_costs_most(spark):
     kept = {r.w3 for r in smoothing_jobs.most_costly_triples(features).collect()}
     # Odd ones can't be replaced at all; of the others, w0 never occurs and costs nothing.
     assert len(kept) == math.ceil(9 / 2) and {"w1", "w3", "w5", "w7"} < kept
+
+
+def test_pairs_are_counted_in_one_table(spark, monkeypatch):
+    """So the pairs that start triples need not be joined to those that end them."""
+    plans, save = [], kneser_ney_module.materialize
+
+    def noted(df, label):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return save(df, label)
+
+    monkeypatch.setattr(kneser_ney_module, "materialize", noted)
+    kneser_ney_module.kneser_ney(spark.createDataFrame([("a", "b", "c", 2), ("b", "c", "d", 1)], "w1 string, w2 string, w3 string, n3 bigint"))
+    assert plans and not any("FullOuter" in p for p in plans)

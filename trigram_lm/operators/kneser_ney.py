@@ -43,24 +43,27 @@ def kneser_ney(trigrams: DataFrame) -> BackoffModel:
     tables that are looked up are saved first, so Spark can split a hot word's rows.
     """
     seen = trigrams.where("n3 > 0")
-    starts = seen.groupBy(F.col("w1").alias("a"), F.col("w2").alias("b")).agg(F.sum("n3").alias("c2"), F.count(F.lit(1)).alias("next"))
-    starts = materialize(starts, "pair-starts")
-    ends = materialize(seen.groupBy(F.col("w2").alias("a"), F.col("w3").alias("b")).agg(F.count(F.lit(1)).alias("m")), "pair-ends")
+    # Each triple starts with one pair and ends with another; both are counted in one table.
+    none, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+    start = F.struct(F.concat_ws(" ", "w1", "w2").alias("pair"), F.col("n3").alias("c2"), one.alias("next"), none.alias("m"))
+    end = F.struct(F.concat_ws(" ", "w2", "w3").alias("pair"), none.alias("c2"), none.alias("next"), one.alias("m"))
+    counted = seen.select(F.inline(F.array(start, end))).groupBy("pair").agg(*(F.sum(c).alias(c) for c in ("c2", "next", "m")))
+    words = F.split("pair", " ", -1)
+    counted = materialize(counted.select(F.get(words, 0).alias("a"), F.get(words, 1).alias("b"), "c2", "next", "m"), "pair-counts")
+    ends = counted.where("m > 0")
     triple_discount, pair_discount = discount(seen, "n3"), discount(ends, "m")
 
     word = F.col("word")
-    parts = (
-        ends.select(F.col("a").alias("word"), "m", F.lit(1).alias("next"), F.lit(0).alias("before"))
-        .unionByName(ends.select(F.col("b").alias("word"), F.lit(0).alias("m"), F.lit(0).alias("next"), F.lit(1).alias("before")))
-        .unionByName(starts.select(F.col("a").alias("word"), F.lit(0).alias("m"), F.lit(0).alias("next"), F.lit(0).alias("before")))
-    )
+    is_end = F.when(F.col("m") > 0, 1).otherwise(0)
+    first = counted.select(F.col("a").alias("word"), "m", is_end.alias("next"), F.lit(0).alias("before"))
+    parts = first.unionByName(counted.select(F.col("b").alias("word"), F.lit(0).alias("m"), F.lit(0).alias("next"), is_end.alias("before")))
     words = parts.groupBy("word").agg(*(F.sum(c).alias(c) for c in ("m", "next", "before")))
     share = F.col("before") / ends.agg(F.count(F.lit(1))).scalar()
     words = materialize(words.select("word", "m", "next", share.alias("probability")), "word-scores")
 
     first = words.select(word.alias("a"), F.col("m").alias("all"), F.col("next").alias("kinds"))
     second = words.select(word.alias("b"), F.col("probability").alias("alone"))
-    pairs = starts.join(ends, ["a", "b"], "full_outer").join(first, "a").join(second, "b").fillna(0, ["m", "c2"])
+    pairs = counted.join(first, "a").join(second, "b")
     kept = F.when(F.col("all") > 0, F.greatest(F.col("m") - F.lit(pair_discount), F.lit(0.0)) / F.col("all")).otherwise(F.lit(0.0))
     pairs = pairs.select(
         "a", "b", "c2",
