@@ -139,6 +139,12 @@ def test_scored_contexts_are_ranked_where_they_are(spark, low_thresholds, tmp_pa
     assert top._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(w1") == 2
 
 
+def test_triples_travel_as_one_string(spark, low_thresholds, tmp_path):
+    """Between the lookups; the last one leaves the words apart for those who rank them."""
+    features = trigram_features(hot_trigrams(spark, tmp_path))
+    assert features._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(substring_index(") == 3
+
+
 def test_hot_words_give_the_same_counts(spark, low_thresholds, tmp_path):
     trigrams = hot_trigrams(spark, tmp_path)
     starts = Counter()
