@@ -57,3 +57,19 @@ def test_carried_counts_are_told_from_found_ones(spark, tmp_path):
     trigrams = persist_stage(spark.createDataFrame(rows, "w1 string, w2 string, w3 string, n3 bigint"), f"{tmp_path}/counts")
     got = {r.w1 + r.w2 + r.w3: tuple(r)[5:8] + tuple(r)[9:] for r in trigram_features(trigrams, mode="carry", hits=True).collect()}
     assert got == {"abc": (3, 4, 4, True, True, False), "bca": (1, 4, 2, False, False, True), "bdd": (1, 4, 4, False, False, False)}
+
+
+def test_counts_are_carried_from_batch_to_batch(spark):
+    """Each task fills its sorted keys in place, however few rows it gets at once."""
+    table = spark.createDataFrame([("x", "a", 1), ("x", "c", 2), ("y", "m", 3)], "g string, a string, n bigint")
+    probes = spark.createDataFrame([("x", f"b{i}") for i in range(9)] + [("x", "z"), ("y", "b"), ("y", "n")], "g string, a string")
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "2")
+    try:
+        found = carry_lookup(probes, table, ["a"], "n", 1, by=["g"])
+    finally:
+        spark.conf.set(key, before)
+    assert {(r.g, r.a): r.n for r in found.collect()} == {("x", f"b{i}"): 1 for i in range(9)} | {("x", "z"): 2, ("y", "b"): 0, ("y", "n"): 3}
+    # Only the summary of the buckets is shuffled by bucket, not their rows.
+    assert found.select("*")._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(_bucket") == 1

@@ -29,10 +29,13 @@ The only broadcasts are tables whose size is bounded by the partition count.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from trigram_lm.operators.counts import bigram_prefix_counts, corpus_total
 from trigram_lm.session import shuffle_partitions
@@ -134,6 +137,21 @@ def attach_corpus_total(df: DataFrame, total: DataFrame, by: Sequence[str] = ())
     return df.withColumn("c0", total.select(F.col("c0").cast("bigint")).scalar())
 
 
+def _carry_forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fills each null of ``_last`` with the nearest value before it, across batches."""
+    before = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        at = batch.schema.get_field_index("_last")
+        column = batch.column(at)
+        column = pa.concat_arrays([column[:1] if before is None else before, column])
+        rows = np.where(column.is_valid().to_numpy(zero_copy_only=False), np.arange(len(column)), 0)
+        column = column.take(pa.array(np.maximum.accumulate(rows)))
+        before = column[-1:]
+        yield batch.set_column(at, batch.schema.field(at), column[1:])
+
+
 def carry_lookup(
     probes: DataFrame,
     table: DataFrame,
@@ -150,8 +168,8 @@ def carry_lookup(
     code points.
 
     Both sides are range-partitioned together on ``*by, *keys``, so each bucket holds a
-    contiguous, balanced key range; a window forward-fills the last table value inside
-    each bucket and group. A probe with no table key before it there takes the last
+    contiguous, balanced key range, and its task carries the last table value forward over
+    the sorted rows. A probe with no table key before it there takes the last
     table value of the nearest earlier bucket of its group, from a summary with one row
     per bucket and group. Keys are unique on each side, so no bucket can be dominated
     by one key.
@@ -159,26 +177,26 @@ def carry_lookup(
     buckets = buckets or shuffle_partitions(probes.sparkSession)
     by, keys = list(by), list(keys)
     ordered = [*by, *keys]
-    tagged = table.select(*ordered, F.col(value).cast("bigint").alias("_v"), F.lit(0).alias("_probe")).unionByName(
-        probes.select(*ordered, F.lit(None).cast("bigint").alias("_v"), F.lit(1).alias("_probe"))
-    )
+    known = F.struct(*by, F.col(value).cast("bigint").alias("_v")).alias("_last")
+    tagged = table.select(*ordered, known, F.lit(0).alias("_probe"))
+    tagged = tagged.unionByName(probes.select(*ordered, F.lit(None).cast(tagged.schema["_last"].dataType).alias("_last"), F.lit(1).alias("_probe")))
+    ranged = tagged.repartitionByRange(buckets, *ordered).sortWithinPartitions(*ordered, "_probe").withColumn("_bucket", F.spark_partition_id())
+    filled = ranged.mapInArrow(_carry_forward, StructType([StructField(f.name, f.dataType) for f in ranged.schema]))
+    same_group = F.lit(True)
+    for b in by:
+        same_group = same_group & F.col(f"_last.{b}").eqNullSafe(F.col(b))
     # Saved once, so both reads below see the same bucket for every row.
-    ranged = materialize(tagged.repartitionByRange(buckets, *ordered).withColumn("_bucket", F.spark_partition_id()), "asof")
-
-    upto_here = Window.partitionBy("_bucket", *by).orderBy(*keys, "_probe").rowsBetween(Window.unboundedPreceding, 0)
-    filled = ranged.select(
-        *ordered, "_bucket", "_probe", F.last("_v", ignorenulls=True).over(upto_here).alias("_fill")
-    ).where(F.col("_probe") == 1)
+    filled = materialize(filled.select(*ordered, "_bucket", "_probe", F.when(same_group, F.col("_last._v")).alias("_fill")), "asof")
 
-    last_of_bucket = ranged.groupBy("_bucket", *by).agg(
-        F.max(F.when(F.col("_probe") == 0, F.struct(*keys, "_v"))).alias("_last")
+    last_of_bucket = filled.groupBy("_bucket", *by).agg(
+        F.max(F.when(F.col("_probe") == 0, F.struct(*keys, "_fill"))).alias("_last")
     )
     earlier = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry_in = last_of_bucket.select(
-        "_bucket", *by, F.last(F.col("_last._v"), ignorenulls=True).over(earlier).alias("_carry")
+        "_bucket", *by, F.last(F.col("_last._fill"), ignorenulls=True).over(earlier).alias("_carry")
     )
 
-    return filled.join(F.broadcast(carry_in), ["_bucket", *by], "left").select(
+    return filled.where(F.col("_probe") == 1).join(F.broadcast(carry_in), ["_bucket", *by], "left").select(
         *ordered, F.coalesce(F.col("_fill"), F.col("_carry"), F.lit(0)).cast("bigint").alias(value)
     )
 
@@ -283,6 +301,7 @@ def trigram_features(
         out = attach_middle_word_count(out, words, by, hit="hit_c1" if hits else None)
         out = attach_last_pair_count(out, pairs, by, hit="hit_n2" if hits else None)
         # Last, so that the triples of a context are together for those who rank them.
-        out = attach_context_count(out, bigrams, by)
+        # The pairs are the ones just looked up, so their shuffle serves both.
+        out = attach_context_count(out, bigrams if hits else pairs, by)
     out = attach_corpus_total(out, corpus_total(base, by), by)
     return out.select(*by, "w1", "w2", "w3", *FEATURE_COLUMNS, *(["hit_n2", "hit_c1", "hit_n1"] if hits else []))
