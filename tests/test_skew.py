@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from trigram_lm.operators.counts import trigram_counts
 from trigram_lm.operators.features import attach_last_word_count, attach_middle_word_count, saved_prefix_counts, trigram_features
+from trigram_lm.operators.kneser_ney import kneser_ney
 from trigram_lm.operators.ranking import rank_within_context, top_continuations
 from trigram_lm.plans import corpus_jobs
 from trigram_lm.plans.model import corpus_records, score
@@ -145,6 +146,11 @@ def test_triples_travel_as_one_string(spark, low_thresholds, tmp_path):
     assert features._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(substring_index(") == 3
 
 
+def test_discounted_triples_travel_as_one_string(spark, low_thresholds, tmp_path):
+    triples = kneser_ney(hot_trigrams(spark, tmp_path)).triples
+    assert triples._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(substring_index(") == 2
+
+
 def test_hot_words_give_the_same_counts(spark, low_thresholds, tmp_path):
     trigrams = hot_trigrams(spark, tmp_path)
     starts = Counter()

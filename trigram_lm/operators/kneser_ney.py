@@ -40,7 +40,8 @@ def kneser_ney(trigrams: DataFrame) -> BackoffModel:
     """The model of ``w1, w2, w3, n3``, a saved table; triples that count 0 are left out.
 
     ``words`` has every word of a triple and ``pairs`` every pair that starts or ends one. The
-    tables that are looked up are saved first, so Spark can split a hot word's rows.
+    tables that are looked up are saved first, so Spark can split a hot word's rows. Triples and
+    pairs are shuffled as one string each, from which the words looked up are cut on the way.
     """
     seen = trigrams.where("n3 > 0")
     # Each triple starts with one pair and ends with another; both are counted in one table.
@@ -48,36 +49,39 @@ def kneser_ney(trigrams: DataFrame) -> BackoffModel:
     start = F.struct(F.concat_ws(" ", "w1", "w2").alias("pair"), F.col("n3").alias("c2"), one.alias("next"), none.alias("m"))
     end = F.struct(F.concat_ws(" ", "w2", "w3").alias("pair"), none.alias("c2"), none.alias("next"), one.alias("m"))
     counted = seen.select(F.inline(F.array(start, end))).groupBy("pair").agg(*(F.sum(c).alias(c) for c in ("c2", "next", "m")))
-    words = F.split("pair", " ", -1)
-    counted = materialize(counted.select(F.get(words, 0).alias("a"), F.get(words, 1).alias("b"), "c2", "next", "m"), "pair-counts")
+    counted = materialize(counted, "pair-counts")
+    a, b = F.substring_index("pair", " ", 1), F.substring_index("pair", " ", -1)
     ends = counted.where("m > 0")
     triple_discount, pair_discount = discount(seen, "n3"), discount(ends, "m")
 
     word = F.col("word")
     is_end = F.when(F.col("m") > 0, 1).otherwise(0)
-    first = counted.select(F.col("a").alias("word"), "m", is_end.alias("next"), F.lit(0).alias("before"))
-    parts = first.unionByName(counted.select(F.col("b").alias("word"), F.lit(0).alias("m"), F.lit(0).alias("next"), is_end.alias("before")))
+    first = counted.select(a.alias("word"), "m", is_end.alias("next"), F.lit(0).alias("before"))
+    parts = first.unionByName(counted.select(b.alias("word"), F.lit(0).alias("m"), F.lit(0).alias("next"), is_end.alias("before")))
     words = parts.groupBy("word").agg(*(F.sum(c).alias(c) for c in ("m", "next", "before")))
     share = F.col("before") / ends.agg(F.count(F.lit(1))).scalar()
     words = materialize(words.select("word", "m", "next", share.alias("probability")), "word-scores")
 
-    first = words.select(word.alias("a"), F.col("m").alias("all"), F.col("next").alias("kinds"))
-    second = words.select(word.alias("b"), F.col("probability").alias("alone"))
-    pairs = counted.join(first, "a").join(second, "b")
+    first = words.select(word.alias("first"), F.col("m").alias("all"), F.col("next").alias("kinds"))
+    second = words.select(word.alias("second"), F.col("probability").alias("alone"))
+    pairs = counted.join(first, a == F.col("first")).join(second, b == F.col("second"))
     kept = F.when(F.col("all") > 0, F.greatest(F.col("m") - F.lit(pair_discount), F.lit(0.0)) / F.col("all")).otherwise(F.lit(0.0))
     pairs = pairs.select(
-        "a", "b", "c2",
+        "pair", "c2",
         (kept + _shared_out(pair_discount, "kinds", "all") * F.col("alone")).alias("probability"),
         _shared_out(triple_discount, "next", "c2").alias("backoff"),
     )
     pairs = materialize(pairs, "pair-scores")
 
-    context = pairs.select(F.col("a").alias("w1"), F.col("b").alias("w2"), "c2", "backoff")
-    lower = pairs.select(F.col("a").alias("w2"), F.col("b").alias("w3"), F.col("probability").alias("lower"))
+    context = pairs.where("c2 > 0").select(F.col("pair").alias("start"), "c2", "backoff")
+    lower = pairs.select(F.col("pair").alias("end"), F.col("probability").alias("lower"))
     kept = F.greatest(F.col("n3") - F.lit(triple_discount), F.lit(0.0)) / F.col("c2")
-    triples = seen.join(context, ["w1", "w2"]).join(lower, ["w2", "w3"])
+    triples = seen.select(F.concat_ws(" ", "w1", "w2", "w3").alias("ngram"), "n3")
+    triples = triples.join(context, F.substring_index("ngram", " ", 2) == F.col("start"))
+    triples = triples.join(lower, F.substring_index("ngram", " ", -2) == F.col("end"))
+    w1, w2, w3 = (F.get(F.split("ngram", " ", -1), i).alias(f"w{i + 1}") for i in range(3))
     return BackoffModel(
         words.select("word", "probability", _shared_out(pair_discount, "next", "m").alias("backoff")),
-        pairs.select("a", "b", "probability", "backoff"),
-        triples.select("w1", "w2", "w3", (kept + F.col("backoff") * F.col("lower")).alias("probability")),
+        pairs.select(a.alias("a"), b.alias("b"), "probability", "backoff"),
+        triples.select(w1, w2, w3, (kept + F.col("backoff") * F.col("lower")).alias("probability")),
     )
