@@ -292,10 +292,13 @@ def trigram_features(
     hits = hits and mode != "positional"
     kept = base if asked is None else base.join(asked, asked.columns, "left_semi")
     if mode == "positional":
+        total = corpus_total(base, by)
         out = _positional(attach_context_count(base, materialize(bigram_prefix_counts(base, by), "pair-counts"), by), by)
         out = out if asked is None else out.join(asked, asked.columns, "left_semi")
     else:
         bigrams, unigrams = saved or saved_prefix_counts(base, by)
+        # First words' counts add up to the triples' total, and their table is far smaller.
+        total = corpus_total(unigrams.withColumnRenamed("n", "n3"), by)
         pairs, words = carried_counts(kept, bigrams, unigrams, buckets) if mode == "carry" else (bigrams, unigrams)
         out = attach_last_word_count(_pack(kept), words, by, hit="hit_n1" if hits else None)
         out = attach_middle_word_count(out, words, by, hit="hit_c1" if hits else None)
@@ -303,5 +306,5 @@ def trigram_features(
         # Last, so that the triples of a context are together for those who rank them.
         # The pairs are the ones just looked up, so their shuffle serves both.
         out = attach_context_count(out, bigrams if hits else pairs, by)
-    out = attach_corpus_total(out, corpus_total(base, by), by)
+    out = attach_corpus_total(out, total, by)
     return out.select(*by, "w1", "w2", "w3", *FEATURE_COLUMNS, *(["hit_n2", "hit_c1", "hit_n1"] if hits else []))
