@@ -10,7 +10,7 @@ from helpers import assert_same_rows, duck
 from trigram_lm.operators import kneser_ney as kneser_ney_module
 from trigram_lm.operators.kneser_ney import kneser_ney
 from trigram_lm.plans import smoothing_jobs, smoothing_sql
-from trigram_lm.sources.arpa import read_arpa, write_arpa
+from trigram_lm.sources.arpa import arpa_lines, read_arpa, write_arpa
 from trigram_lm.sources.stages import materialize
 
 CASES = [
@@ -67,6 +67,16 @@ def test_the_file_is_complete(model, tmp_path):
     assert [len(x.split("\t")) for x in sections["\\3-grams:"]] == [2] * 6
 
 
+def test_lines_are_made_after_the_sort(spark):
+    """The one task that sorts them holds numbers, not text; odd entries keep their place and form."""
+    rows = [(1, "b", 0.0, 1.0), (1, "", 0.1, None), (1, "a", None, 0.01), (2, "a b", 1.0, None)]
+    lines = arpa_lines(spark.createDataFrame(rows, "ngram_order int, words string, probability double, backoff double"))
+    above, below = lines._jdf.queryExecution().optimizedPlan().toString().split("Repartition 1")
+    assert "concat_ws" in above and "concat_ws" not in below
+    text = "\\data\\\nngram 1=3\nngram 2=1\nngram 3=0\n\n\\1-grams:\n-1.0\t\na\t-2.0\n-99.0\tb\t0.0\n\n\\2-grams:\n0.0\ta b\n\n\\3-grams:\n\n\\end\\"
+    assert "\n".join(r.value for r in lines.collect()) == text
+
+
 def test_no_counts(spark):
     empty = kneser_ney(spark.createDataFrame([], "w1 string, w2 string, w3 string, n3 bigint"))
     assert empty.triples.count() == empty.pairs.count() == empty.words.count() == 0

export_model_arpa: sort numbers instead of finished lines

Symptom: The task that sorts the ARPA file ran out of memory and spilled its rows to disk.
Evidence: Each row held the finished line and, to sort by, the words a second time. Over 3,060,239 lines (ten times the sf0.1 corpus) and with about 240 MB for sorting, the task spilled 150 MB.
Fix: The task is sent the words and the two logarithms, and makes the line after the sort. The format is one file, so one task still sorts all entries and a large model can still spill.
Effect: at 1 GB of input CPU 1145 -> 1257 s, shuffle 5.54 -> 5.01 GB, spill 1.24 -> 0.00 GB, read 4.13 -> 4.13 GB, longest task 89 -> 100 s, peak JVM execution memory of a task 3657 -> 3087 MB; at 6 GB of input CPU 5462 -> 5397 s, shuffle 28.60 -> 26.02 GB, spill 6.21 -> 4.06 GB, read 21.50 -> 21.50 GB, longest task 495 -> 566 s, peak JVM execution memory of a task 3657 -> 3657 MB; with hot keys, at 1 GB of input CPU 1070 -> 1248 s, shuffle 5.54 -> 5.01 GB, spill 1.23 -> 0.00 GB, read 4.13 -> 4.13 GB, longest task 91 -> 84 s, peak JVM execution memory of a task 3657 -> 3087 MB.

@@ -33,20 +33,32 @@ def model_entries(model: BackoffModel) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def arpa_lines(entries: DataFrame) -> DataFrame:
+    """The file's lines in order, as the only partition of ``value``; ``entries`` is a saved table.
+
+    One task sorts all entries, so it is sent the numbers and makes the lines after the sort. As
+    text, with the words beside it to sort by, they would take nearly twice the room.
+    """
+    sizes = dict(entries.groupBy("ngram_order").count().collect())
+    head = ["\\data\\", *(f"ngram {n}={sizes.get(n, 0)}" for n in (1, 2, 3))]
+    headings = ["\n".join(head), *(f"\n\\{n}-grams:" for n in (1, 2, 3)), "\n\\end\\"]
+    logs = entries.select("ngram_order", "words", _log("probability").alias("probability"), _log("backoff").alias("backoff"))
+    # A row without words stands for the heading of its order.
+    frame = entries.sparkSession.createDataFrame([(n, None, None, None) for n in range(len(headings))], "ngram_order int, words string, probability double, backoff double")
+    ordered = frame.unionByName(logs).repartition(1).sortWithinPartitions("ngram_order", F.col("words").asc_nulls_first())
+    heading = F.get(F.array(*[F.lit(h) for h in headings]), F.col("ngram_order"))
+    line = F.when(F.col("words").isNull(), heading).otherwise(F.concat_ws("\t", "probability", "words", "backoff"))
+    return ordered.select(line.alias("value"))
+
+
 def write_arpa(model: BackoffModel, path: str) -> None:
     """Writes the model as the only part file of ``path``, entries in code-point order.
 
-    The format is one file, so one task sorts and writes the lines; the scores are computed
+    The format is one file, so one task sorts and writes the entries; the scores are computed
     before, by all.
     """
     entries = materialize(model_entries(model), "arpa-entries")
-    sizes = dict(entries.groupBy("ngram_order").count().collect())
-    head = ["\\data\\", *(f"ngram {n}={sizes.get(n, 0)}" for n in (1, 2, 3))]
-    frame = [(0, "\n".join(head)), *((n, f"\n\\{n}-grams:") for n in (1, 2, 3)), (4, "\n\\end\\")]
-    frame = model.words.sparkSession.createDataFrame(frame, "ngram_order int, value string").withColumn("words", F.lit(None).cast("string"))
-    lines = entries.select("ngram_order", F.concat_ws("\t", _log("probability"), "words", _log("backoff")).alias("value"), "words")
-    ordered = frame.unionByName(lines).repartition(1).sortWithinPartitions("ngram_order", F.col("words").asc_nulls_first())
-    ordered.select("value").write.mode("errorifexists").text(path)
+    arpa_lines(entries).write.mode("errorifexists").text(path)
 
 
 def read_arpa(spark: SparkSession, path: str) -> DataFrame:
